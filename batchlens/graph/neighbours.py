@@ -1,0 +1,126 @@
+"""Triangles and shared sources, exactly, without pairing up everything around a hub."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from batchlens.graph.structure import number_vertices, only_links, undirected, with_ends
+from batchlens.operators.lineage import spill
+from batchlens.operators.ordering import top_k_per_group
+from batchlens.operators.skew import lookup
+
+# Candidate pairs are formed between blocks of about this many of a source's targets.
+_BLOCK_TARGETS = 256
+
+
+def page_triangles(edges: DataFrame) -> DataFrame:
+    """How tightly each page's neighbours, by links in either direction, link among themselves.
+
+    ``clustering`` is ``n_triangles`` over the number of pairs among the ``n_neighbours``.
+
+    Each page lists only its better-connected neighbours. Among M edges no such list is longer than
+    sqrt(2M), and a hub's is nearly empty. Every triangle is then found once, by intersecting the
+    lists at the two ends of an edge (Suri and Vassilvitskii, 2011).
+    """
+    pairs = spill(undirected(edges))
+    degree = F.col("out_degree") + F.col("in_degree")
+    vertices = number_vertices(pairs).select("page", "id", degree.alias("n_neighbours"))
+    ends = with_ends(pairs, vertices.select("page", F.struct("n_neighbours", "id").alias("order")))
+    upward = spill(
+        ends.select(
+            F.least("src_order", "dst_order")["id"].alias("low"),
+            F.greatest("src_order", "dst_order")["id"].alias("high"),
+        )
+        .groupBy("low")
+        .agg(F.collect_list("high").alias("above"))
+    )
+    open_edges = upward.where(F.size("above") > 1).withColumn("middle", F.explode("above"))
+    counts = (
+        lookup(open_edges, upward.toDF("middle", "above_middle"), ["middle"])
+        .select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("high"))
+        .select(F.explode(F.array("low", "middle", "high")).alias("id"))
+        .groupBy("id")
+        .count()
+    )
+    n, triangles = F.col("n_neighbours"), F.zeroifnull("count")
+    return vertices.join(counts, "id", "left").select(
+        "page",
+        n,
+        triangles.alias("n_triangles"),
+        F.zeroifnull(F.try_divide(triangles, n / 2 * (n - 1))).alias("clustering"),
+    )
+
+
+def related_pages(edges: DataFrame, min_common: int = 3) -> DataFrame:
+    """All pairs of pages that at least ``min_common`` of the same pages link to.
+
+    ``edges`` must list each link once. ``similarity`` is ``n_common`` over the number of pages that
+    link to either of the two.
+
+    This is a prefix-filtered overlap join (Chaudhuri, Ganti and Kaushik, 2006). Every page sets
+    aside its ``min_common - 1`` sources with the most links. A related pair must still share a
+    source that neither has set aside, so only those sources propose pairs, and the longest lists
+    propose none. The sources set aside are then checked for each proposal, which keeps counts exact.
+    """
+    if min_common < 2:
+        raise ValueError(f"min_common must be at least 2, not {min_common}.")
+    vertices = number_vertices(edges)
+    links = spill(
+        with_ends(only_links(edges), vertices)
+        .where((F.col("src_out_degree") > 1) & (F.col("dst_in_degree") >= min_common))
+        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), F.col("src_out_degree").alias("size"))
+    )
+    proposals = _pairs_by_source(_proposing_links(links, min_common - 1))
+
+    # Of two pages, take the one whose set-aside sources begin lower in the order. Every common
+    # source below that point has proposed the pair, and every other is among those set aside.
+    a, b = F.col("a"), F.col("b")
+    checks = (
+        proposals.groupBy(F.least(a, b).alias("a"), F.greatest(a, b)["dst"].alias("dst"))
+        .count()
+        .select(a["dst"].alias("other"), "dst", "count", F.explode(a["aside"]).alias("src"))
+    )
+    related = (
+        lookup(checks, links, ["src", "dst"], "left")
+        .groupBy(F.col("other").alias("src"), "dst")
+        .agg((F.max("count") + F.count("size")).alias("n_common"))
+        .where(F.col("n_common") >= min_common)
+    )
+    either = F.col("src_in_degree") + F.col("dst_in_degree") - F.col("n_common")
+    names = vertices.select(F.col("id").alias("page"), F.col("page").alias("name"), "in_degree")
+    return with_ends(related, names).select(
+        F.least("src_name", "dst_name").alias("page_a"),
+        F.greatest("src_name", "dst_name").alias("page_b"),
+        "n_common",
+        (F.col("n_common") / either).alias("similarity"),
+    )
+
+
+def _proposing_links(links: DataFrame, n_aside: int) -> DataFrame:
+    """``(src, target)`` for the links that are not among their target's largest sources.
+
+    ``target`` holds the lowest of the sources set ``aside`` as ``bound``, the ``dst``, and all of them.
+    """
+    ordered = links.withColumn("order", F.struct("size", "src"))
+    set_aside = (
+        top_k_per_group(ordered, "dst", "order", "src", n_aside)
+        .groupBy("dst")
+        .agg(F.min("order").alias("bound"), F.sort_array(F.collect_list("src")).alias("aside"))
+    )
+    return spill(
+        lookup(ordered, set_aside, ["dst"])
+        .where(F.col("order") < F.col("bound"))
+        .select("src", F.struct("bound", "dst", "aside").alias("target"))
+    )
+
+
+def _pairs_by_source(links: DataFrame) -> DataFrame:
+    """Pair up each source's remaining targets as ``(a, b)``, a tile of two blocks per join key."""
+    blocks = links.groupBy("src").agg(F.ceil(F.count("*") / _BLOCK_TARGETS).alias("n_blocks"))
+    copies = lookup(links, blocks, ["src"]).select(
+        "src",
+        "target",
+        F.pmod(F.xxhash64("target.dst"), "n_blocks").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
+    )
+    rows, columns = copies.toDF("src", "a", "row", "column"), copies.toDF("src", "b", "column", "row")
+    return rows.join(columns.hint("shuffle_hash"), ["src", "row", "column"]).where(F.col("a.dst") < F.col("b.dst"))
