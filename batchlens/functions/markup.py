@@ -48,10 +48,12 @@ _ANCHOR_END = rf"{_tag_start('/a')}{_TAG_REST}>"
 def container_html(html: Column, tag: str, element_id: str | None) -> Column:
     """The HTML inside all ``tag`` elements with this ``id``, or inside all of them without one.
 
-    The id ignores case. Only elements of the same tag nest, and a self-closing one is empty.
+    The id ignores case. Only elements of the same tag nest, and a self-closing one is empty. Each
+    stretch outside them shrinks to a space.
     """
-    inside = F.filter(_sections(html, tag, element_id), lambda _, index: index % 2 == 1)
-    return F.array_join(inside, "")
+    sections = _sections(html, tag, element_id)
+    inside = F.transform(sections, lambda section, index: F.when(index % 2 == 1, section))
+    return F.array_join(inside, "", null_replacement=" ")
 
 
 def hrefs_of(html: Column) -> Column:
@@ -65,7 +67,7 @@ def text_of(html: Column) -> Column:
 
 
 def container_anchors(html: Column, tag: str, element_id: str | None) -> Column:
-    """The HTML of each link that starts in a container, from ``<a href>`` up to the next ``</a>``.
+    """The HTML of each link that starts in a container, from ``<a href>`` to the next ``</a>``.
 
     That end tag may lie beyond the container. Self-closing and unclosed links are left out.
     """
@@ -75,7 +77,7 @@ def container_anchors(html: Column, tag: str, element_id: str | None) -> Column:
         return F.when(index % 2 == 1, section).otherwise(only_end_tags)
 
     page = F.array_join(F.transform(_sections(html, tag, element_id), mute_outside), "")
-    stretches = F.regexp_extract_all(page, F.lit(rf"\G({_TEXT_OR_MARKUP}*?){_ANCHOR_END}"), 1)
+    stretches = F.regexp_extract_all(page, F.lit(rf"\G{_TEXT_OR_MARKUP}*?{_ANCHOR_END}"), 0)
     link_and_rest = F.lit(rf"\G{_TEXT_OR_MARKUP}*?(?={_ANCHOR}(?<!/>))(?=((?s:.*))){_TAG}")
     return F.flatten(F.transform(stretches, lambda s: F.regexp_extract_all(s, link_and_rest, 3)))
 

@@ -36,7 +36,7 @@ def converged_pagerank(
         for block in range(1, max_iterations // _BLOCK + 1):
             # The dangling rank scales all ranks alike, so it can stay fixed during a block.
             for _ in range(_BLOCK):
-                incoming = graph.fill(received_rank(graph, ranks), ["incoming"])
+                incoming = graph.fill(received_rank(graph, ranks))
                 ranks = update_ranks(incoming, graph.n_vertices, teleport, dangling)
             ranks, dangling = _normalise(graph, ranks)
             if 2 * _greatest_change(history[-1], ranks) * decay <= tolerance * (1 - decay):
@@ -50,7 +50,7 @@ def converged_pagerank(
 def _warm_start(graph: Graph, start: DataFrame, teleport: float) -> DataFrame:
     """The earlier ranks; pages that are new begin with the least rank that any page can have."""
     least = F.lit(teleport / max(graph.n_vertices, 1))
-    known = graph.fill(start.select("page", "rank"), ["rank"])
+    known = graph.fill(start.select("page", "rank"))
     return known.withColumn("rank", F.greatest("rank", least))
 
 

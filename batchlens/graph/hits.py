@@ -28,8 +28,9 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
             authorities = _pass_on(forward, _pass_on(backward, authorities))
         authorities = _scaled(forward, authorities)
         hubs = _scaled(backward, _pass_on(backward, authorities))
-        both = hubs.toDF("page", "hub").join(authorities.toDF("page", "authority"), "page", "full")
-        return forward.fill(both, ["hub", "authority"])
+        hubs = forward.fill(hubs.toDF("page", "hub"))
+        authorities = forward.fill(authorities.toDF("page", "authority"))
+        return forward.checkpoint(hubs.join(authorities, "page"))
 
 
 def _pass_on(graph: Graph, scores: DataFrame) -> DataFrame:

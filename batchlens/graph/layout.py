@@ -1,10 +1,9 @@
 """A graph partitioned once, so that an iteration over it moves only per-page values."""
 
 import math
-from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.graph.structure import graph_vertices, only_links
@@ -18,6 +17,15 @@ _MAX_PARTITION_LINKS = 2_000_000
 # A page is a hub if its links would fill more than one such fraction of a partition.
 _SLICES_PER_PARTITION = 4
 
+_ITERATION_SETTINGS = {
+    # An adaptive plan would hide its partitioning from a checkpoint.
+    "spark.sql.adaptive.enabled": False,
+    # The joins keep nearly every row, so a Bloom filter would only cost another scan of the links.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": False,
+    # Without stage numbers in class names, all iterations share their compiled code.
+    "spark.sql.codegen.useIdInClassName": False,
+}
+
 
 class Graph:
     """The cached adjacency lists of ``edges``. Use it in a ``with`` block, which frees the cache.
@@ -33,22 +41,18 @@ class Graph:
 
     def __init__(self, edges: DataFrame, slice_links: int | None = None):
         self.spark = edges.sparkSession
-        edges, size = measured(checkpoint, edges.select("src", "dst"), links=F.count("dst"))
+        edges, size = measured(_cacheable, edges.select("src", "dst"), links=F.count("dst"))
         self.n_links = size["links"]
-        self._partitions = _partition_count(self.n_links, self.spark.sparkContext.defaultParallelism)
-        vertices, size = measured(
-            self.checkpoint,
-            graph_vertices(edges).select("page", "out_degree"),
-            vertices=F.count("*"),
-            longest=F.max("out_degree"),
-        )
-        self.n_vertices = size["vertices"]
+        self._partitions = _partition_count(self.n_links, self.spark)
         partition_links = max(self.n_links // self._partitions, _MIN_PARTITION_LINKS)
         slice_links = slice_links or partition_links // _SLICES_PER_PARTITION
-        self._hubs = _hubs(vertices, slice_links) if size["longest"] > slice_links else None
-        self._keys = ["page"] if self._hubs is None else ["page", "slice"]
         with self._fixed_partitioning():
-            self.vertices = vertices.persist()
+            self.vertices = graph_vertices(edges).select("page", "out_degree").persist()
+            self.n_vertices, n_hubs = self.vertices.agg(
+                F.count("*"), F.count_if(F.col("out_degree") > slice_links)
+            ).first()
+            self._hubs = _hubs(self.vertices, slice_links) if n_hubs else None
+            self._keys = ["page", "slice"] if n_hubs else ["page"]
             self._lists = self._collect_lists(edges).persist()
 
     def __enter__(self) -> Self:
@@ -75,10 +79,9 @@ class Graph:
         carried = [name for name in values.columns if name != "page"]
         return self.attach(values).select(F.explode("outlinks").alias("page"), *carried)
 
-    def fill(self, values: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The ``columns`` of ``values`` for every vertex, with 0 for those that are missing."""
-        joined = self.vertices.join(values.hint("shuffle_hash"), "page", "left")
-        return joined.select("page", *(F.zeroifnull(name).alias(name) for name in columns))
+    def fill(self, values: DataFrame) -> DataFrame:
+        """The numeric ``values`` of every vertex, with 0 for those that have none."""
+        return self.vertices.select("page").join(values.hint("shuffle_hash"), "page", "left").fillna(0)
 
     def checkpoint(self, values: DataFrame) -> DataFrame:
         """Run the iterations behind ``values`` on the graph's partitions and cut their lineage."""
@@ -86,19 +89,9 @@ class Graph:
             return checkpoint(values)
 
     def _fixed_partitioning(self):
-        """Settings under which every shuffle lines up with the cached lists.
-
-        An adaptive plan would hide its partitioning from a checkpoint. Without stage numbers in
-        class names, all iterations share their generated code, and the JVM compiles it once.
-        """
-        return session_settings(
-            self.spark,
-            {
-                "spark.sql.shuffle.partitions": self._partitions,
-                "spark.sql.adaptive.enabled": False,
-                "spark.sql.codegen.useIdInClassName": False,
-            },
-        )
+        """Settings under which every shuffle lines up with the cached lists."""
+        partitions = {"spark.sql.shuffle.partitions": self._partitions}
+        return session_settings(self.spark, _ITERATION_SETTINGS | partitions)
 
     def _collect_lists(self, edges: DataFrame) -> DataFrame:
         dangling = self.vertices.where(F.col("out_degree") == 0).select("page")
@@ -119,8 +112,18 @@ class Graph:
         )
 
 
-def _partition_count(n_links: int, cores: int) -> int:
-    worthwhile = min(cores, n_links // _MIN_PARTITION_LINKS)
+def _cacheable(rows: DataFrame) -> DataFrame:
+    """A checkpoint to build cached plans on.
+
+    If a query holds a checkpoint with a known partitioning twice, Spark no longer matches the plans
+    above it with their cache, and computes them anew. The ``coalesce`` only hides the partitioning.
+    """
+    return checkpoint(rows.coalesce(2**31 - 1))
+
+
+def _partition_count(n_links: int, spark: SparkSession) -> int:
+    """At least two, because Spark shuffles a single partition again for every join."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_links // _MIN_PARTITION_LINKS)
     return max(2, worthwhile, math.ceil(n_links / _MAX_PARTITION_LINKS))
 
 
@@ -133,4 +136,4 @@ def _hubs(vertices: DataFrame, slice_links: int) -> DataFrame:
     hubs = vertices.where(degree > slice_links).select(
         "page", degree.alias("hub_degree"), F.ceil(degree / slice_links).cast("int").alias("n_slices")
     )
-    return F.broadcast(checkpoint(hubs))
+    return F.broadcast(_cacheable(hubs))

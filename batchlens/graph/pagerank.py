@@ -85,7 +85,7 @@ def conserving_iterations(graph: Graph, ranks: DataFrame, teleport: float) -> It
     """
     while True:
         yield ranks
-        incoming = graph.fill(received_rank(graph, ranks), ["incoming"])
+        incoming = graph.fill(received_rank(graph, ranks))
         incoming, total = measured(graph.checkpoint, incoming, sent=F.sum("incoming"))
         ranks = update_ranks(incoming, graph.n_vertices, teleport, dangling=1 - total["sent"])
 

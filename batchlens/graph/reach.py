@@ -58,7 +58,7 @@ def click_depth(edges: DataFrame, start_pages: DataFrame) -> DataFrame:
     with Graph(edges) as graph:
         starts = start_pages.select("page", F.lit(0).alias("value")).distinct()
         depths = spread_least(graph, starts, per_link=1).toDF("page", "depth")
-        return graph.vertices.select("page").join(depths, "page", "left")
+        return graph.checkpoint(graph.vertices.select("page").join(depths, "page", "left"))
 
 
 def estimate_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:

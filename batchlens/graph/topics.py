@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
@@ -51,19 +51,19 @@ def _rank_topics(
         (F.count_if(F.col("topic") == topic) / sizes[topic]).alias(f"{name}_start")
         for name, topic in columns.items()
     ]
-    starts = graph.checkpoint(entries.groupBy("page").agg(*shares))
+    starts = graph.checkpoint(graph.fill(entries.groupBy("page").agg(*shares)))
     ranks = starts.toDF("page", *columns)
     per_link = [F.try_divide(name, "out_degree").alias(name) for name in columns]
     totals = {name: F.sum(name) for name in columns}
     for _ in range(iterations):
-        incoming = (
+        received = (
             graph.attach(ranks)
             .select(F.explode("outlinks").alias("page"), *per_link)
             .groupBy("page")
-            .agg(*(total.alias(name) for name, total in totals.items()))
-            .join(starts.hint("shuffle_hash"), "page", "full")
-            .fillna(0.0)
+            .agg(*totals.values())
+            .toDF("page", *columns)
         )
+        incoming = starts.join(received.hint("shuffle_hash"), "page", "left").fillna(0.0)
         incoming, sent = measured(graph.checkpoint, incoming, **totals)
         ranks = incoming.select(
             "page", *(_next_rank(name, sent[name], teleport).alias(name) for name in columns)
@@ -75,7 +75,7 @@ def _rank_topics(
     return ranks.select("page", F.inline(F.array(*by_topic))).where(F.col("rank") > 0)
 
 
-def _next_rank(name: str, sent: float, teleport: float):
+def _next_rank(name: str, sent: float, teleport: float) -> Column:
     """All rank that doesn't follow a link, by jumping or by dangling, returns to the entries."""
     follow = 1 - teleport
     return F.col(name) * follow + F.col(f"{name}_start") * (1 - follow * sent)

@@ -54,7 +54,7 @@ class StationMeans:
     These appear together or not at all, so a file counts once wherever a run stops.
     """
 
-    _TOTALS = "station_id string, n_readings bigint, total bigint"
+    _TOTALS = "station_id string, n_readings bigint, total bigint, mean_tmax double"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -77,7 +77,7 @@ class StationMeans:
 
         before = self._read(commits[:1], "stations", self._TOTALS)
         steps = _running_totals(lines.where(F.col("file_name").isin(names)), before)
-        with self._folder.commit(len(commits)) as folder:
+        with self._folder.commit(len(commits), main="stations") as folder:
             steps = write_table(steps, f"{folder}/history")
             states = before.unionByName(steps.drop("file_name"))
             write_table(keep_greatest(states, ["station_id"], ["n_readings"]), f"{folder}/stations")
@@ -88,12 +88,12 @@ class StationMeans:
     def current(self) -> DataFrame:
         """Each station's ``n_readings`` and ``mean_tmax`` over all files applied so far."""
         latest = self._folder.latest()
-        return _with_mean(self._read([latest] if latest else [], "stations", self._TOTALS))
+        return self._read([latest] if latest else [], "stations", self._TOTALS).drop("total")
 
     def history(self) -> DataFrame:
         """The same figures as they stood after each ``file_name`` in which a station reported."""
         commits = list(self._folder.newest_first())
-        return _with_mean(self._read(commits, "history", f"file_name string, {self._TOTALS}"))
+        return self._read(commits, "history", f"file_name string, {self._TOTALS}").drop("total")
 
     def _read(self, commits: list[Version], part: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{commit.path}/{part}" for commit in commits))
@@ -113,8 +113,5 @@ def _running_totals(lines: DataFrame, before: DataFrame) -> DataFrame:
             (F.zeroifnull("n_readings") + F.sum("file_readings").over(so_far)).alias("n_readings"),
             (F.zeroifnull("total") + F.sum("file_total").over(so_far)).alias("total"),
         )
+        .withColumn("mean_tmax", F.col("total") / F.col("n_readings"))
     )
-
-
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("mean_tmax", F.col("total") / F.col("n_readings")).drop("total")

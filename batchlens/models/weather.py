@@ -112,10 +112,10 @@ def climate_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
         .agg(F.array_compact(F.array(*means)).alias("profile"))
         .where(F.size("profile") == len(means))
     )
-    profiles, size = measured(spill, profiles, stations=F.count("*"))
-    examples = profiles.withColumn("features", array_to_vector("profile"))
-    if size["stations"]:
-        k_means = KMeans(k=k, maxIter=100, seed=_SEED, predictionCol="cluster_id")
+    examples = spill(profiles).withColumn("features", array_to_vector("profile"))
+    n_clusters = examples.select("profile").distinct().limit(k).count()
+    if n_clusters > 1:
+        k_means = KMeans(k=n_clusters, maxIter=100, seed=_SEED, predictionCol="cluster_id")
         clustered = k_means.fit(examples).transform(examples)
     else:
         clustered = examples.withColumn("cluster_id", F.lit(0))

@@ -142,6 +142,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001, error: float = 0.
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
             F.count("*").alias("n_words"),
         )
+        # Without a group, Spark would try to combine no sketches at all when there are no words.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("n_words").alias("total_words"),

@@ -23,8 +23,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table of a data folder."""
+    return read_like(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

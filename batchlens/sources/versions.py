@@ -65,11 +65,11 @@ class VersionedFolder:
         self.discard_before(number - 1)
 
     def read(self) -> DataFrame:
-        """The rows published last."""
+        """The rows published last. A version of several tables notes which is the ``main`` one."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"Nothing has been published in {self.path}.")
-        return self.spark.read.parquet(latest.path)
+        return self.spark.read.parquet(f"{latest.path}/{latest.notes.get('main', '')}")
 
     def discard_before(self, number: int) -> None:
         """Remove older versions that this object wrote. Those of earlier runs are never touched."""
