@@ -11,7 +11,8 @@ def is_drawn(key: Column, fraction: float, seed: int) -> Column:
     which any other tool can reproduce.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(digest.substr(1, 8), 16, 10).cast("bigint") < int(fraction * 2**32)
+    highest_drawn = f"{int(fraction * 2**32) - 1:08x}"
+    return digest.substr(1, 8) <= highest_drawn
 
 
 def unit_draw(key: Column, seed: int) -> Column:

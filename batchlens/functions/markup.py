@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.evaluation import let
 
-_VALUE = r"""=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_TAG_REST = rf"(?:[^>=]++|{_VALUE})*+"
+_VALUE = r"""(?>=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))"""
+_TAG_REST = rf"(?>[^>=]*)(?:{_VALUE}[^>=]*)*+"
 _COMMENT = r"<!--(?s:.*?)(?:-->|\z)"
 _CDATA = r"<!\[CDATA\[(?s:.*?)(?:\]\]>|\z)"
 _TAG = rf"<(?=[/!?\p{{L}}]|\z){_TAG_REST}>?+"
 _MARKUP = rf"(?>{_COMMENT}|{_CDATA}|{_TAG})"
-_TEXT_OR_MARKUP = rf"(?>[^<]++|{_MARKUP}|<)"
+_TEXT_OR_MARKUP = rf"(?>[^<]+|{_MARKUP}|<)"
 # Group 2 is the text between the quotes.
-_QUOTED = r"""(["'])((?<=")[^"]*+|(?<=')[^']*+)\1"""
+_QUOTED = r"""(["'])((?>(?<=")[^"]*|[^']*))\1"""
 
 
 def _tag_start(name: str) -> str:
@@ -38,7 +38,7 @@ def _tag_start(name: str) -> str:
 def _up_to_value_of(attribute: str) -> str:
     """Skips a tag's other attributes whole, so ``data-href`` is not taken for ``href``."""
     wanted = rf"""{attribute}\s*+=\s*+(?=["'])"""
-    return rf"(?:[\s/]++|{_VALUE}|(?!{wanted})[^\s/>=]++)*+{wanted}"
+    return rf"(?:[\s/]+|{_VALUE}|(?!{wanted})[^\s/>=]+)*+{wanted}"
 
 
 _ANCHOR = rf"{_tag_start('a')}{_up_to_value_of('href')}{_QUOTED}{_TAG_REST}>"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.graph.structure import graph_vertices, only_links
-from batchlens.operators.lineage import checkpoint, measured
+from batchlens.operators.lineage import checkpoint, measured, spill
 from batchlens.session import session_settings
 
 # A graph gets a partition per core if each then has the first number of links, and more
@@ -41,7 +41,8 @@ class Graph:
 
     def __init__(self, edges: DataFrame, slice_links: int | None = None):
         self.spark = edges.sparkSession
-        edges, size = measured(_cacheable, edges.select("src", "dst"), links=F.count("dst"))
+        # A table, not a checkpoint: Spark may fail to find a cache built on a checkpoint again.
+        edges, size = measured(spill, edges.select("src", "dst"), links=F.count("dst"))
         self.n_links = size["links"]
         self._partitions = _partition_count(self.n_links, self.spark)
         partition_links = max(self.n_links // self._partitions, _MIN_PARTITION_LINKS)
@@ -112,15 +113,6 @@ class Graph:
         )
 
 
-def _cacheable(rows: DataFrame) -> DataFrame:
-    """A checkpoint to build cached plans on.
-
-    If a query holds a checkpoint with a known partitioning twice, Spark no longer matches the plans
-    above it with their cache, and computes them anew. The ``coalesce`` only hides the partitioning.
-    """
-    return checkpoint(rows.coalesce(2**31 - 1))
-
-
 def _partition_count(n_links: int, spark: SparkSession) -> int:
     """At least two, because Spark shuffles a single partition again for every join."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_links // _MIN_PARTITION_LINKS)
@@ -136,4 +128,4 @@ def _hubs(vertices: DataFrame, slice_links: int) -> DataFrame:
     hubs = vertices.where(degree > slice_links).select(
         "page", degree.alias("hub_degree"), F.ceil(degree / slice_links).cast("int").alias("n_slices")
     )
-    return F.broadcast(_cacheable(hubs))
+    return F.broadcast(spill(hubs))

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
@@ -125,10 +125,12 @@ def rank_trace(
     Number 0 is the state before the first iteration.
     """
     with Graph(edges) as graph:
-        states = lossy_iterations(graph, uniform_ranks(graph), teleport, store_every=1)
+        vertices = graph.checkpoint(graph.vertices)
+        start = initial_ranks(vertices, graph.n_vertices)
+        states = lossy_iterations(graph, start, teleport, store_every=1)
         history = _numbered(islice(states, iterations + 1), "round_no")
     numbers = graph.spark.range(iterations + 1).select(F.col("id").cast("int").alias("round_no"))
-    totals = dangling_mass(graph.vertices, history, by=["round_no"])
+    totals = dangling_mass(vertices, history, by=["round_no"])
     return numbers.join(totals, "round_no", "left").fillna(0)
 
 
@@ -144,10 +146,10 @@ def teleport_sweep(
     for teleport in teleports:
         check_teleport(teleport)
     with Graph(edges) as graph:
-        states = conserving_iterations(graph, uniform_ranks(graph), teleport=0.0)
+        states = conserving_iterations(graph, graph.checkpoint(uniform_ranks(graph)), teleport=0.0)
         walks = _numbered(islice(states, iterations + 1), "length")
 
-    def setting(teleport: float):
+    def setting(teleport: float) -> Column:
         length = F.col("length")
         weight = F.pow(F.lit(1 - teleport), length) * F.when(length < iterations, teleport).otherwise(1)
         rank = F.sum(weight * F.col("rank"))

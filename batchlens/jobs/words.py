@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators.lineage import spill
 from batchlens.operators.words import count_words, merge_word_counts, tokenize
+from batchlens.session import session_settings
 from batchlens.sources.files import require_absent
 from batchlens.sources.text import read_lines
 from batchlens.sources.tuples import read_tuples, write_tuples
@@ -25,7 +26,10 @@ def merge_word_counts_job(
     Returns the totals together with ``n_outputs``, the number of outputs that list each word.
     """
     require_absent(spark, output_path)
-    counts = read_tuples(spark, list(input_paths), "word", "count", "bigint")
+    # By default Spark lists each of many folders in a task of its own, which costs more than reading.
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+        counts = read_tuples(spark, list(input_paths), "word", "count", "bigint")
     merged = spill(merge_word_counts(counts))
     write_tuples(merged.select("word", "count"), output_path)
     return merged

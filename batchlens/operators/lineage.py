@@ -17,8 +17,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def spill(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a Parquet table.
 
-    Unlike a checkpoint, a table tells the planner its true size. That matters in loops which join
-    a result with itself, where inherited size estimates would be squared in every iteration.
+    A table is smaller and faster to read than a checkpoint, and it tells the planner its true size.
+    A checkpoint inherits an estimate instead, which a self-join in a loop would square every time.
     """
     return write_table(rows, scratch_path(rows.sparkSession, "spill"))
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.operators.lineage import checkpoint
+from batchlens.operators.lineage import spill
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +31,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     order, so a large group spans many ranges. Each range is numbered by itself and shifted by the
     sizes of the ranges before it. ``keys`` must not be null, and ``order`` should leave no ties.
     """
-    ranged = checkpoint(
+    ranged = spill(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     piece = [*keys, "_range"]

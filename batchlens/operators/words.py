@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import lines_of, tokens_of, words_of
-from batchlens.operators.lineage import checkpoint
+from batchlens.operators.lineage import spill
 from batchlens.operators.ordering import leaderboard
 from batchlens.operators.skew import lookup
 
@@ -69,7 +69,7 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 def word_file_weights(lines: DataFrame) -> DataFrame:
     """Each word's ``count`` per ``file_name``, weighted by ``ln(all files / files that hold it)``."""
-    counts = checkpoint(split_words(lines).groupBy("file_name", "word").count())
+    counts = spill(split_words(lines).groupBy("file_name", "word").count())
     spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
     all_files = lines.agg(F.count_distinct("file_name")).scalar()
     weight = F.col("count") * F.ln(all_files / F.col("n_files"))
@@ -86,7 +86,7 @@ def word_pair_counts(lines: DataFrame) -> DataFrame:
         F.slice(words, 1, n_pairs).alias("first_word"),
         F.slice(words, 2, n_pairs).alias("second_word"),
     )
-    counts = checkpoint(
+    counts = spill(
         lines.select(words_of(F.col("line")).alias("words"))
         .select(F.inline(pairs))
         .groupBy("first_word", "second_word")

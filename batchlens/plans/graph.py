@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.graph import communities, components, crawls, neighbours, reach, structure
+from batchlens.graph import communities, components, crawls, reach, related, structure, triangles
 from batchlens.jobs.ranking import merge_crawls
 from batchlens.models.links import suggest_links
 from batchlens.operators.links import distinct_links, drop_self_links
@@ -153,7 +153,7 @@ GROUP BY src, record_id
 
 def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of pages that three or more of the same pages link to."""
-    return neighbours.related_pages(_edges(spark, data_dir))
+    return related.related_pages(_edges(spark, data_dir))
 
 
 RELATED_PAGES_SQL = f"""
@@ -169,7 +169,7 @@ HAVING count(*) >= 3
 
 def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each page's neighbours link among themselves."""
-    return neighbours.page_triangles(crawls.link_rows(_crawls(spark, data_dir)))
+    return triangles.page_triangles(crawls.link_rows(_crawls(spark, data_dir)))
 
 
 PAGE_TRIANGLES_SQL = f"""

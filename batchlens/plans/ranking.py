@@ -52,7 +52,7 @@ def _iterations_sql(teleport: float, conserve: bool, iterations: int = 10) -> st
 def starting_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's rank before the first iteration."""
     with Graph(_edges(spark, data_dir)) as graph:
-        return ranking.uniform_ranks(graph)
+        return graph.checkpoint(ranking.uniform_ranks(graph))
 
 
 STARTING_RANKS_SQL = f"WITH {_START} SELECT * FROM ranks0"
@@ -101,7 +101,8 @@ FIRST_RANKS_SQL = f"WITH {_iterations_sql(0.85, conserve=False, iterations=1)} S
 
 def _first_join(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     with Graph(_edges(spark, data_dir)) as graph:
-        return ranking.join_ranks(graph, ranking.uniform_ranks(graph)), graph.n_vertices
+        joined = ranking.join_ranks(graph, ranking.uniform_ranks(graph))
+        return graph.checkpoint(joined), graph.n_vertices
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

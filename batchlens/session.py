@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,7 @@ from batchlens.sources import files
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS_LOCK = threading.RLock()
+_SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 
 
 @contextmanager
@@ -30,10 +32,9 @@ def application(name: str) -> Iterator[SparkSession]:
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
-        yield spark
+        with scratch_scope(spark):
+            yield spark
     finally:
-        if spark.sparkContext.getCheckpointDir():
-            files.delete(spark, _scratch_root(spark))
         spark.stop()
 
 
@@ -73,9 +74,23 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. Outside a :func:`scratch_scope`, what is put there stays."""
+    path = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    _SCOPED_PATHS.get([]).append(path)
+    return path
 
 
-def _scratch_root(spark: SparkSession) -> str:
-    return f"{checkpoint_folder(spark)}/batchlens"
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends.
+
+    DataFrames built in the block may read those folders, so write or collect them inside it.
+    """
+    made: list[str] = []
+    token = _SCOPED_PATHS.set(made)
+    try:
+        yield
+    finally:
+        _SCOPED_PATHS.reset(token)
+        for path in made:
+            files.delete(spark, path)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.operators.lineage import checkpoint
+from batchlens.operators.lineage import spill
 from batchlens.operators.ordering import keep_greatest
 from batchlens.sources.versions import Version, VersionedFolder
 
@@ -56,7 +56,7 @@ class KeyedTable:
         """
         best = keep_greatest(candidates, self.keys, precedence)
         if self.exists():
-            best, rank = checkpoint(best), F.struct(*precedence)
+            best, rank = spill(best), F.struct(*precedence)
             stored = self.read().join(best, self.keys, "left_semi")
             best = (
                 best.join(stored.select(*self.keys, rank.alias("_stored")), self.keys, "left")

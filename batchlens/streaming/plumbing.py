@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from batchlens.session import scratch_scope
 from batchlens.sources.keyed_table import KeyedTable
 from batchlens.sources.tables import SCHEMAS
 
@@ -19,11 +20,20 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def start(writer: DataStreamWriter, output_path: str, until_caught_up: bool) -> StreamingQuery:
-    """Start a stream that keeps its progress inside its output folder."""
-    if until_caught_up:
-        writer = writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{output_path}/_checkpoint").start()
+def for_each_batch(
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    output_path: str,
+    until_caught_up: bool,
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows to ``process``, and clear its scratch tables after."""
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            process(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(scoped)
+    return _start(writer, output_path, until_caught_up)
 
 
 def append_to_folder(
@@ -31,7 +41,7 @@ def append_to_folder(
 ) -> StreamingQuery:
     """Append every row exactly once to a Parquet folder."""
     writer = rows.writeStream.format("parquet").option("path", output_path)
-    return start(writer.partitionBy(*partition_by), output_path, until_caught_up)
+    return _start(writer.partitionBy(*partition_by), output_path, until_caught_up)
 
 
 def keep_table_current(
@@ -54,5 +64,11 @@ def keep_table_current(
         else:
             table.upsert(prepare(changed, table), batch_id)
 
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, output_path, until_caught_up)
+    return for_each_batch(aggregates, store, output_path, until_caught_up)
+
+
+def _start(writer: DataStreamWriter, output_path: str, until_caught_up: bool) -> StreamingQuery:
+    """Start a stream that keeps its progress inside its output folder."""
+    if until_caught_up:
+        writer = writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{output_path}/_checkpoint").start()

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.graph.pagerank import pagerank
-from batchlens.operators.lineage import checkpoint
+from batchlens.operators.lineage import spill
 from batchlens.operators.links import drop_self_links, outlink_edges, page_outlinks
 from batchlens.operators.ordering import top_k
 from batchlens.operators.pages import articles
 from batchlens.sources.keyed_table import KeyedTable
+from batchlens.sources.tables import use_all_cores
 from batchlens.sources.versions import VersionedFolder
-from batchlens.streaming.plumbing import keep_table_current, start
+from batchlens.streaming.plumbing import for_each_batch, keep_table_current
 
 
 def stream_inlink_counts(
@@ -49,13 +50,12 @@ def stream_top_pages(
     published = VersionedFolder(lines.sparkSession, output_path)
 
     def republish(revisions: DataFrame, batch_id: int) -> None:
-        links.merge(revisions, precedence=["saved_at", "line_id"])
+        links.merge(page_outlinks(use_all_cores(revisions)), precedence=["saved_at", "line_id"])
         ranks = pagerank(outlink_edges(links.read()), conserve=True)
         published.publish(top_k(ranks, "rank", "page", k), batch_id=batch_id)
 
     saved_pages = articles(lines.select("line_id", "saved_at", "line"), on_malformed="drop")
-    writer = page_outlinks(saved_pages).writeStream.foreachBatch(republish)
-    return start(writer, output_path, until_caught_up)
+    return for_each_batch(saved_pages, republish, output_path, until_caught_up)
 
 
 def _add_to_counts(pairs: DataFrame, table: KeyedTable) -> DataFrame:
@@ -65,7 +65,7 @@ def _add_to_counts(pairs: DataFrame, table: KeyedTable) -> DataFrame:
     )
     if not table.exists():
         return gained
-    gained = checkpoint(gained)
+    gained = spill(gained)
     return (
         table.read()
         .join(gained, "page", "left_semi")

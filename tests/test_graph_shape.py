@@ -8,8 +8,9 @@ import pytest
 
 from batchlens.graph.communities import link_communities
 from batchlens.graph.components import connected_components, strong_components
-from batchlens.graph.neighbours import page_triangles, related_pages
 from batchlens.graph.reach import click_depth
+from batchlens.graph.related import related_pages
+from batchlens.graph.triangles import page_triangles
 from batchlens.models.links import suggest_links
 from batchlens.plans import graph
 from tests import brute_force
