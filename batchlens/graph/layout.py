@@ -82,7 +82,8 @@ class Graph:
 
     def fill(self, values: DataFrame) -> DataFrame:
         """The numeric ``values`` of every vertex, with 0 for those that have none."""
-        return self.vertices.select("page").join(values.hint("shuffle_hash"), "page", "left").fillna(0)
+        pages = self.vertices.select("page")
+        return pages.join(values.hint("shuffle_hash"), "page", "left").fillna(0)
 
     def checkpoint(self, values: DataFrame) -> DataFrame:
         """Run the iterations behind ``values`` on the graph's partitions and cut their lineage."""
@@ -126,6 +127,8 @@ def _hubs(vertices: DataFrame, slice_links: int) -> DataFrame:
     """
     degree = F.col("out_degree")
     hubs = vertices.where(degree > slice_links).select(
-        "page", degree.alias("hub_degree"), F.ceil(degree / slice_links).cast("int").alias("n_slices")
+        "page",
+        degree.alias("hub_degree"),
+        F.ceil(degree / slice_links).cast("int").alias("n_slices"),
     )
     return F.broadcast(spill(hubs))

@@ -151,7 +151,8 @@ def teleport_sweep(
 
     def setting(teleport: float) -> Column:
         length = F.col("length")
-        weight = F.pow(F.lit(1 - teleport), length) * F.when(length < iterations, teleport).otherwise(1)
+        ends_here = F.when(length < iterations, teleport).otherwise(1)
+        weight = F.pow(F.lit(1 - teleport), length) * ends_here
         rank = F.sum(weight * F.col("rank"))
         return F.struct(F.lit(float(teleport)).alias("teleport"), rank.alias("rank"))
 

@@ -76,7 +76,8 @@ def _set_aside(links: DataFrame, n_aside: int) -> DataFrame:
     ``aside_bits`` and ``source_bits`` hash those, and all its sources, into the bits of a word.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("src"), F.lit(64)))
-    largest = top_k_per_group(links.withColumn("order", _source_order()), "dst", "order", "src", n_aside)
+    ordered = links.withColumn("order", _source_order())
+    largest = top_k_per_group(ordered, "dst", "order", "src", n_aside)
     aside = largest.groupBy("dst").agg(
         F.collect_list("src").alias("aside"),
         F.min("order").alias("bound"),

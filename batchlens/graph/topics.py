@@ -24,7 +24,7 @@ def topic_pagerank(
     topics travel the links together, one column each.
     """
     check_teleport(teleport)
-    ranked = edges.sparkSession.createDataFrame([], "topic string, page string, rank double").limit(0)
+    ranked = topics.select("topic", "page", F.lit(0.0).alias("rank")).limit(0)
     with Graph(edges) as graph:
         listed = topics.select("topic", "page").dropna().distinct()
         entries = graph.checkpoint(listed.join(graph.vertices.select("page"), "page"))

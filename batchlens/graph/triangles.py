@@ -32,7 +32,7 @@ def page_triangles(edges: DataFrame) -> DataFrame:
     open_edges = upward.where(F.size("above") > 1).withColumn("middle", F.explode("above"))
     counts = (
         lookup(open_edges, upward.toDF("middle", "above_middle"), ["middle"])
-        .select("low", "middle", F.explode(F.array_intersect("above", "above_middle")).alias("high"))
+        .withColumn("high", F.explode(F.array_intersect("above", "above_middle")))
         .select(F.explode(F.array("low", "middle", "high")).alias("id"))
         .groupBy("id")
         .count()

@@ -96,7 +96,8 @@ class StationMeans:
         return self._read(commits, "history", f"file_name string, {self._TOTALS}").drop("total")
 
     def _read(self, commits: list[Version], part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{commit.path}/{part}" for commit in commits))
+        folders = [f"{commit.path}/{part}" for commit in commits]
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 def _running_totals(lines: DataFrame, before: DataFrame) -> DataFrame:

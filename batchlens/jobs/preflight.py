@@ -14,7 +14,9 @@ def offending_lines(weather_lines: DataFrame, dump_lines: DataFrame) -> DataFram
     line = F.col("line")
     identity = ["line_id", "file_name", "line"]
     weather = measure_problems(weather_lines).select(
-        *identity, F.col("reason").alias("mean"), F.when(~line.contains(","), "no_comma").alias("sample")
+        *identity,
+        F.col("reason").alias("mean"),
+        F.when(~line.contains(","), "no_comma").alias("sample"),
     )
     dump = dump_lines.select(*identity, F.when(~line.contains(":"), "no_colon").alias("top_pages"))
     return (

@@ -43,7 +43,7 @@ def resumable_pagerank(
     with Graph(edges) as graph:
         run = {"teleport": teleport, "n_vertices": graph.n_vertices, "n_links": graph.n_links}
         if last and (last.notes != run or last.number > iterations):
-            raise ValueError(f"{state_path} holds iteration {last.number} of a run on {last.notes}.")
+            raise ValueError(f"{state_path} holds iteration {last.number} for {last.notes}.")
         done, ranks = (last.number, saved.read()) if last else (0, uniform_ranks(graph))
         remaining = islice(conserving_iterations(graph, ranks, teleport), 1, 1 + iterations - done)
         for number, ranks in enumerate(remaining, start=done + 1):
@@ -53,7 +53,9 @@ def resumable_pagerank(
     return ranks
 
 
-def refresh_ranks(edges: DataFrame, table_path: str, teleport: float = DEFAULT_TELEPORT) -> DataFrame:
+def refresh_ranks(
+    edges: DataFrame, table_path: str, teleport: float = DEFAULT_TELEPORT
+) -> DataFrame:
     """Replace the stored ranks by the settled ranks of ``edges``, starting from the stored ones.
 
     Returns each ``page`` with its ``old_rank``, null if it had none, and its new ``rank``.

@@ -43,7 +43,7 @@ def load_pages_job(spark: SparkSession, input_path: str, table_path: str) -> Dat
 
 
 def build_search_index(pages: DataFrame, table_path: str, pages_per_word: int = 10) -> DataFrame:
-    """Store, for every word of the articles, the pages with the best conserving rank that use it."""
+    """Store, for every word of the articles, the pages of best conserving rank that use it."""
     require_absent(pages.sparkSession, table_path)
     ranks = pagerank(outlink_edges(page_outlinks(pages)), conserve=True)
     postings = lookup(page_word_counts(pages), ranks, ["page"])

@@ -26,9 +26,10 @@ def merge_word_counts_job(
     Returns the totals together with ``n_outputs``, the number of outputs that list each word.
     """
     require_absent(spark, output_path)
-    # By default Spark lists each of many folders in a task of its own, which costs more than reading.
+    # By default Spark would start a task for every folder, only to list its files.
     cores = spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with session_settings(spark, listing):
         counts = read_tuples(spark, list(input_paths), "word", "count", "bigint")
     merged = spill(merge_word_counts(counts))
     write_tuples(merged.select("word", "count"), output_path)

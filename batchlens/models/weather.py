@@ -47,16 +47,19 @@ def wet_day_tree(
     is_training = F.col("obs_date") < hold_out_from
     days = daily_values(readings, "TMAX", "TMIN", "PRCP").withColumn("wet", F.col("prcp") > 0)
     days, training = measured(
-        spill, days.drop("prcp"), days=F.count_if(is_training), wet=F.count_if(is_training & F.col("wet"))
-    )
-    examples = days.withColumn(
-        "features", _vector("tmax", "tmin", F.col("tmax").cast("double") - F.col("tmin"), F.month("obs_date"))
+        spill,
+        days.drop("prcp"),
+        days=F.count_if(is_training),
+        wet=F.count_if(is_training & F.col("wet")),
     )
+    spread = F.col("tmax").cast("double") - F.col("tmin")
+    examples = days.withColumn("features", _vector("tmax", "tmin", spread, F.month("obs_date")))
     guess = F.lit(2 * training["wet"] > training["days"])
     model, held_out, predicted = None, examples.where(~is_training), guess
     if 0 < training["wet"] < training["days"]:
         tree = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=10, seed=_SEED)
-        model = tree.fit(examples.where(is_training).withColumn("label", F.col("wet").cast("double")))
+        label = F.col("wet").cast("double")
+        model = tree.fit(examples.where(is_training).withColumn("label", label))
         held_out, predicted = model.transform(held_out), F.col("prediction") == 1
     return _evaluate(
         "Wet-day tree",
@@ -77,10 +80,11 @@ def tmax_by_location(
     """
     is_training = F.col("obs_date") < hold_out_from
     label = _clip("tmax", _TMAX_LIMITS).cast("double")
-    placed = stations.where((F.abs("latitude") < math.inf) & (F.abs("elevation") < math.inf))
+    is_placed = (F.abs("latitude") < math.inf) & (F.abs("elevation") < math.inf)
+    places = stations.where(is_placed).select("station_id", "latitude", "elevation")
     days, training = measured(
         spill,
-        daily_values(readings, "TMAX").join(placed.select("station_id", "latitude", "elevation"), "station_id"),
+        daily_values(readings, "TMAX").join(places, "station_id"),
         days=F.count_if(is_training),
         mean=F.avg(F.when(is_training, label)),
     )
@@ -105,12 +109,12 @@ def climate_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
 
     Stations that lack a calendar month are left out.
     """
-    means = [exact_mean(F.when(F.month("obs_date") == month, F.col("tmax"))) for month in range(1, 13)]
+    months = [F.when(F.month("obs_date") == month, F.col("tmax")) for month in range(1, 13)]
     profiles = (
         daily_values(readings, "TMAX")
         .groupBy("station_id")
-        .agg(F.array_compact(F.array(*means)).alias("profile"))
-        .where(F.size("profile") == len(means))
+        .agg(F.array_compact(F.array(*map(exact_mean, months))).alias("profile"))
+        .where(F.size("profile") == len(months))
     )
     examples = spill(profiles).withColumn("features", array_to_vector("profile"))
     n_clusters = examples.select("profile").distinct().limit(k).count()
@@ -120,7 +124,7 @@ def climate_clusters(readings: DataFrame, k: int = 4) -> DataFrame:
     else:
         clustered = examples.withColumn("cluster_id", F.lit(0))
     total = F.aggregate("profile", F.lit(0.0), lambda so_far, mean: so_far + mean)
-    return clustered.select("station_id", (total / len(means)).alias("profile_mean"), "cluster_id")
+    return clustered.select("station_id", (total / len(months)).alias("profile_mean"), "cluster_id")
 
 
 def _location_features() -> Column:
@@ -131,7 +135,9 @@ def _location_features() -> Column:
     return _vector(north, F.abs(north), north**2, _clip("elevation", _ELEVATION_LIMITS), *waves)
 
 
-def _evaluate(name: str, model: Model | None, predictions: DataFrame, **metrics: Column) -> Evaluation:
+def _evaluate(
+    name: str, model: Model | None, predictions: DataFrame, **metrics: Column
+) -> Evaluation:
     predictions, scores = measured(spill, predictions, held_out_days=F.count("*"), **metrics)
     log.info("%s: %s", name, ", ".join(f"{key} {value:g}" for key, value in scores.items()))
     return Evaluation(model, predictions, scores)

@@ -119,6 +119,8 @@ def audit_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     copies = F.col("count")
     n_rows = F.col("rows")
     has_key = F.isnotnull("station_id") & F.isnotnull("obs_date") & F.isnotnull("element")
+    values_differ = F.min("obs_value") < F.max("obs_value")
+    is_unlisted = F.isnotnull("station_id") & F.isnull("listed")
     per_key = (
         readings.groupBy(readings.columns)
         .count()
@@ -128,7 +130,7 @@ def audit_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
             F.sum(F.when(F.isnull("obs_value"), copies)).alias("missing_value"),
             F.sum(F.when(F.isnotnull("q_flag"), copies)).alias("flagged"),
             F.sum(copies - 1).alias("repeated"),
-            (has_key & (F.min("obs_value") < F.max("obs_value"))).cast("int").alias("conflicting_key"),
+            (has_key & values_differ).cast("int").alias("conflicting_key"),
         )
         .withColumn("missing_key", F.when(~has_key, n_rows))
     )
@@ -137,7 +139,7 @@ def audit_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
         per_key.groupBy("station_id")
         .agg(*(F.sum(check).alias(check) for check in checks))
         .join(stations.select("station_id", F.lit(True).alias("listed")), "station_id", "left")
-        .withColumn("unlisted_station", F.when(F.isnotnull("station_id") & F.isnull("listed"), n_rows))
+        .withColumn("unlisted_station", F.when(is_unlisted, n_rows))
     )
     totals = (F.zeroifnull(F.sum(check)).alias(check) for check in [*checks, "unlisted_station"])
     return per_station.agg(*totals).unpivot([], None, "check_name", "n")

@@ -47,7 +47,9 @@ def daily_temperature_range(readings: DataFrame) -> DataFrame:
     )
 
 
-def area_weighted_mean(readings: DataFrame, stations: DataFrame, cell_degrees: int = 5) -> DataFrame:
+def area_weighted_mean(
+    readings: DataFrame, stations: DataFrame, cell_degrees: int = 5
+) -> DataFrame:
     """A yearly mean TMAX in which dense networks and busy stations don't dominate.
 
     Days are averaged per station, stations per grid cell, and cells by their area, which shrinks
@@ -115,12 +117,13 @@ def country_anomalies(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def rolling_mean(readings: DataFrame, days: int = 30) -> DataFrame:
-    """Each daily TMAX with the mean over the ``days`` calendar days that end on it, gaps unfilled."""
+    """Each daily TMAX with the mean of those in the ``days`` calendar days that end on it."""
     trailing = Window.partitionBy("station_id").orderBy("day").rangeBetween(1 - days, 0)
     return (
         daily_values(readings, "TMAX")
         .withColumn("day", F.unix_date("obs_date"))
-        .withColumns({"n_days": F.count("*").over(trailing), "mean_tmax": F.avg("tmax").over(trailing)})
+        .withColumn("n_days", F.count("*").over(trailing))
+        .withColumn("mean_tmax", F.avg("tmax").over(trailing))
         .drop("day")
     )
 
@@ -194,28 +197,15 @@ def tmax_trend(readings: DataFrame, min_years: int = 3) -> DataFrame:
     A day is measured against the station's mean for that calendar month. Stations with days in
     fewer than ``min_years`` calendar years are left out.
     """
-    time = F.unix_date("obs_date") / DAYS_PER_YEAR
-    months = (
-        daily_values(readings, "TMAX")
-        .groupBy("station_id", F.month("obs_date"))
-        .agg(
-            F.count("*").alias("n"),
-            F.avg(time).alias("mean_time"),
-            F.var_pop(time).alias("time_variance"),
-            F.covar_pop(time, "tmax").alias("covariance"),
-            F.collect_set(F.year("obs_date")).alias("years"),
-        )
-    )
-    # Anomalies add up to 0 within a month, so only the covariance inside each month remains.
-    n, mean_time = F.col("n"), F.col("mean_time")
-    products = F.sum(n * F.col("covariance"))
-    squares = F.sum(n * (F.col("time_variance") + mean_time**2)) - F.sum(n * mean_time) ** 2 / F.sum(n)
+    season = Window.partitionBy("station_id", F.month("obs_date"))
     return (
-        months.groupBy("station_id")
+        daily_values(readings, "TMAX")
+        .withColumn("anomaly", F.col("tmax") - F.avg("tmax").over(season))
+        .groupBy("station_id")
         .agg(
-            F.sum(n).alias("n_days"),
-            F.try_divide(products, squares).alias("slope"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("years")))).alias("n_years"),
+            F.count("*").alias("n_days"),
+            F.regr_slope("anomaly", F.unix_date("obs_date") / DAYS_PER_YEAR).alias("slope"),
+            F.size(F.collect_set(F.year("obs_date"))).alias("n_years"),
         )
         .where(F.col("n_years") >= min_years)
         .drop("n_years")

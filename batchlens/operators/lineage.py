@@ -32,6 +32,7 @@ def measured(
     aggregate over no rows is 0.
     """
     observation = Observation()
-    stored = store(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    named = [total.alias(name) for name, total in totals.items()]
+    stored = store(rows.observe(observation, *named))
     observed = observation.get
     return stored, {name: observed.get(name) or 0 for name in totals}

@@ -32,5 +32,6 @@ def _first_rows(rows: DataFrame, keys: Sequence[str], order: list[Column], k: in
 
     That holds for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
-    numbered = rows.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    group = Window.partitionBy(*keys).orderBy(order)
+    numbered = rows.withColumn("_nth", F.row_number().over(group))
     return numbered.where(F.col("_nth") <= k).drop("_nth")

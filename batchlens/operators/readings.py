@@ -53,7 +53,8 @@ def measure_problems(lines: DataFrame, element: str = "TMAX") -> DataFrame:
     """Add the ``reason`` why :func:`element_measures` would reject a line, null if it wouldn't."""
     bad_value = (F.col("element") == element) & strict_int(F.col("raw_value")).isNull()
     reason = F.when(~_has_element(), "too_few_fields").when(bad_value, "bad_value")
-    return _with_fields(lines, "element", "raw_value").select(*lines.columns, reason.alias("reason"))
+    fields = _with_fields(lines, "element", "raw_value")
+    return fields.select(*lines.columns, reason.alias("reason"))
 
 
 def valid_readings(lines: DataFrame) -> DataFrame:

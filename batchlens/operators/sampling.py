@@ -52,9 +52,10 @@ def stratified_sample(
     _check_fraction(fraction)
     numerator, denominator = Fraction(fraction).limit_denominator().as_integer_ratio()
     size = F.count("*")
+    rounded_up = F.call_function("div", size * numerator + denominator - 1, F.lit(denominator))
     slack = -math.log(_SHORTFALL_RISK) / size
     quotas = rows.groupBy(group).agg(
-        F.call_function("div", size * numerator + denominator - 1, F.lit(denominator)).alias("_quota"),
+        rounded_up.alias("_quota"),
         (fraction + slack + F.sqrt(slack * slack + 2 * fraction * slack)).alias("_cutoff"),
     )
     drawn = rows.withColumn("_draw", unit_draw(F.col(row_id), seed))

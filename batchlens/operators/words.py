@@ -36,7 +36,9 @@ def count_words(tokens: DataFrame) -> DataFrame:
 
 def merge_word_counts(counts: DataFrame) -> DataFrame:
     """Add up the outputs of several counts. Each lists a word once, so its rows are its outputs."""
-    return counts.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("n_outputs"))
+    return counts.groupBy("word").agg(
+        F.sum("count").alias("count"), F.count("*").alias("n_outputs")
+    )
 
 
 def document_word_counts(documents: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def word_file_weights(lines: DataFrame) -> DataFrame:
-    """Each word's ``count`` per ``file_name``, weighted by ``ln(all files / files that hold it)``."""
+    """Each word's ``count`` per ``file_name``, weighted by ``ln(all files / files with it)``."""
     counts = spill(split_words(lines).groupBy("file_name", "word").count())
     spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
     all_files = lines.agg(F.count_distinct("file_name")).scalar()
@@ -111,7 +113,9 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
             F.hll_sketch_agg("word", _VOCABULARY_SKETCH_BITS).alias("sketch"),
         )
     )
-    overall = per_file.agg(F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
+    overall = per_file.agg(
+        F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch")
+    )
     return (
         per_file.withColumn("scope", F.lit("file"))
         .unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)

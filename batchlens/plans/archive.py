@@ -63,7 +63,7 @@ GROUP BY station_id, element
 
 
 def archive_beside_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's TMAX sum and count in the archive and in the feed, and the shift of its mean."""
+    """Each station's TMAX sum and count in archive and feed, and the shift of its mean."""
     feed = read_table(spark, data_dir, "weather_lines")
     return archive.compare_with_feed(_readings(spark, data_dir), feed)
 

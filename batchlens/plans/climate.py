@@ -36,7 +36,8 @@ def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TEMPERATURE_RANGE_SQL = f"""
 WITH {_DAILY}
 SELECT station_id, date_trunc('month', obs_date)::DATE AS month_start, count(*) AS n_days,
-       avg(spread) AS mean_range, max(spread) AS max_range, count(*) FILTER (spread < 0) AS n_inverted
+       avg(spread) AS mean_range, max(spread) AS max_range,
+       count(*) FILTER (spread < 0) AS n_inverted
 FROM (
     SELECT station_id, obs_date, tmax::BIGINT - obs_value AS spread
     FROM highs JOIN daily USING (station_id, obs_date)

@@ -16,7 +16,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_VIEWS = """
 fields AS (
     SELECT *,
-           CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS INTEGER) END AS value
+           CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS INT) END AS value
     FROM (SELECT *, string_split(rtrim(line, ','), ',') AS f FROM weather_lines)
 ),
 measures AS (
@@ -151,7 +151,9 @@ def stratified_station_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.stratified_sample(filled_records(spark, data_dir), "record_key", "line_id")
 
 
-def malformed_line_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def malformed_line_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine every feed and dump line that would stop a strict job, and list the reasons."""
     offending = offending_lines(
         read_table(spark, data_dir, "weather_lines"), read_table(spark, data_dir, "wiki_dump")

@@ -68,7 +68,8 @@ def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GRAPH_STATS_SQL = f"""
 SELECT count(*) AS n_vertices, coalesce(sum(in_degree), 0)::BIGINT AS n_links,
-       count(*) FILTER (out_degree = 0) AS n_dangling, count(*) FILTER (in_degree = 0) AS n_unlinked,
+       count(*) FILTER (out_degree = 0) AS n_dangling,
+       count(*) FILTER (in_degree = 0) AS n_unlinked,
        count(*) FILTER (NOT has_record) AS n_link_only
 FROM ({GRAPH_VERTICES_SQL})
 """

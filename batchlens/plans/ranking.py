@@ -39,7 +39,8 @@ def _iterations_sql(teleport: float, conserve: bool, iterations: int = 10) -> st
         pages, dangling = f"({received})", "0"
         if conserve:
             pages = f"vertices LEFT JOIN {pages} USING (page)"
-            dangling = f"(SELECT coalesce(sum(rank), 0) FROM ranks{done} ANTI JOIN shares ON src = page)"
+            stranded = f"ranks{done} ANTI JOIN shares ON src = page"
+            dangling = f"(SELECT coalesce(sum(rank), 0) FROM {stranded})"
         views.append(f"""
             ranks{done + 1} AS MATERIALIZED (
                 SELECT page, {teleport}::DOUBLE / {_N}
@@ -93,7 +94,8 @@ SELECT dst AS page, sum(share) AS incoming FROM ({FIRST_CONTRIBUTIONS_SQL}) GROU
 def first_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranks after the first iteration."""
     joined, n_vertices = _first_join(spark, data_dir)
-    return ranking.update_ranks(ranking.incoming_rank(ranking.rank_contributions(joined)), n_vertices)
+    incoming = ranking.incoming_rank(ranking.rank_contributions(joined))
+    return ranking.update_ranks(incoming, n_vertices)
 
 
 FIRST_RANKS_SQL = f"WITH {_iterations_sql(0.85, conserve=False, iterations=1)} SELECT * FROM ranks1"
@@ -114,7 +116,7 @@ PAGERANK_SQL = f"WITH {_iterations_sql(0.85, conserve=False)} SELECT * FROM rank
 
 
 def dangling_mass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per iteration, the pages and rank that the default ranking keeps, and the rank that dangles."""
+    """Per iteration, the pages and rank that the default ranking keeps, and the dangling rank."""
     return ranking.rank_trace(_edges(spark, data_dir))
 
 
@@ -167,7 +169,8 @@ def teleport_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best pages under teleport probabilities of 15%, 50% and 85%."""
     ranks = ranking.teleport_sweep(_edges(spark, data_dir), [0.15, 0.5, 0.85])
     percent = F.round(F.col("teleport") * 100).cast("int").alias("teleport_pct")
-    return top_k_per_group(ranks.select(percent, "page", "rank"), "teleport_pct", "rank", "page", 100)
+    by_percent = ranks.select(percent, "page", "rank")
+    return top_k_per_group(by_percent, "teleport_pct", "rank", "page", 100)
 
 
 TELEPORT_SWEEP_SQL = "UNION ALL".join(
@@ -196,7 +199,8 @@ QUALIFY row_number() OVER (PARTITION BY best.page ORDER BY contribution DESC, sr
 
 def topic_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's 100 best pages, ranked from that topic's entry pages."""
-    ranks = topics.topic_pagerank(_edges(spark, data_dir), read_table(spark, data_dir, "wiki_topics"))
+    entries = read_table(spark, data_dir, "wiki_topics")
+    ranks = topics.topic_pagerank(_edges(spark, data_dir), entries)
     return top_k_per_group(ranks, "topic", "rank", "page", 100)
 
 

@@ -86,7 +86,8 @@ def wiki_body_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_word_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a search index: for every word, the ten best-ranked articles that use it."""
-    return build_search_index(wiki_articles(spark, data_dir), output or scratch_path(spark, "index"))
+    table_path = output or scratch_path(spark, "index")
+    return build_search_index(wiki_articles(spark, data_dir), table_path)
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:

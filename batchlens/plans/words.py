@@ -52,7 +52,7 @@ def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 DOCUMENT_WORD_COUNT_SQL = rf"""
 WITH lines AS (
     SELECT doc_id,
-           unnest(string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+           unnest(string_split_regex(regexp_replace(text, '(\r\n?|\n)$', ''), '\r\n?|\n')) AS line
     FROM documents
     WHERE text <> ''
 )

@@ -16,7 +16,7 @@ def stream_station_means(
 ) -> StreamingQuery:
     """Keep a table of every station's number and mean of TMAX readings."""
     means = mean_by_key(element_measures(lines, on_malformed="drop"), "station_id", "value")
-    table = means.select("station_id", "count", "mean").toDF("station_id", "n_readings", "mean_tmax")
+    table = means.drop("total").withColumnsRenamed({"count": "n_readings", "mean": "mean_tmax"})
     return keep_table_current(table, ["station_id"], output_path, until_caught_up)
 
 

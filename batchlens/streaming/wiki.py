@@ -71,5 +71,8 @@ def _add_to_counts(pairs: DataFrame, table: KeyedTable) -> DataFrame:
         .join(gained, "page", "left_semi")
         .unionByName(gained)
         .groupBy("page")
-        .agg(F.sum("n_linking_pages").alias("n_linking_pages"), F.max("last_seen").alias("last_seen"))
+        .agg(
+            F.sum("n_linking_pages").alias("n_linking_pages"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Small tables full of nulls, ties, repeats and broken lines. All of it is made up for the tests."""
+"""Small tables full of nulls, ties, repeats and broken lines, all made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -80,7 +80,7 @@ _DUMP = [
     'B:<!DOCTYPE html><html><DIV id="BODYCONTENT">x & y<A href="./A.html">a</A></DIV></html>',
     "D:" + _body("<a title='1 > 0' data-href='./No.html' href='./%41.html'>a &amp; b</a >"),
     "X;Y,Z:" + _body('<a href="./100%.html">p</a><a href="./%FF+%-1.html"/><a href="">e</a>'),
-    "E:" + _body('<!-- </div><a href="./H.html">h</a> --><![CDATA[</div>]]><a href="./X;Y,Z.html">'),
+    "E:" + _body('<!-- </div><a href="./H.html"> --><![CDATA[</div>]]><a href="./X;Y,Z.html">'),
     'F:<div id="bodyContent"><a href="./A.html">one <a href="./%FF.html">two</div>out</a>',
     'G:<div id="bodyContent"/><a href="./A.html">a</a><div id="bodyContent">cut <a href="./B.ht',
     'H:<div ID="bodyContent"><a href="./A.html">a</a></div><div id=bodyContent>b</div>',
@@ -96,9 +96,13 @@ _DUMP = [
 
 def _readings() -> list[tuple]:
     draw = random.Random(1)
+
+    def noisy(low: int) -> int:
+        return low + draw.randrange(60) + 900 * (draw.random() < 0.01)
+
     days = [date(2020, 12, 1) + timedelta(days) for days in range(800)]
     regular = [
-        (station, day, element, low + draw.randrange(60) + 900 * (draw.random() < 0.01), None, _EARLY)
+        (station, day, element, noisy(low), None, _EARLY)
         for station in ("S1", "S2", "unlisted")
         for day in days
         for element, low in (("TMAX", 275), ("TMIN", 230), ("PRCP", -30))
@@ -127,7 +131,11 @@ def _crawls() -> list[tuple]:
     draw = random.Random(2)
     names = [f"P{number}" for number in range(25)] + ["p1", "P1 ", "", "\U0001d533", "￮"]
     records = [
-        (draw.choice(names), draw.choices(names, k=draw.randrange(1, 9)), draw.choice([_EARLY, _LATE]))
+        (
+            draw.choice(names),
+            draw.choices(names, k=draw.randrange(1, 9)),
+            draw.choice([_EARLY, _LATE]),
+        )
         for _ in range(45)
     ]
     records += [
@@ -144,7 +152,11 @@ def _crawls() -> list[tuple]:
         for number, (src, targets, time) in enumerate(records)
         for pos, dst in enumerate(targets)
     ]
-    slow_crawl = [(1, "Slow", "P3", 0, _EARLY), (2, "Slow", "P4", 0, _EARLY), (1, "Slow", "P5", 1, _LATE)]
+    slow_crawl = [
+        (1, "Slow", "P3", 0, _EARLY),
+        (2, "Slow", "P4", 0, _EARLY),
+        (1, "Slow", "P5", 1, _LATE),
+    ]
     return crawls + crawls[:9] + slow_crawl
 
 
@@ -158,7 +170,7 @@ ROWS = {
     "pages": list(
         enumerate(
             [
-                '<NAV>\n<a\nhref="/a">a</a><nav><a href=\'\'></nav><a href="/a"/></nav><a href="/b">',
+                '<NAV>\n<a\nhref="/a"><nav><a href=\'\'></nav><a href="/a"/></nav><a href="/b">',
                 '<nav/><a href="/out"><navy><a href="/out"><nav><a HREF="/no"><a href=" x>y ">',
                 None,
                 "",
@@ -200,5 +212,7 @@ def write_tables(folder: Path, rows_by_table: dict[str, list[tuple]]) -> str:
 
 
 def write_rows(path: Path, columns: str, rows: list[tuple]) -> None:
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, columns.split(",")))
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    fields = map(str.split, columns.split(","))
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path)

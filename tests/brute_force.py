@@ -171,7 +171,8 @@ def pagerank(edges, iterations=10, teleport=0.85, conserve=False, entries=None)
                 received[dst] += rank / len(lists[page])
         dangling = sum(rank for page, rank in ranks.items() if conserve and not lists[page])
         ranks = {
-            page: teleport * start[page] + (1 - teleport) * (received[page] + dangling * start[page])
+            page: teleport * start[page]
+            + (1 - teleport) * (received[page] + dangling * start[page])
             for page in (lists if conserve else received)
         }
     return ranks

@@ -83,7 +83,8 @@ def test_load_pages(spark, run, tmp_path):
 def test_queries_print_or_store_their_result(spark, run, small_data, tmp_path, capsys):
     run("query", "graph_stats", small_data)
     assert "n_vertices" in capsys.readouterr().out
-    for name, sql in ("top_words", words.TOP_WORDS_SQL), ("backlink_index", graph.BACKLINK_INDEX_SQL):
+    statements = {"top_words": words.TOP_WORDS_SQL, "backlink_index": graph.BACKLINK_INDEX_SQL}
+    for name, sql in statements.items():
         run("query", name, small_data, "--output", tmp_path / name)
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), small_data, sql)
 
@@ -112,7 +113,8 @@ def test_commands_on_crawls(spark, run, awkward_data, tmp_path):
     edges = brute_force.crawl_edges(awkward_data, per_record=True)
     links = stored_by("merge-crawls").drop("crawled_at")
     assert_matches_sql(links, awkward_data, graph.WIKI_LINKS_UPSERT_SQL)
-    for ranks, iterations in (stored_by("rank", "--iterations", 2), 2), (stored_by("refresh-ranks"), 30):
+    results = {2: stored_by("rank", "--iterations", 2), 30: stored_by("refresh-ranks")}
+    for iterations, ranks in results.items():
         assert_rows(ranks, brute_force.pagerank(edges, iterations, conserve=True).items())
 
 

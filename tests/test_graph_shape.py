@@ -80,7 +80,9 @@ def test_related_pages_count_long_lists_too(spark, min_common):
     common = Counter(pair for dsts in lists.values() for pair in combinations(sorted(dsts), 2))
     degree = Counter(dst for dsts in lists.values() for dst in dsts)
     expected = [
-        (a, b, n, n / (degree[a] + degree[b] - n)) for (a, b), n in common.items() if n >= min_common
+        (a, b, n, n / (degree[a] + degree[b] - n))
+        for (a, b), n in common.items()
+        if n >= min_common
     ]
     edges = edges_frame(spark, [(src, dst) for src, dsts in lists.items() for dst in dsts])
     assert_rows(related_pages(edges, min_common), expected)

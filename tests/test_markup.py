@@ -77,7 +77,8 @@ def test_link_targets(spark):
 def test_random_tag_soup_is_read_like_a_plain_scanner_reads_it(spark):
     pieces = [
         *[BODY, "</div>", "</a>", '<a href="./A.html">', "<A href='./B.html'"] * 3,
-        *["<div>", "<div/>", "</DIV >", "<div", "<a", "</a", "<p", "<!--", "-->", "<![CDATA[", "]]>"],
+        *["<div>", "<div/>", "</DIV >", "<div", "<a", "</a", "<p"],
+        *["<!--", "-->", "<![CDATA[", "]]>"],
         *[" id=", " href=", " title=", "'bodycontent'", '"./C.html"', "word", "é", "\n"],
         *"<>>>/'\"=  ",
     ]
@@ -234,5 +235,6 @@ def test_markup_check_of_a_dump(spark, data_dir):
         except ElementTree.ParseError:
             return False
 
-    expected = [(*article[:2], parses(article[2])) for article in brute_force.dump_articles(data_dir)]
+    articles = brute_force.dump_articles(data_dir)
+    expected = [(line_id, page, parses(html)) for line_id, page, html in articles]
     assert_rows(wiki.page_markup_check(spark, data_dir), expected)

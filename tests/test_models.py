@@ -80,7 +80,10 @@ def test_models_predict_something_from_little_or_no_training(spark, awkward_data
 def test_stations_lie_nearest_to_the_centre_of_their_own_climate(spark, medium_data):
     sql = f"""
         SELECT station_id, list(tmax ORDER BY month)
-        FROM (SELECT station_id, month(obs_date) AS month, avg(tmax) AS tmax FROM ({DAYS}) GROUP BY ALL)
+        FROM (
+            SELECT station_id, month(obs_date) AS month, avg(tmax) AS tmax
+            FROM ({DAYS}) GROUP BY ALL
+        )
         GROUP BY station_id HAVING count(tmax) = 12
     """
     profiles = {station: np.array(means) for station, means in sql_rows(medium_data, sql)}

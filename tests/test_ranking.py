@@ -80,7 +80,9 @@ def test_ranks_are_exact_when_one_page_has_a_third_of_all_links(spark, conserve)
 
 @pytest.mark.parametrize("adaptive", [True, False])
 @pytest.mark.parametrize(("slice_links", "shuffles_per_iteration"), [(None, 1), (1, 2)])
-def test_iterations_never_shuffle_the_links_again(spark, adaptive, slice_links, shuffles_per_iteration):
+def test_iterations_never_shuffle_the_links_again(
+    spark, adaptive, slice_links, shuffles_per_iteration
+):
     context, group = spark.sparkContext, f"iterations {adaptive} {slice_links}"
     with (
         session_settings(spark, {"spark.sql.adaptive.enabled": adaptive}),
@@ -146,7 +148,8 @@ def test_a_refresh_forgets_pages_that_are_gone(spark, tmp_path):
 
 
 def test_a_resumed_run_starts_from_the_last_whole_iteration(spark, tmp_path):
-    edges, saved = edges_frame(spark, [("A", "B"), ("B", "A")]), VersionedFolder(spark, str(tmp_path))
+    edges = edges_frame(spark, [("A", "B"), ("B", "A")])
+    saved = VersionedFolder(spark, str(tmp_path))
     resumable_pagerank(edges, saved.path, iterations=1, teleport=0.5)
     # Made-up ranks that no run would reach show that the saved ones are really used.
     planted = spark.createDataFrame([("A", 1.0), ("B", 0.0)], "page string, rank double")
@@ -177,7 +180,7 @@ def test_topic_ranks(spark, data_dir):
 
 
 def test_topics_beyond_one_pass_are_ranked_too(spark):
-    topics = spark.createDataFrame([(page.lower(), page) for page in "ABCDE"], "topic string, page string")
+    topics = spark.createDataFrame(list(zip("abcde", "ABCDE")), "topic string, page string")
     expected = [
         (entry.lower(), page, rank)
         for entry in "ABCDE"

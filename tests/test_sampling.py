@@ -63,7 +63,8 @@ def test_every_station_gets_its_share_rounded_up(spark, medium_data):
 
 
 def test_a_stratified_sample_is_exact_and_even_in_a_hot_group(spark):
-    group = F.when(F.col("id") < 100, "hundred").when(F.col("id") < 201, "one more").otherwise("hot")
+    number = F.col("id")
+    group = F.when(number < 100, "hundred").when(number < 201, "one more").otherwise("hot")
     frame = spark.range(200_201).withColumn("group", group)
     chosen = rows(stratified_sample(frame, "group", "id", fraction=0.07))
     assert Counter(group for _, group in chosen) == {"hundred": 7, "one more": 8, "hot": 14_000}

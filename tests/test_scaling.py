@@ -30,7 +30,8 @@ AS_IF_LARGE = {
 def skewed(spark):
     """Key 0 has a third of the rows."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    numbers = spark.range(60_000, numPartitions=8)
+    return numbers.select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 
 def test_a_lookup_in_own_totals_splits_the_hot_key(spark, skewed):
@@ -54,7 +55,8 @@ def test_rows_of_a_hot_group_are_numbered_in_many_tasks(spark, skewed):
 
 
 def test_best_rows_are_picked_before_the_shuffle(skewed):
-    for best in (top_k_per_group(skewed, "key", "x", "x", 10), keep_greatest(skewed, ["key"], ["x"])):
+    top_ten = top_k_per_group(skewed, "key", "x", "x", 10)
+    for best in (top_ten, keep_greatest(skewed, ["key"], ["x"])):
         assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", final_plan(best))
     assert "TakeOrderedAndProject" in final_plan(top_k(skewed, "x", "key"))
 
