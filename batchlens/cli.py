@@ -40,21 +40,16 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a Spark application of its own."""
-    arguments = build_parser().parse_args(argv)
+    """Run one command."""
+    arguments = vars(_build_parser().parse_args(argv))
+    command, job = arguments.pop("command"), arguments.pop("job")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("batchlens").setLevel(logging.INFO)
-    with application(f"batchlens {arguments.command}") as spark:
-        run(spark, arguments)
+    with application(f"batchlens {command}") as spark:
+        job(spark, **arguments)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a parsed command in an existing session."""
-    values = {key: value for key, value in vars(arguments).items() if key not in ("command", "job")}
-    arguments.job(spark, **values)
-
-
-def build_parser() -> argparse.ArgumentParser:
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("batchlens", description="Text, weather and link-graph jobs.")
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
 

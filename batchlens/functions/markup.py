@@ -107,41 +107,51 @@ def is_well_formed(html: Column) -> Column:
 def _sections(html: Column, tag: str, element_id: str | None) -> Column:
     """The page in stretches that lie alternately outside and inside a container, outside first.
 
-    The page is cut before each start and end tag of the container's kind, so the fold that tracks
-    the nesting depth sees a handful of pieces rather than every tag.
+    The page is first cut before each start and end tag of the container's kind, so that tracking
+    the nesting depth takes a handful of steps rather than one for every tag.
     """
-    start, end = _tag_start(tag), _tag_start(f"/{tag}")
-    opening = rf"\A{start}(?={_TAG_REST}(?<!/)>)"
+    boundary = f"{_tag_start(tag)}|{_tag_start(f'/{tag}')}"
+    piece = rf"{_TEXT_OR_MARKUP}(?:(?!{boundary}){_TEXT_OR_MARKUP})*+"
+
+    def regroup(pieces: Column) -> Column:
+        return let(_section_starts(pieces, tag, element_id), lambda at: _join_runs(pieces, at))
+
+    return let(F.regexp_extract_all(html, F.lit(piece), 0), regroup)
+
+
+def _join_runs(pieces: Column, starts: Column) -> Column:
+    """Join the pieces from each of the positions ``starts`` up to the next."""
+
+    def run(first: Column, index: Column) -> Column:
+        following = F.coalesce(F.get(starts, index + 1), F.size(pieces) + 1)
+        return F.array_join(F.slice(pieces, first, following - first), "")
+
+    return F.transform(starts, run)
+
+
+def _section_starts(pieces: Column, tag: str, element_id: str | None) -> Column:
+    """Position 1, and the position of every piece that enters or leaves an outermost container."""
+    opening = rf"\A{_tag_start(tag)}(?={_TAG_REST}(?<!/)>)"
     container = opening
     if element_id is not None:
-        container += rf"""{_up_to_value_of("id")}(["'])(?i:{re.escape(element_id)})\1"""
-
-    def classify(piece: Column, index: Column) -> Column:
-        step = F.when(piece.rlike(rf"\A{end}"), -1).when(piece.rlike(opening), 1).otherwise(0)
-        return F.struct(
-            (index + 1).alias("position"),
-            step.alias("step"),
-            piece.rlike(container).cast("int").alias("enters"),
-        )
-
-    def track_depth(state: Column, piece: Column) -> Column:
-        was_inside = state["depth"] > 0
-        depth = F.when(was_inside, state["depth"] + piece["step"]).otherwise(piece["enters"])
-        cuts = F.when(was_inside == (depth > 0), state["cuts"]).otherwise(
-            F.concat(state["cuts"], F.array(piece["position"]))
-        )
-        return F.struct(depth.alias("depth"), cuts.alias("cuts"))
+        container += _up_to_value_of("id") + rf"""(["'])(?i:{re.escape(element_id)})\1"""
 
-    def regroup(pieces: Column) -> Column:
-        def join_between_cuts(state: Column) -> Column:
-            def section(first: Column, index: Column) -> Column:
-                following = F.coalesce(F.get(state["cuts"], index + 1), F.size(pieces) + 1)
-                return F.array_join(F.slice(pieces, first, following - first), "")
+    def advance(state: Column, piece: Column) -> Column:
+        was_outside, position = state["depth"] == 0, state["position"] + 1
 
-            return F.transform(state["cuts"], section)
+        def at_depth(depth: Column) -> Column:
+            starts = F.when(was_outside == (depth == 0), state["starts"]).otherwise(
+                F.concat(state["starts"], F.array(position))
+            )
+            return _scan_state(position, depth, starts)
 
-        outside = F.struct(F.lit(0).alias("depth"), F.array(F.lit(1)).alias("cuts"))
-        return F.aggregate(F.transform(pieces, classify), outside, track_depth, join_between_cuts)
+        step = F.when(piece.startswith("</"), -1).otherwise(piece.rlike(opening).cast("int"))
+        enters = piece.rlike(container).cast("int")
+        return let(F.when(was_outside, enters).otherwise(state["depth"] + step), at_depth)
 
-    piece = rf"{_TEXT_OR_MARKUP}(?:(?!{start}|{end}){_TEXT_OR_MARKUP})*+"
-    return let(F.regexp_extract_all(html, F.lit(piece), 0), regroup)
+    before_page = _scan_state(F.lit(0), F.lit(0), F.array(F.lit(1)))
+    return F.aggregate(pieces, before_page, advance)["starts"]
+
+
+def _scan_state(position: Column, depth: Column, starts: Column) -> Column:
+    return F.struct(position.alias("position"), depth.alias("depth"), starts.alias("starts"))

@@ -20,7 +20,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}.")
-    with Graph(edges) as forward, Graph(reverse(edges)) as backward:
+    with Graph(edges) as forward, Graph(reverse(forward.edges)) as backward:
         authorities = _pass_on(forward, forward.vertices.select("page", F.lit(1.0).alias("score")))
         for iteration in range(2, iterations + 1):
             if iteration % _ITERATIONS_PER_CHECKPOINT == 1:

@@ -10,12 +10,13 @@ from batchlens.graph.structure import graph_vertices, only_links
 from batchlens.operators.lineage import checkpoint, measured, spill
 from batchlens.session import session_settings
 
-# A graph gets a partition per core if each then has the first number of links, and more
+# A graph gets a partition per core if each then has the first number of edges, and more
 # partitions than cores rather than exceed the second.
-_MIN_PARTITION_LINKS = 25_000
-_MAX_PARTITION_LINKS = 2_000_000
-# A page is a hub if its links would fill more than one such fraction of a partition.
-_SLICES_PER_PARTITION = 4
+_MIN_PARTITION_EDGES = 25_000
+_MAX_PARTITION_EDGES = 5_000_000
+# A page is a hub if its links exceed this share of a partition, or this number.
+_MAX_SLICE_SHARE = 0.25
+_MAX_SLICE_LINKS = 250_000
 
 _ITERATION_SETTINGS = {
     # An adaptive plan would hide its partitioning from a checkpoint.
@@ -30,31 +31,40 @@ _ITERATION_SETTINGS = {
 class Graph:
     """The cached adjacency lists of ``edges``. Use it in a ``with`` block, which frees the cache.
 
-    ``vertices`` has the ``page`` and ``out_degree`` of all ``n_vertices``. It is hash-partitioned
+    ``vertices`` has every ``page`` with its ``out_degree`` and ``in_degree``. It is partitioned
     by page, as are the lists and any aggregate by page that :meth:`checkpoint` runs. An iteration
     of "join, send along the links, aggregate" therefore has one shuffle, of partial aggregates,
     and a page with very many in-links receives one row per task.
 
     The list of a hub, a page with very many out-links, is cut into slices that go to different
     partitions. Its values are copied to every slice, which costs a second shuffle of the values.
+
+    A partition's values are held in memory during the join, so pass a lower ``max_partition_edges``
+    if each is much more than a few numbers.
     """
 
-    def __init__(self, edges: DataFrame, slice_links: int | None = None):
+    def __init__(
+        self,
+        edges: DataFrame,
+        slice_links: int | None = None,
+        max_partition_edges: int = _MAX_PARTITION_EDGES,
+    ):
         self.spark = edges.sparkSession
         # A table, not a checkpoint: Spark may fail to find a cache built on a checkpoint again.
-        edges, size = measured(spill, edges.select("src", "dst"), links=F.count("dst"))
+        self.edges, size = measured(
+            spill, edges.select("src", "dst"), edges=F.count("*"), links=F.count("dst")
+        )
         self.n_links = size["links"]
-        self._partitions = _partition_count(self.n_links, self.spark)
-        partition_links = max(self.n_links // self._partitions, _MIN_PARTITION_LINKS)
-        slice_links = slice_links or partition_links // _SLICES_PER_PARTITION
+        self._partitions = _partition_count(self.spark, size["edges"], max_partition_edges)
+        slice_links = slice_links or _slice_size(self.n_links // self._partitions)
         with self._fixed_partitioning():
-            self.vertices = graph_vertices(edges).select("page", "out_degree").persist()
+            self.vertices = graph_vertices(self.edges).drop("has_record").persist()
             self.n_vertices, n_hubs = self.vertices.agg(
                 F.count("*"), F.count_if(F.col("out_degree") > slice_links)
             ).first()
             self._hubs = _hubs(self.vertices, slice_links) if n_hubs else None
             self._keys = ["page", "slice"] if n_hubs else ["page"]
-            self._lists = self._collect_lists(edges).persist()
+            self._lists = self._collect_lists().persist()
 
     def __enter__(self) -> Self:
         return self
@@ -95,9 +105,9 @@ class Graph:
         partitions = {"spark.sql.shuffle.partitions": self._partitions}
         return session_settings(self.spark, _ITERATION_SETTINGS | partitions)
 
-    def _collect_lists(self, edges: DataFrame) -> DataFrame:
+    def _collect_lists(self) -> DataFrame:
         dangling = self.vertices.where(F.col("out_degree") == 0).select("page")
-        rows = only_links(edges).withColumnRenamed("src", "page")
+        rows = only_links(self.edges).withColumnRenamed("src", "page")
         rows = rows.unionByName(dangling, allowMissingColumns=True)
         out_degree = F.count("dst")
         if self._hubs is not None:
@@ -114,16 +124,21 @@ class Graph:
         )
 
 
-def _partition_count(n_links: int, spark: SparkSession) -> int:
+def _partition_count(spark: SparkSession, n_edges: int, max_partition_edges: int) -> int:
     """At least two, because Spark shuffles a single partition again for every join."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, n_links // _MIN_PARTITION_LINKS)
-    return max(2, worthwhile, math.ceil(n_links / _MAX_PARTITION_LINKS))
+    worthwhile = min(spark.sparkContext.defaultParallelism, n_edges // _MIN_PARTITION_EDGES)
+    return max(2, worthwhile, math.ceil(n_edges / max_partition_edges))
+
+
+def _slice_size(partition_links: int) -> int:
+    share = _MAX_SLICE_SHARE * max(partition_links, _MIN_PARTITION_EDGES)
+    return min(int(share), _MAX_SLICE_LINKS)
 
 
 def _hubs(vertices: DataFrame, slice_links: int) -> DataFrame:
     """The pages with more than ``slice_links`` links.
 
-    They are safe to broadcast: by their size there can be only a few for each partition.
+    They are safe to broadcast: by their size there can be at most 20 for each partition.
     """
     degree = F.col("out_degree")
     hubs = vertices.where(degree > slice_links).select(

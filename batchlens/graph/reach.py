@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
-from batchlens.graph.structure import graph_vertices
 from batchlens.operators.lineage import measured, spill
 
 _STEPS_PER_CHECKPOINT = 6
@@ -15,6 +14,8 @@ _STEPS_PER_CHECKPOINT = 6
 _CHECKPOINTS_BEFORE_SHORTCUTS = 3
 # 2^11 registers give the reach estimates a standard error of 2.3%.
 _REACH_SKETCH_BITS = 11
+# A sketch takes up to 2 KB, so they travel in smaller partitions than numbers do.
+_SKETCH_PARTITION_EDGES = 250_000
 
 Shortcut = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -70,16 +71,13 @@ def estimate_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:
     if clicks < 1:
         raise ValueError(f"clicks must be at least 1, not {clicks}.")
     itself_and_targets = F.explode(F.concat(F.array("page"), "outlinks")).alias("page")
-    with Graph(edges) as graph:
+    with Graph(edges, max_partition_edges=_SKETCH_PARTITION_EDGES) as graph:
         known = graph.vertices.select("page", F.col("page").alias("sources"))
         gather = F.hll_sketch_agg("sources", _REACH_SKETCH_BITS)
         for _ in range(clicks):
             sent = graph.attach(known).select(itself_and_targets, "sources")
             known = graph.checkpoint(sent.groupBy("page").agg(gather.alias("sources")))
             gather = F.hll_union_agg("sources")
-    estimate = F.greatest(F.hll_sketch_estimate("sources"), F.col("in_degree") + 1)
-    return (
-        graph_vertices(edges)
-        .join(known, "page")
-        .select("page", "in_degree", estimate.alias("reach_estimate"))
-    )
+        estimate = F.greatest(F.hll_sketch_estimate("sources"), F.col("in_degree") + 1)
+        reach = graph.vertices.join(known, "page").withColumn("reach_estimate", estimate)
+        return graph.checkpoint(reach.select("page", "in_degree", "reach_estimate"))

@@ -17,6 +17,14 @@ def reverse(edges: DataFrame) -> DataFrame:
     return only_links(edges).withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def both_ways(edges: DataFrame) -> DataFrame:
+    """The edges and their reverses, in one pass."""
+    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    others = [name for name in edges.columns if name not in ("src", "dst")]
+    doubled = edges.select(F.inline(F.array(F.struct("src", "dst"), turned)), *others)
+    return doubled.where(F.isnotnull("src"))
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """One edge per pair of pages joined in either direction, with the lesser name as ``src``."""
     greater = F.when(F.isnotnull("dst"), F.greatest("src", "dst"))

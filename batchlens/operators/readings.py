@@ -90,8 +90,8 @@ def _validate(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame, *names: str) -> DataFrame:
-    """Add the named fields of ``line``. Missing ones, and empty ones at the end, are null."""
-    fields = F.split(F.rtrim("line", F.lit(",")), ",", len(_FIELDS) + 1)
+    """Add the named fields of ``line``. Missing ones are null."""
+    fields = F.split("line", ",", max(map(_FIELDS.index, names)) + 2)
     return (
         lines.withColumn("_fields", once(fields))
         .withColumns({name: F.get("_fields", _FIELDS.index(name)) for name in names})
@@ -100,4 +100,6 @@ def _with_fields(lines: DataFrame, *names: str) -> DataFrame:
 
 
 def _has_element() -> Column:
-    return F.isnotnull("element")
+    """Whether the third field or any later one holds something."""
+    third_is_filled = F.isnotnull("element") & (F.col("element") != "")
+    return third_is_filled | F.coalesce(F.col("line").rlike(r"\A[^,]*,[^,]*,+[^,]"), F.lit(False))

@@ -9,7 +9,7 @@ from batchlens.operators.lineage import spill
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be very uneven, with a ``table`` that has one row per key.
+    """Join ``rows``, whose keys may be very uneven, with a ``table`` that has few rows per key.
 
     Adaptive execution splits a hot partition only if both inputs of the join come straight from a
     shuffle and no later step relies on their partitioning. Joining rows with their own per-key

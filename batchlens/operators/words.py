@@ -63,10 +63,10 @@ def document_word_counts(documents: DataFrame) -> DataFrame:
 
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, each with the share of all text covered up to its place."""
-    total = lines.agg(F.sum(F.array_size(words_of(F.col("line"))))).scalar()
+    counts = count_words(split_words(lines))
+    total = counts.agg(F.sum("count")).scalar()
     covered = F.sum("count").over(Window.orderBy("place"))
-    leaders = leaderboard(count_words(split_words(lines)), "count", "word", k)
-    return leaders.withColumn("cumulative_share", covered / total)
+    return leaderboard(counts, "count", "word", k).withColumn("cumulative_share", covered / total)
 
 
 def word_file_weights(lines: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # The feed's lines split into ``fields``, their TMAX ``measures``, and their ``valid`` readings.
 FEED_VIEWS = """
 fields AS (
-    SELECT *,
+    SELECT *, len(string_split(rtrim(line, ','), ',')) AS n_fields,
            CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN try_cast(f[4] AS INT) END AS value
-    FROM (SELECT *, string_split(rtrim(line, ','), ',') AS f FROM weather_lines)
+    FROM (SELECT *, string_split(line, ',') AS f FROM weather_lines)
 ),
 measures AS (
     SELECT line_id, file_name, f[1] AS station_id, value
@@ -163,7 +163,7 @@ def malformed_line_report(
 
 MALFORMED_LINE_REPORT_SQL = f"""
 WITH {FEED_VIEWS}
-SELECT 'mean' AS job, line_id, file_name, 'too_few_fields' AS reason FROM fields WHERE len(f) < 3
+SELECT 'mean' AS job, line_id, file_name, 'too_few_fields' AS reason FROM fields WHERE n_fields < 3
 UNION ALL
 SELECT 'mean', line_id, file_name, 'bad_value' FROM fields WHERE f[3] = 'TMAX' AND value IS NULL
 UNION ALL

@@ -21,8 +21,23 @@ _SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 def application(name: str) -> Iterator[SparkSession]:
     """Run a Spark application, then remove the intermediate tables that it wrote.
 
-    The master and the resources come from ``spark-submit``. Streams keep their state in RocksDB,
-    where it can outgrow the heap, unless the cluster has chosen another store.
+    A session that is already running is used as it is, and left running.
+    """
+    running = SparkSession.getActiveSession()
+    spark = running or _new_session(name)
+    try:
+        with scratch_scope(spark):
+            yield spark
+    finally:
+        if running is None:
+            spark.stop()
+
+
+def _new_session(name: str) -> SparkSession:
+    """A session whose master and resources come from ``spark-submit``.
+
+    Streams keep their state in RocksDB, where it can outgrow the heap, unless the cluster has
+    chosen another store.
     """
     spark = (
         SparkSession.builder.appName(name)
@@ -31,11 +46,7 @@ def application(name: str) -> Iterator[SparkSession]:
     )
     if not spark.sparkContext.getConf().contains(_STATE_STORE):
         spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        with scratch_scope(spark):
-            yield spark
-    finally:
-        spark.stop()
+    return spark
 
 
 @contextmanager

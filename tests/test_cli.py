@@ -26,7 +26,7 @@ DUMP = [
 
 @pytest.fixture
 def run(spark):
-    return lambda *argv: cli.run(spark, cli.build_parser().parse_args(map(str, argv)))
+    return lambda *argv: cli.main([str(argument) for argument in argv])
 
 
 def ranked(folder: Path) -> list[tuple]:

@@ -116,6 +116,12 @@ def test_communities_separate_loosely_joined_cliques(spark):
     assert_rows(link_communities(edges_frame(spark, edges)), expected)
 
 
+def test_a_page_without_links_is_offered_the_most_linked_pages(spark):
+    edges = [("A", "Hub"), ("B", "Hub"), ("A", "B"), ("New", None)]
+    suggested = suggest_links(edges_frame(spark, edges)).where("src = 'New'")
+    assert_rows(suggested, [("New", "Hub", 2 / 3 / 2), ("New", "B", 1 / 3 / 2)])
+
+
 def test_suggestions_recover_more_hidden_links_than_popularity_does(spark, medium_data):
     links = sorted(edge for edge in brute_force.crawl_edges(medium_data) if edge[1] is not None)
     hidden = set(random.Random(5).sample(links, len(links) // 10))

@@ -13,7 +13,8 @@ from batchlens.operators.lineage import checkpoint, spill
 from batchlens.operators.ordering import keep_greatest, top_k, top_k_per_group
 from batchlens.operators.skew import lookup, number_rows
 from batchlens.plans import climate
-from batchlens.session import checkpoint_folder, session_settings
+from batchlens.session import checkpoint_folder, scratch_scope, session_settings
+from batchlens.sources import files
 from tests import brute_force
 from tests.support import assert_rows, edges_frame, final_plan, rows
 
@@ -89,6 +90,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert stored and all(shared.removeprefix("file:") in path for path in stored)
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    kept = spill(spark.range(3))
+    with scratch_scope(spark):
+        stored = spill(spark.range(3)).inputFiles()
+    assert stored and not any(files.exists(spark, path) for path in stored)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
