@@ -87,7 +87,8 @@ def conserving_iterations(graph: Graph, ranks: DataFrame, teleport: float) -> It
         yield ranks
         incoming = graph.fill(received_rank(graph, ranks))
         incoming, total = measured(graph.checkpoint, incoming, sent=F.sum("incoming"))
-        ranks = update_ranks(incoming, graph.n_vertices, teleport, dangling=1 - total["sent"])
+        dangling = max(1 - total["sent"], 0.0)
+        ranks = update_ranks(incoming, graph.n_vertices, teleport, dangling)
 
 
 def lossy_iterations(

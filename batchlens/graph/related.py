@@ -44,7 +44,7 @@ def related_pages(edges: DataFrame, min_common: int = 3) -> DataFrame:
     candidates = (
         _proposals(links, targets, min_common - 1)
         .groupBy("low", "high", "most_aside")
-        .agg(F.count("*").alias("proposals"))
+        .agg(F.sum("copies").alias("proposals"))
         .where(F.col("proposals") + F.col("most_aside") >= min_common)
     )
     checks = lookup(candidates, targets.withColumnRenamed("dst", "low"), ["low"]).select(
@@ -87,7 +87,7 @@ def _set_aside(links: DataFrame, n_aside: int) -> DataFrame:
 
 
 def _proposals(links: DataFrame, targets: DataFrame, n_aside: int) -> DataFrame:
-    """One row per source and pair that it proposes; ``low`` is the page with the lower bound.
+    """The pairs that each list and its ``copies`` propose; ``low`` has the lower bound.
 
     ``most_aside`` is how many of that page's set-aside sources can at most link to ``high``. A bit
     that ``high`` lacks rules one out, which spares most pairs the check.
@@ -97,19 +97,35 @@ def _proposals(links: DataFrame, targets: DataFrame, n_aside: int) -> DataFrame:
         .where(_source_order() < F.col("bound"))
         .select("src", F.struct("bound.*", "dst", "aside_bits", "source_bits").alias("target"))
     )
-    blocks = proposing.groupBy("src").agg(F.ceil(F.count("*") / _BLOCK_TARGETS).alias("n_blocks"))
-    copies = lookup(proposing, blocks, ["src"]).select(
+    n_blocks = F.ceil(F.col("length") / _BLOCK_TARGETS)
+    tiled = lookup(proposing, _distinct_lists(proposing), ["src"]).select(
         "src",
+        "copies",
         "target",
-        F.pmod(F.xxhash64("target.dst"), "n_blocks").alias("own_block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other_block"),
+        F.pmod(F.xxhash64("target.dst"), n_blocks),
+        F.explode(F.sequence(F.lit(0), n_blocks - 1)),
     )
-    lower = copies.toDF("src", "low", "low_block", "high_block")
-    higher = copies.toDF("src", "high", "high_block", "low_block")
+    lower = tiled.toDF("src", "copies", "low", "low_block", "high_block")
+    higher = tiled.drop("copies").toDF("src", "high", "high_block", "low_block")
     ruled_out = F.bit_count(F.col("low.aside_bits").bitwiseAND(F.bitwise_not("high.source_bits")))
     return (
         lower.join(higher.hint("merge"), ["src", "low_block", "high_block"])
         .where(F.col("low") < F.col("high"))
-        .select("low.dst", "high.dst", n_aside - ruled_out)
-        .toDF("low", "high", "most_aside")
+        .select("low.dst", "high.dst", "copies", n_aside - ruled_out)
+        .toDF("low", "high", "copies", "most_aside")
+    )
+
+
+def _distinct_lists(proposing: DataFrame) -> DataFrame:
+    """One ``src`` for all ``copies`` of the same list, as when many pages share a navigation box.
+
+    Lists are told apart by their ``length`` and a 128-bit hash that ignores their order.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "target.dst")) for seed in (1, 2)]
+    return spill(
+        proposing.groupBy("src")
+        .agg(F.count("*").alias("length"), F.array(*halves).alias("hash"))
+        .groupBy("length", "hash")
+        .agg(F.min("src").alias("src"), F.count("*").alias("copies"))
+        .drop("hash")
     )

@@ -112,6 +112,7 @@ def adjacency_list(outlinks: DataFrame, record: str) -> DataFrame:
     The input has one row per saved copy of a ``page``. The lists of its copies are joined in the
     order of ``record``, so a target they share appears once for each. A page's list has to fit in
     one row; the ranking jobs use :class:`batchlens.graph.layout.Graph`, which has no such limit.
+    :func:`batchlens.operators.links.outlink_edges` turns a stored list back into edges.
     """
     itself_and_targets = F.posexplode(F.concat(F.array("page"), "outlinks"))
     own_list = F.when(F.col("index") == 0, F.struct(record, "outlinks"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from batchlens.operators.archive import READING_KEY
 from batchlens.operators.readings import rejected_lines, valid_readings
 from batchlens.sources.keyed_table import KeyedTable
+from batchlens.sources.text import stream_lines
 from batchlens.streaming.plumbing import append_to_folder
 
 # The later reading wins; at equal times "feed" sorts after "archive", and then the greater value.
@@ -20,7 +21,7 @@ def load_readings_job(
     The table is partitioned by ``obs_year``, and its rows are returned. Both outputs remember which
     files they hold, so running the job again, even after a crash, adds no line twice.
     """
-    lines = spark.readStream.text(input_path).withColumnRenamed("value", "line")
+    lines = stream_lines(spark, input_path)
     readings = valid_readings(lines).withColumn("obs_year", F.year("obs_date"))
     loads = [
         append_to_folder(readings, table_path, until_caught_up=True, partition_by=["obs_year"]),

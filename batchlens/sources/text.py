@@ -11,9 +11,15 @@ from batchlens.operators.readings import split_readings
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One ``line`` per line of a file, folder or glob.
 
-    Lines end at LF, CRLF or CR. Compressed files are recognised by their extension.
+    Lines end at LF, CRLF or CR. Compressed files are recognised by their extension, and bytes that
+    are not UTF-8 become U+FFFD.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return _as_lines(spark.read.text(path))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_lines` as a stream of the files that arrive in a folder."""
+    return _as_lines(spark.readStream.text(folder))
 
 
 def read_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +37,7 @@ def read_readings(spark: SparkSession, path: str, on_malformed: OnMalformed = "f
 def read_pages(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail") -> DataFrame:
     """A wiki dump of ``name:html`` lines as ``(page, html)``."""
     return split_pages(read_lines(spark, path), on_malformed)
+
+
+def _as_lines(text: DataFrame) -> DataFrame:
+    return text.select(F.make_valid_utf8("value").alias("line"))

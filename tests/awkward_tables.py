@@ -28,8 +28,8 @@ _TEXT = [
     "  ",
     "A\tb",
     "(a,1) ,, ) (",
-    "x y x　y x y x\u0085",
-    "é é \U0001d533 ￮",
+    "x\u00a0y x\u3000y x\u2028y x\u0085",
+    "e\u0301 é \U0001d533 \uffee",
     "a " * 2000,
 ]
 
@@ -54,8 +54,8 @@ _FEED = [
     "S3,20240101,TMAX ,5",
     "S3,20240101,TMAX, 12",
     "S3,20240101,TMAX,1.5",
-    "S3,20240101,TMAX,١٢",
-    "S3,20240101,TMAX,12 ",
+    "S3,20240101,TMAX,\u0661\u0662",
+    "S3,20240101,TMAX,12\u2028",
     "S3,20240101,TMAX,",
     "S3,20240101,TMAX,,,,E",
     "S3,20240101,,5",
@@ -129,7 +129,7 @@ def _readings() -> list[tuple]:
 
 def _crawls() -> list[tuple]:
     draw = random.Random(2)
-    names = [f"P{number}" for number in range(25)] + ["p1", "P1 ", "", "\U0001d533", "￮"]
+    names = [f"P{number}" for number in range(25)] + ["p1", "P1 ", "", "\U0001d533", "\uffee"]
     records = [
         (
             draw.choice(names),

@@ -97,6 +97,13 @@ def test_the_targets_of_a_giant_list_are_not_paired_up(spark):
     assert dict(rows(triangles)) == {"list": 2, "T8": 2, "T1": 1, "T2": 1}
 
 
+def test_copies_of_a_list_are_paired_up_only_once(spark):
+    """Pairing up every copy would take 600 million rows."""
+    links = spark.range(5000 * 500).selectExpr("'S' || id div 500 AS src", "'T' || id % 500 AS dst")
+    found = related_pages(links).groupBy("n_common", "similarity").count()
+    assert rows(found) == [(5000, 1.0, 500 * 499 // 2)]
+
+
 def test_communities_reach_a_high_modularity(spark, medium_data):
     edges = brute_force.crawl_edges(medium_data)
     found = rows(graph.link_communities(spark, medium_data))

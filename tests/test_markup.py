@@ -7,6 +7,7 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
+from batchlens.graph.pagerank import pagerank
 from batchlens.operators import links, pages
 from batchlens.plans import wiki
 from tests import brute_force
@@ -62,7 +63,7 @@ def test_link_targets(spark):
         "./a+b.html": "a b",
         "./100%.html": "100%",
         "./a+%+1.html": "a+%+1",
-        "./%FF.html": "�",
+        "./%FF.html": "\ufffd",
         "./%2541.html": "%41",
         "./AC%2FDC.html": "DC",
         "./A&amp;B.html": "A&amp;B",
@@ -145,6 +146,12 @@ def test_adjacency_list(spark, data_dir):
     assert_rows(wiki.stored_adjacency(spark, data_dir), expected)
 
 
+def test_a_stored_adjacency_list_can_be_ranked(spark, awkward_data):
+    edges = links.outlink_edges(wiki.stored_adjacency(spark, awkward_data))
+    expected = brute_force.dump_edges(brute_force.dump_articles(awkward_data))
+    assert_rows(pagerank(edges, iterations=2), brute_force.pagerank(expected, 2).items())
+
+
 def test_wanted_pages(spark, data_dir):
     edges = set(brute_force.dump_edges(brute_force.dump_articles(data_dir)))
     sources = brute_force.adjacency(brute_force.turned(edges))

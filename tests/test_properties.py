@@ -14,7 +14,7 @@ from tests.support import assert_rows, lines_frame
 SPARK_SIZED = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 PARTITIONS = st.integers(1, 5)
 
-TEXT_LINES = st.lists(st.text("aA ,\t \U0001d533", max_size=8), min_size=30)
+TEXT_LINES = st.lists(st.text("aA ,\t\u00a0\U0001d533", max_size=8), min_size=30)
 FIELDS = st.tuples(
     st.sampled_from(["", "S1", "s1", " S1"]),
     st.sampled_from(["", "20240101"]),

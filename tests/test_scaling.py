@@ -63,9 +63,9 @@ def test_best_rows_are_picked_before_the_shuffle(skewed):
 
 
 def test_ties_go_to_the_lesser_key_in_code_point_order(spark):
-    scores = [("\U0001d533", 1), ("￮", 1), ("a", 1), ("Z", 1), ("none", None), ("top", 2)]
+    scores = [("\U0001d533", 1), ("\uffee", 1), ("a", 1), ("Z", 1), ("none", None), ("top", 2)]
     best = top_k(spark.createDataFrame(scores, "key string, score int"), "score", "key", 4)
-    assert [row.key for row in best.collect()] == ["top", "Z", "a", "￮"]
+    assert [row.key for row in best.collect()] == ["top", "Z", "a", "\uffee"]
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_data):

@@ -22,6 +22,12 @@ def test_lines_end_at_any_line_break_also_in_compressed_files(spark, tmp_path):
     assert {line for (line,) in rows(read_lines(spark, str(tmp_path)))} == {*"abcdé", ""}
 
 
+def test_a_bad_byte_does_not_swallow_the_colon_after_it(spark, tmp_path):
+    # The corrupted line is made up for the test.
+    (tmp_path / "dump").write_bytes(b"Caf\xe9:<p>")
+    assert rows(read_pages(spark, str(tmp_path))) == [("Caf\ufffd", "<p>")]
+
+
 def test_lines_carry_their_plain_file_name(spark, tmp_path):
     folder = write_files(tmp_path, **{"a b+c%20[1].csv": ["x"]})
     assert rows(read_lines_by_file(spark, folder)) == [("a b+c%20[1].csv", "x")]

@@ -18,7 +18,7 @@ from tests.support import lines_frame, rows, sql_rows, write_files, written_line
         (" a  b  ", ["", "a", "", "b"]),
         ("", [""]),
         ("  ", []),
-        ("A\tb  \t", ["A\tb ", "\t"]),
+        ("A\tb\u00a0 \t", ["A\tb\u00a0", "\t"]),
         (None, []),
     ],
 )
@@ -33,12 +33,12 @@ def test_word_count_job(spark, tmp_path):
 
 
 def test_merging_outputs_gives_every_word_back_unchanged(spark, tmp_path):
-    write_files(tmp_path, one=["(a,1) , x  )"], two=["(a,1) (a,1)  "])
+    write_files(tmp_path, one=["(a,1) , x  )"], two=["(a,1) (a,1) \u2028"])
     outputs = [str(tmp_path / f"{name}.counts") for name in ("one", "two")]
     for output in outputs:
         word_count_job(spark, output.removesuffix(".counts"), output)
     merged = merge_word_counts_job(spark, outputs, str(tmp_path / "total"))
-    expected = {("(a,1)", 3, 2), *((word, 1, 1) for word in [",", "x", "", ")", " "])}
+    expected = {("(a,1)", 3, 2), *((word, 1, 1) for word in [",", "x", "", ")", "\u2028"])}
     assert set(rows(merged)) == expected
     assert set(written_lines(tmp_path / "total")) == {f"({word},{n})" for word, n, _ in expected}
 
