@@ -135,10 +135,11 @@ def with_ends(edges: DataFrame, facts: DataFrame) -> DataFrame:
 
     A column ``x`` arrives as ``src_x`` and ``dst_x``. Links with an unlisted end are dropped.
     """
+    links = only_links(edges)
     for end in ("src", "dst"):
         names = [end if name == "page" else f"{end}_{name}" for name in facts.columns]
-        edges = lookup(edges, facts.toDF(*names), [end])
-    return edges
+        links = lookup(links, facts.toDF(*names), [end])
+    return links
 
 
 def relabel(edges: DataFrame, labels: DataFrame, label: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins and row numbers that keep their tasks even when one key holds much of the data."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,20 +9,25 @@ from pyspark.sql import functions as F
 from batchlens.operators.lineage import spill
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, with a ``table`` that has few rows per key.
 
     Adaptive execution splits a hot partition only if both inputs of the join come straight from a
     shuffle and no later step relies on their partitioning. Joining rows with their own per-key
     totals meets neither condition. Adding the keys' hash as a further join key gives the join
     shuffles of its own, so Spark is free to split them, or to broadcast a table it finds small.
+
+    An inner join is written as a left join and a filter, so that Spark doesn't broadcast ``rows``
+    instead and produce all matches of the hot key in one task.
     """
     route = F.hash(*keys)
-    return (
-        rows.withColumn("_route", route)
-        .join(table.withColumn("_route", route), [*keys, "_route"], how)
-        .drop("_route")
-    )
+    routed_table = table.withColumns({"_route": route, "_match": route})
+    joined = rows.withColumn("_route", route).join(routed_table, [*keys, "_route"], "left")
+    if how == "inner":
+        joined = joined.where(F.col("_route").eqNullSafe(F.col("_match")))
+    return joined.drop("_route", "_match")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -46,4 +52,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
         )
     )
     place = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
-    return ranged.join(offsets, piece).select(*rows.columns, place.alias("place"), "group_size")
+    shifted = ranged.join(offsets, piece, "left")
+    return shifted.select(*rows.columns, place.alias("place"), "group_size")

@@ -38,7 +38,9 @@ class KeyedTable:
         """Whether a stream's batch is already in the table, as it may be after a restart."""
         latest = self._folder.latest()
         applied = latest.notes["batch_id"] if latest else None
-        return applied is not None and batch_id <= applied
+        if applied is not None and batch_id < applied:
+            raise ValueError(f"{self._folder.path} is at batch {applied}, ahead of this stream.")
+        return batch_id == applied
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows, at most one per key, in one step with noting the ``batch_id``."""

@@ -45,6 +45,19 @@ def test_a_lookup_in_own_totals_splits_the_hot_key(spark, skewed):
     assert ["skew=true" in plan for plan in plans] == [True, False]
 
 
+def test_a_lookup_may_broadcast_the_table_but_not_the_rows(spark, skewed):
+    stored = spill(skewed)
+    plan = final_plan(lookup(stored, stored.groupBy("key").count(), ["key"]))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_gives_the_rows_of_a_plain_join(spark, how):
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "key string, x int")
+    right = spark.createDataFrame([("a", None), ("c", 5), (None, 6)], "key string, y int")
+    assert rows(lookup(left, right, ["key"], how)) == rows(left.join(right, "key", how))
+
+
 def test_rows_of_a_hot_group_are_numbered_in_many_tasks(spark, skewed):
     with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": False}):
         numbered = number_rows(skewed, ["key"], [F.desc("x")])

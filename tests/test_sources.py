@@ -94,6 +94,8 @@ def test_upserts_write_only_their_rows_and_survive_compaction(spark, tmp_path):
         expected |= changes
         assert table.has_batch(batch)
         assert rows(read_current(spark, str(tmp_path))) == sorted(expected.items())
+    with pytest.raises(ValueError, match="ahead of this stream"):
+        table.has_batch(0)
     versions = VersionedFolder(spark, str(tmp_path))
     assert versions.read().count() == 2
     assert min(version.number for version in versions.newest_first()) > 0
