@@ -57,9 +57,14 @@ def test_click_depth(spark, data_dir):
 
 
 def test_click_depth_has_no_upper_limit(spark):
+    """A long loop with a bypass, a branch, a way in from outside, and a loop out of reach."""
+    edges = [*chain("P", 1500), ("P01499", "P00000"), ("P00040", "P00300"), ("outside", "P00900")]
+    edges += [("P00700", "B00000"), *chain("B", 200), ("X", "Y"), ("Y", "X")]
+    lists = brute_force.adjacency(edges)
+    depths = brute_force.depths(lists, ["P00001"])
     start = spark.createDataFrame([("P00001",)], "page string")
-    found = click_depth(edges_frame(spark, chain("P", 62)), start)
-    assert rows(found) == [("P00000", None), *((f"P{n + 1:05d}", n) for n in range(61))]
+    found = click_depth(edges_frame(spark, edges), start)
+    assert_rows(found, [(page, depths.get(page)) for page in lists])
 
 
 def test_reach_estimates(spark, data_dir):
