@@ -4,7 +4,7 @@ Ranks start at 1/N. In an iteration every page splits its rank evenly over its o
 ``teleport / N + (1 - teleport) * (received + dangling / N)``. Two settings deserve attention:
 
 * ``teleport`` is the chance of jumping to a random page. It defaults to 0.85, which leaves links a
-  weight of 0.15. Brin and Page (1998) weight them the other way round, ``teleport=0.15``.
+  weight of 0.15. Brin and Page (1998) give links 0.85, which is ``teleport=0.15``.
 * By default rank is not conserved. The rank of dangling pages, those without out-links, is lost,
   and a page that receives nothing drops out and sends nothing from then on. With ``conserve=True``
   dangling rank is shared among all pages, every page stays, and the ranks add up to 1.

@@ -40,8 +40,9 @@ def station_mean_job(
 def update_station_means_job(spark: SparkSession, input_path: str, state_path: str) -> DataFrame:
     """Bring the stored station means up to date with a folder's new files, and return them."""
     means = StationMeans(spark, state_path)
-    lines = read_lines_by_file(spark, input_path)
+    # The names come first, so that a file arriving meanwhile is not marked as applied unread.
     offered = spark.createDataFrame(list_names(spark, input_path), "string").toDF("file_name")
+    lines = read_lines_by_file(spark, input_path)
     while means.apply_next(lines, offered):
         pass
     return means.current()

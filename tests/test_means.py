@@ -86,6 +86,19 @@ def test_updating_means_does_not_open_earlier_files(spark, tmp_path):
     assert rows(read_current(spark, state).drop("total")) == expected
 
 
+def test_a_file_that_arrives_during_an_update_is_not_lost(spark, tmp_path, monkeypatch):
+    folder, state = write_files(tmp_path / "in", first=FIRST), str(tmp_path / "state")
+
+    def read_just_before_an_arrival(*arguments):
+        lines = read_lines_by_file(*arguments)
+        write_files(Path(folder), second=SECOND)
+        return lines
+
+    monkeypatch.setattr(means, "read_lines_by_file", read_just_before_an_arrival)
+    means.update_station_means_job(spark, folder, state)
+    assert ("S1", 4, 25.0) in rows(means.update_station_means_job(spark, folder, state))
+
+
 def test_loading_splits_lines_between_table_and_quarantine_once(spark, tmp_path):
     rejected = {
         "": "too_few_fields",
