@@ -14,13 +14,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a Parquet table.
 
     A table is smaller and faster to read than a checkpoint, and it tells the planner its true size.
     A checkpoint inherits an estimate instead, which a self-join in a loop would square every time.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "spill"))
+    return write_table(rows, scratch_path(rows.sparkSession, "spill"), compression)
 
 
 def measured(

@@ -1,4 +1,4 @@
-"""Joins and row numbers that keep their tasks even when one key holds much of the data."""
+"""Joins and running sums that keep their tasks even when one key holds much of the data."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -30,12 +30,25 @@ def lookup(
     return joined.drop("_route", "_match")
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int, max_rows: int = 1_000_000) -> DataFrame:
+    """Have a table of ``n_rows`` short rows broadcast in a join, unless they are too many."""
+    return F.broadcast(table) if n_rows <= max_rows else table
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add ``place``, a row's number from 1 in its group, and ``group_size``.
+    """Add ``place``, a row's number from 1 in its group, and ``group_size``."""
+    counted = running_totals(rows, keys, order, F.lit(1))
+    return counted.toDF(*rows.columns, "place", "group_size")
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column
+) -> DataFrame:
+    """Add the sums of ``value`` in a row's group: ``running_total`` up to it, and ``group_total``.
 
     A window would put each group in one task. Here the rows are cut into even ranges of the sort
-    order, so a large group spans many ranges. Each range is numbered by itself and shifted by the
-    sizes of the ranges before it. ``keys`` must not be null, and ``order`` should leave no ties.
+    order, so a large group spans many ranges. Each range is summed by itself and shifted by the
+    sums of the ranges before it. ``keys`` must not be null, and ``order`` should leave no ties.
     """
     ranged = spill(
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
@@ -44,13 +57,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     group = Window.partitionBy(*keys)
     offsets = (
         ranged.groupBy(*piece)
-        .agg(F.count("*").alias("_size"))
+        .agg(F.sum(value).alias("_sum"))
         .select(
             *piece,
-            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_offset"),
-            F.sum("_size").over(group).alias("group_size"),
+            (F.sum("_sum").over(group.orderBy("_range")) - F.col("_sum")).alias("_offset"),
+            F.sum("_sum").over(group).alias("group_total"),
         )
     )
-    place = F.col("_offset") + F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running_total = F.col("_offset") + F.sum(value).over(so_far)
     shifted = ranged.join(offsets, piece, "left")
-    return shifted.select(*rows.columns, place.alias("place"), "group_size")
+    return shifted.select(*rows.columns, running_total.alias("running_total"), "group_total")

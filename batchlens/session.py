@@ -1,11 +1,14 @@
 """The Spark session, its settings, and the shared folder that holds intermediate results."""
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,7 @@ from batchlens.sources import files
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS_LOCK = threading.RLock()
+_SHIPPING_LOCK = threading.Lock()
 _SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 
 
@@ -84,6 +88,25 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there.
+
+    A package that itself runs from an archive came by ``--py-files``, so they have it already.
+    """
+    package = Path(__file__).parent
+    name = f"{package.name}-code.zip"
+    with _SHIPPING_LOCK:
+        if not package.is_dir() or any(f.endswith(name) for f in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{checkpoint_folder(spark)}/{name}"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder. Outside a :func:`scratch_scope`, what is put there stays."""
     path = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"

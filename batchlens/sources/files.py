@@ -14,6 +14,14 @@ def require_absent(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"Output path {path} already exists.")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Could not create {path}.")
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones. A missing folder has none."""
     file_system, location = _resolve(spark, folder)
@@ -33,12 +41,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     file_system, location = _resolve(spark, path)
     draft = location.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):

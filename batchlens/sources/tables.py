@@ -41,7 +41,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return its stored rows. Fails if the path exists."""
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
