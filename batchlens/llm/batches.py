@@ -1,7 +1,7 @@
 """Running numpy code on the Arrow batches of a DataFrame, in pieces of bounded size."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -13,8 +13,8 @@ from batchlens.session import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
-# The characters that separate words, which are those at which ``bytes.split`` cuts.
-WHITESPACE = b" \t\n\v\f\r"
+# The characters that separate words, which are also those at which ``bytes.split`` cuts.
+WHITESPACE = r"[\x20\x09-\x0D]"
 
 _CHUNK_BYTES = 1 << 20
 _ANY_WHITESPACE = re.compile(rb"\s")
@@ -26,6 +26,14 @@ def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **op
     return rows.mapInArrow(partial(task, **options), schema)
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], task: Callable[..., pa.Table], schema: str, **options
+) -> DataFrame:
+    """Run ``task(table, **options)`` on each group. The caller must bound the groups' size."""
+    ship_package(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(lambda table: task(table, **options), schema)
+
+
 def chunks(batches: Batches, column: str = "text", n_bytes: int = _CHUNK_BYTES) -> Batches:
     """Cut batches between rows, so that ``column`` holds at most ``n_bytes`` plus one value."""
     for batch in batches:
@@ -61,12 +69,12 @@ def is_whitespace(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where words begin in the :func:`raw_bytes` of some texts."""
-    blank = is_whitespace(data)
-    may_start = np.concatenate([[True], blank])
-    may_start[offsets] = True
-    return np.flatnonzero(may_start[:-1] & ~blank)
+def word_spans(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of ``in_word``, which also end where a text does."""
+    joined = np.zeros(len(in_word) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[offsets] = False
+    return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
 def word_lists(text: bytes) -> Iterator[list[bytes]]:

@@ -1,22 +1,22 @@
 """Reading a corpus, and applying to its rows what an operator has decided about them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.lineage import measured, spill
-from batchlens.operators.skew import broadcast_if_small
+from batchlens.operators.skew import broadcast_if_small, lookup
 from batchlens.sources.tables import use_all_cores
 
-# The tables of a corpus, stored as <data_dir>/<name>.parquet.
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "labels": "doc_id bigint, toxic int",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as it is stored, with any columns that it has beyond those in ``SCHEMAS``."""
+    """Read one table of a data folder with all its columns, of which these are used:
+
+    - ``documents``: ``doc_id``, ``text`` and ``source``;
+    - ``embeddings``: ``vec_id`` and ``embedding``, an array of numbers;
+    - ``labels``: ``doc_id`` and ``toxic``, 0 or 1.
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -42,6 +42,29 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("row_key")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Store the rows with a ``row_number`` that tells even repeated rows apart."""
+    return spill(rows.withColumn("row_number", F.monotonically_increasing_id()))
+
+
+def elect(members: DataFrame, group: Sequence[str], *preferences: Column) -> DataFrame:
+    """Choose one row of each group, and add its ``keep_id``, the ``group_size`` and ``kept``.
+
+    The ``members`` are :func:`numbered` and have a ``row_key``. The least ``preferences`` win, and
+    then the smallest id, with null last.
+    """
+    candidate = F.struct(*preferences, F.isnull("row_key.doc_id"), "row_key", "row_number")
+    groups = members.groupBy(*group).agg(
+        F.min(candidate).alias("winner"), F.count("*").alias("group_size")
+    )
+    return lookup(members, groups, group, "left").select(
+        *members.columns,
+        F.col("winner.row_key.doc_id").alias("keep_id"),
+        "group_size",
+        (F.col("winner.row_number") == F.col("row_number")).alias("kept"),
+    )
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are ``kept`` by ``decisions``, which has each one's ``row_key``.
 

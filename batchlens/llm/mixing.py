@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.draws import unit_draw
-from batchlens.llm.batches import chunks, is_whitespace, raw_bytes, word_starts
+from batchlens.llm.batches import chunks, is_whitespace, raw_bytes, word_spans
 from batchlens.llm.corpus import doc_id, row_key, text
 from batchlens.operators.lineage import spill
 from batchlens.operators.skew import lookup, number_rows, running_totals
@@ -147,9 +147,10 @@ def _size_and_quality(texts: pa.Array) -> pa.Array:
     sizes, qualities = [np.zeros(0, np.int64)], [np.zeros(0)]
     for chunk in chunks([pa.record_batch({"text": texts})]):
         data, offsets = raw_bytes(chunk["text"])
-        is_prose = ((data | 0x20) - ord("a") < 26) | (data >= 0x80) | is_whitespace(data)
+        blank = is_whitespace(data)
+        is_prose = ((data | 0x20) - ord("a") < 26) | (data >= 0x80) | blank
         n_symbols = np.diff(np.searchsorted(np.flatnonzero(~is_prose), offsets))
-        sizes.append(np.diff(np.searchsorted(word_starts(data, offsets), offsets)))
+        sizes.append(np.diff(np.searchsorted(word_spans(~blank, offsets)[0], offsets)))
         qualities.append((1 - n_symbols / np.maximum(np.diff(offsets), 1)) ** 4)
     columns = [np.concatenate(sizes), np.concatenate(qualities)]
     return pa.StructArray.from_arrays(columns, ["size", "quality"])

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.batches import Batches, binaries, bounds_of, chunks, map_batches, places_within
-from batchlens.llm.corpus import texts
+from batchlens.llm.corpus import numbered, texts
 from batchlens.llm.tokenizer import Vocabulary, shared_encoder
-from batchlens.operators.lineage import spill
 from batchlens.operators.skew import broadcast_if_small, number_rows
 
 _SLOTS = (
@@ -44,13 +43,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     A length that is null or not between 1 and ``capacity`` raises ``ValueError``.
     """
     rows = pieces.drop("sequence_id", "offset")
-    rows = spill(
-        rows.select(
-            F.col("length").cast("bigint"),
-            F.struct("*").alias("row"),
-            F.monotonically_increasing_id().alias("row_number"),
-        )
-    )
+    rows = numbered(rows.select(F.col("length").cast("bigint"), F.struct("*").alias("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -59,8 +52,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     table = broadcast_if_small(pieces.sparkSession.createDataFrame(slots, _SLOTS), len(slots))
 
     # Only rows that are alike are told apart by their number, so no result depends on it.
-    numbered = number_rows(rows, ["length"], [F.xxhash64("row"), "row_number"])
-    seated = numbered.join(table, "length").withColumn("seat", F.expr("place - first_place"))
+    placed = number_rows(rows, ["length"], [F.xxhash64("row"), "row_number"])
+    seated = placed.join(table, "length").withColumn("seat", F.expr("place - first_place"))
     return seated.where("seat >= 0 and seat < n_places").select(
         "row.*",
         F.expr("first_sequence + seat div per_sequence").alias("sequence_id"),
@@ -78,7 +71,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
-            F.reduce("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+            F.reduce("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         )
     )
 

@@ -1,22 +1,30 @@
 """Each operator with its production settings, applied to a whole table of a data folder.
 
 The results carry digests in the place of ids and texts, which makes two runs easy to compare. A
-``..._SQL`` constant states the result of the query before it for DuckDB, and the tests compare them.
+``..._SQL`` constant states the result of the query before it for DuckDB; the tests compare the two.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm.corpus import read_documents
+from batchlens.llm.batches import WHITESPACE
+from batchlens.llm.corpus import read_corpus_table, read_documents
+from batchlens.llm.exact_dedup import exact_duplicates
 from batchlens.llm.mixing import Recipe, mix_counts
 from batchlens.llm.packing import cut_pieces, pack_pieces
+from batchlens.llm.secret_scan import KINDS, scan_secrets
+from batchlens.llm.simhash import near_duplicates
+from batchlens.llm.substring_dedup import remove_repeats
 from batchlens.llm.token_counts import count_tokens
 from batchlens.llm.token_files import read_token_files, write_token_files
 from batchlens.llm.tokenizer import Vocabulary
+from batchlens.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from batchlens.llm.vector_search import approximation_file, integer_vectors, nearest_neighbours
 from batchlens.session import scratch_path
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 4096
+TOXIC_SCORE = 0.5
 SOURCE_MIX = Recipe(weights=(5, 2, 1), total_share=1.5, max_epochs=2)
 
 
@@ -26,6 +34,29 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding by id, the ten others with the highest inner product."""
+    vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return nearest_neighbours(approximation_file(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON len(q.vector) = len(c.vector) AND q.vec_id <> c.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
+
 def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the corpus as binary token files, and list from them each document's place and CRC."""
     output = output or scratch_path(spark, "token-files")
@@ -34,6 +65,72 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = No
     return _with_checksums(read_token_files(spark, output))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with a digest of those found by shape."""
+    found = scan_secrets(read_documents(spark, data_dir), Vocabulary.read("byte_bpe_50k.tiktoken"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        labels = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(labels, ",")
+
+    by_shape = "assign", "access", "hex"
+    counts = {kind: F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS}
+    return found.select(
+        "doc_id",
+        *(counts[kind] for kind in by_shape),
+        F.sha2(listed(of_kinds(*by_shape)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        counts["random"],
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group at up to two differing bits."""
+    return near_duplicates(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of the texts that equal it but for white space."""
+    return exact_duplicates(read_documents(spark, data_dir))
+
+
+EXACT_COPIES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER best_first AS keep_id,
+       count(*) OVER (PARTITION BY bare) AS group_size, row_number() OVER best_first = 1 AS kept,
+       sha256(bare) AS text_sha256
+FROM texts
+WINDOW best_first AS (PARTITION BY bare ORDER BY n_chars DESC, doc_id NULLS LAST)
+"""
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    scores = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's documents and four fifths of their labels."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words that stay."""
+    cut = remove_repeats(read_documents(spark, data_dir), window=13)
+    digest = F.sha2(F.trim(F.regexp_replace("text", WHITESPACE + "+", " ")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document among sequences of 4,096 tokens."""
     return sequence_layout(read_documents(spark, data_dir))
@@ -52,5 +149,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+# All of source_mix but the random draw. If the first sources, by size per weight, are at their
+# limit, the others share the rest at some level per weight; the true level is the highest of those.
+SOURCE_TARGETS_SQL = r"""
+WITH sizes AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+           [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sizes
+    GROUP BY source
+), levels AS (
+    SELECT (2e0 * sum(source_size) OVER rest - 5e-1 * sum(source_size) OVER ())
+           / sum(weight) OVER rest AS level
+    FROM sources
+    WINDOW rest AS (ORDER BY source_size / weight DESC ROWS UNBOUNDED PRECEDING)
+)
+SELECT doc_id, size, source_size,
+       least(2e0 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source
+"""
+
+
+def _is_held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def _with_checksums(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

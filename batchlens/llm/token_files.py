@@ -102,7 +102,8 @@ def _encode(batches: Batches, vocabulary: Vocabulary, end_id: int, id_type: np.d
     encoder = shared_encoder(vocabulary)
     for chunk in chunks(batches):
         ids, bounds = encoder.encode(chunk["text"], end_id)
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": binaries(ids.astype(id_type), bounds)})
+        packed = binaries(ids.astype(id_type), bounds)
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": packed})
 
 
 def _by_frequency(encoded: DataFrame, n_ids: int, id_type: np.dtype) -> np.ndarray:

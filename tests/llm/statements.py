@@ -1,0 +1,15 @@
+"""Comparing a query with its SQL."""
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from tests.support import assert_rows
+
+
+def assert_matches_statement(frame: DataFrame, data_dir: str, sql: str) -> None:
+    connection = duckdb.connect()
+    for table in "documents", "embeddings":
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    result = connection.execute(sql)
+    assert frame.columns == [column[0] for column in result.description]
+    assert_rows(frame, result.fetchall())
