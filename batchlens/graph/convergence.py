@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
 from batchlens.graph.pagerank import DEFAULT_TELEPORT, received_rank, uniform_ranks, update_ranks
-from batchlens.operators.lineage import measured
 
 # Iterations are planned, run and checked in blocks of this length.
 _BLOCK = 6
@@ -56,8 +55,7 @@ def _warm_start(graph: Graph, start: DataFrame, teleport: float) -> DataFrame:
 
 def _normalise(graph: Graph, ranks: DataFrame) -> tuple[DataFrame, float]:
     """Store the ranks, scale them to add up to 1, and tell how much is on dangling pages."""
-    stored, sums = measured(
-        graph.checkpoint,
+    stored, sums = graph.measure(
         graph.vertices.join(ranks.hint("shuffle_hash"), "page"),
         total=F.sum("rank"),
         dangling=F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))),

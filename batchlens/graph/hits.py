@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
 from batchlens.graph.structure import reverse
-from batchlens.operators.lineage import measured
 
 # Scaling changes no proportions, so scores are stored and scaled only every few iterations.
 _ITERATIONS_PER_CHECKPOINT = 3
@@ -38,5 +37,5 @@ def _pass_on(graph: Graph, scores: DataFrame) -> DataFrame:
 
 
 def _scaled(graph: Graph, scores: DataFrame) -> DataFrame:
-    scores, sums = measured(graph.checkpoint, scores, total=F.sum("score"))
+    scores, sums = graph.measure(scores, total=F.sum("score"))
     return scores.withColumn("score", F.try_divide("score", F.lit(sums["total"])))

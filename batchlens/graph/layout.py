@@ -3,12 +3,13 @@
 import math
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.graph.structure import graph_vertices, only_links
 from batchlens.operators.lineage import checkpoint, measured, spill
-from batchlens.session import session_settings
+from batchlens.operators.skew import broadcast_if_small
+from batchlens.session import in_session, session_with
 
 # A graph gets a partition per core if each then has the first number of edges, and more
 # partitions than cores rather than exceed the second.
@@ -17,6 +18,7 @@ _MAX_PARTITION_EDGES = 5_000_000
 # A page is a hub if its links exceed this share of a partition, or this number.
 _MAX_SLICE_SHARE = 0.25
 _MAX_SLICE_LINKS = 250_000
+_MAX_BROADCAST_HUBS = 100_000
 
 _ITERATION_SETTINGS = {
     # An adaptive plan would hide its partitioning from a checkpoint.
@@ -40,7 +42,10 @@ class Graph:
     partitions. Its values are copied to every slice, which costs a second shuffle of the values.
 
     A partition's values are held in memory during the join, so pass a lower ``max_partition_edges``
-    if each is much more than a few numbers.
+    if each is much more than a few numbers. With a ``weight`` column, the lists hold structs of
+    ``dst`` and that weight.
+
+    The iterations need SQL settings of their own, so they run in a session of their own.
     """
 
     def __init__(
@@ -48,23 +53,29 @@ class Graph:
         edges: DataFrame,
         slice_links: int | None = None,
         max_partition_edges: int = _MAX_PARTITION_EDGES,
+        weight: str | None = None,
     ):
         self.spark = edges.sparkSession
+        self._link = ["dst", weight] if weight else ["dst"]
         # A table, not a checkpoint: Spark may fail to find a cache built on a checkpoint again.
         self.edges, size = measured(
-            spill, edges.select("src", "dst"), edges=F.count("*"), links=F.count("dst")
+            spill, edges.select("src", *self._link), edges=F.count("*"), links=F.count("dst")
         )
         self.n_links = size["links"]
         self._partitions = _partition_count(self.spark, size["edges"], max_partition_edges)
+        # With these settings, every shuffle lines up with the cached lists.
+        partitions = {"spark.sql.shuffle.partitions": self._partitions}
+        self._session = session_with(self.spark, _ITERATION_SETTINGS | partitions)
+
         slice_links = slice_links or _slice_size(self.n_links // self._partitions)
-        with self._fixed_partitioning():
-            self.vertices = graph_vertices(self.edges).drop("has_record").persist()
-            self.n_vertices, n_hubs = self.vertices.agg(
-                F.count("*"), F.count_if(F.col("out_degree") > slice_links)
-            ).first()
-            self._hubs = _hubs(self.vertices, slice_links) if n_hubs else None
-            self._keys = ["page", "slice"] if n_hubs else ["page"]
-            self._lists = self._collect_lists().persist()
+        vertices = self._own(graph_vertices(self.edges).drop("has_record")).persist()
+        self.n_vertices, n_hubs = vertices.agg(
+            F.count("*"), F.count_if(F.col("out_degree") > slice_links)
+        ).first()
+        self.vertices = in_session(vertices, self.spark)
+        self._hubs = _hubs(self.vertices, slice_links, n_hubs) if n_hubs else None
+        self._keys = ["page", "slice"] if n_hubs else ["page"]
+        self._lists = in_session(self._own(self._collect_lists()).persist(), self.spark)
 
     def __enter__(self) -> Self:
         return self
@@ -97,13 +108,15 @@ class Graph:
 
     def checkpoint(self, values: DataFrame) -> DataFrame:
         """Run the iterations behind ``values`` on the graph's partitions and cut their lineage."""
-        with self._fixed_partitioning():
-            return checkpoint(values)
+        return in_session(checkpoint(self._own(values)), self.spark)
 
-    def _fixed_partitioning(self):
-        """Settings under which every shuffle lines up with the cached lists."""
-        partitions = {"spark.sql.shuffle.partitions": self._partitions}
-        return session_settings(self.spark, _ITERATION_SETTINGS | partitions)
+    def measure(self, values: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+        """:meth:`checkpoint`, and some numeric aggregates of the values from the same pass."""
+        stored, found = measured(checkpoint, self._own(values), **totals)
+        return in_session(stored, self.spark), found
+
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return in_session(rows, self._session)
 
     def _collect_lists(self) -> DataFrame:
         dangling = self.vertices.where(F.col("out_degree") == 0).select("page")
@@ -117,10 +130,12 @@ class Graph:
                 "slice", F.pmod(position, F.coalesce("n_slices", F.lit(1))).cast("int")
             )
             out_degree = F.coalesce(F.max("hub_degree"), out_degree)
+        weighted = F.when(F.isnotnull("dst"), F.struct(*self._link))
+        outlinks = F.collect_list(weighted if len(self._link) > 1 else "dst")
         return (
             rows.repartition(self._partitions, *self._keys)
             .groupBy(self._keys)
-            .agg(F.collect_list("dst").alias("outlinks"), out_degree.alias("out_degree"))
+            .agg(outlinks.alias("outlinks"), out_degree.alias("out_degree"))
         )
 
 
@@ -135,15 +150,12 @@ def _slice_size(partition_links: int) -> int:
     return min(int(share), _MAX_SLICE_LINKS)
 
 
-def _hubs(vertices: DataFrame, slice_links: int) -> DataFrame:
-    """The pages with more than ``slice_links`` links.
-
-    They are safe to broadcast: by their size there can be at most 20 for each partition.
-    """
+def _hubs(vertices: DataFrame, slice_links: int, n_hubs: int) -> DataFrame:
+    """The pages with more than ``slice_links`` links, which are broadcast if they are few."""
     degree = F.col("out_degree")
     hubs = vertices.where(degree > slice_links).select(
         "page",
         degree.alias("hub_degree"),
         F.ceil(degree / slice_links).cast("int").alias("n_slices"),
     )
-    return F.broadcast(spill(hubs))
+    return broadcast_if_small(spill(hubs), n_hubs, _MAX_BROADCAST_HUBS)

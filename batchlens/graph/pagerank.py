@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
-from batchlens.operators.lineage import measured
 from batchlens.operators.ordering import top_k, top_k_per_group
 
 DEFAULT_ITERATIONS = 10
@@ -86,7 +85,7 @@ def conserving_iterations(graph: Graph, ranks: DataFrame, teleport: float) -> It
     while True:
         yield ranks
         incoming = graph.fill(received_rank(graph, ranks))
-        incoming, total = measured(graph.checkpoint, incoming, sent=F.sum("incoming"))
+        incoming, total = graph.measure(incoming, sent=F.sum("incoming"))
         dangling = max(1 - total["sent"], 0.0)
         ranks = update_ranks(incoming, graph.n_vertices, teleport, dangling)
 

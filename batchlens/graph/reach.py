@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
-from batchlens.graph.structure import only_links
-from batchlens.operators.lineage import measured, spill
-from batchlens.operators.skew import lookup
+from batchlens.operators.lineage import spill
 
 _STEPS_PER_CHECKPOINT = 6
 # Shortcuts pay off only on long chains, so they wait until this many checkpoints have passed.
 _CHECKPOINTS_BEFORE_SHORTCUTS = 3
-# Around a closed loop, jumps would otherwise keep doubling until they overflow.
-_LONGEST_JUMP = 2**24
 # 2^11 registers give the reach estimates a standard error of 2.3%.
 _REACH_SKETCH_BITS = 11
 # A sketch takes up to 2 KB, so they travel in smaller partitions than numbers do.
@@ -24,10 +20,8 @@ _SKETCH_PARTITION_EDGES = 250_000
 Shortcut = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def spread_least(
-    graph: Graph, values: DataFrame, per_link: int = 0, shortcut: Shortcut | None = None
-) -> DataFrame:
-    """Give each page the least ``value`` that can reach it, adding ``per_link`` on every link.
+def spread_least(graph: Graph, values: DataFrame, shortcut: Shortcut) -> DataFrame:
+    """Give each page the least ``value`` that can reach it.
 
     It runs until nothing changes, and only pages that have just changed use their links. Pages that
     no value reaches get no row. ``shortcut(before, after)`` sees the values around a few steps and
@@ -36,7 +30,7 @@ def spread_least(
     is_own = F.col("target") == F.col("page")
     targets = F.when(F.col("changed"), F.col("outlinks")).otherwise(F.array())
     targets = F.explode(F.concat(F.array("page"), targets)).alias("target")
-    least = F.min(F.when(is_own, F.col("value")).otherwise(F.col("value") + per_link))
+    least = F.min("value")
     changed = ~least.eqNullSafe(F.min(F.when(is_own, F.col("value"))))
 
     state = values.withColumn("changed", F.lit(True))
@@ -50,47 +44,14 @@ def spread_least(
                 .agg(least, changed)
                 .toDF("page", "value", "changed")
             )
-        state, last_step = measured(graph.checkpoint, state, changes=F.count_if("changed"))
+        state, last_step = graph.measure(state, changes=F.count_if("changed"))
         if not last_step["changes"]:
             return state.drop("changed")
-        if shortcut and checkpoints >= _CHECKPOINTS_BEFORE_SHORTCUTS:
+        if checkpoints >= _CHECKPOINTS_BEFORE_SHORTCUTS:
             lowered = shortcut(before.drop("changed"), state.drop("changed"))
-            state = spill(lowered).withColumn("changed", F.lit(True))
-
-
-def click_depth(edges: DataFrame, start_pages: DataFrame) -> DataFrame:
-    """The fewest clicks to each ``page`` from any start page, as ``depth``; null without a path."""
-    with Graph(edges) as graph:
-        starts = start_pages.select("page", F.lit(0).alias("value")).distinct()
-        depths = spread_least(graph, starts, per_link=1, shortcut=_chain_jumps(graph))
-        pages = graph.vertices.select("page")
-        return graph.checkpoint(pages.join(depths.toDF("page", "depth"), "page", "left"))
-
-
-def _chain_jumps(graph: Graph) -> Shortcut:
-    """A shortcut along chains of pages that have a single in-link.
-
-    Each time, such a page looks twice as far back for a known depth, up to the head of its chain.
-    """
-    followers = graph.vertices.where(F.col("in_degree") == 1).select(F.col("page").alias("dst"))
-    jumps = lookup(only_links(graph.edges), followers, ["dst"]).withColumn("clicks", F.lit(1))
-
-    def jump(_: DataFrame, depths: DataFrame) -> DataFrame:
-        nonlocal jumps
-        short = jumps.where(F.col("clicks") < _LONGEST_JUMP)
-        before = short.select("src", "dst", "clicks").toDF("origin", "src", "earlier")
-        jumps = spill(
-            lookup(jumps, before, ["src"], "left").select(
-                F.coalesce("origin", "src").alias("src"),
-                "dst",
-                (F.zeroifnull("earlier") + F.col("clicks")).alias("clicks"),
-            )
-        )
-        departures = lookup(jumps, depths.withColumnRenamed("page", "src"), ["src"])
-        arrivals = departures.select("dst", F.col("value") + F.col("clicks"))
-        return depths.union(arrivals).groupBy("page").agg(F.min("value").alias("value"))
-
-    return jump
+            is_news = F.col("changed") | (F.col("lower") < F.col("value"))
+            both = state.join(lowered.toDF("page", "lower"), "page")
+            state = spill(both.select("page", "lower", is_news).toDF("page", "value", "changed"))
 
 
 def estimate_reach(edges: DataFrame, clicks: int = 3) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.operators.lineage import spill
-from batchlens.operators.skew import lookup
+from batchlens.operators.skew import lookup, number_rows
 
 
 def only_links(edges: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def adjacency_list(outlinks: DataFrame, record: str) -> DataFrame:
 
     The input has one row per saved copy of a ``page``. The lists of its copies are joined in the
     order of ``record``, so a target they share appears once for each. A page's list has to fit in
-    one row; the ranking jobs use :class:`batchlens.graph.layout.Graph`, which has no such limit.
+    one row; :func:`adjacency_slices` has no such limit.
     :func:`batchlens.operators.links.outlink_edges` turns a stored list back into edges.
     """
     itself_and_targets = F.posexplode(F.concat(F.array("page"), "outlinks"))
@@ -125,6 +125,24 @@ def adjacency_list(outlinks: DataFrame, record: str) -> DataFrame:
     )
 
 
+def adjacency_slices(edges: DataFrame, record: str, slice_links: int) -> DataFrame:
+    """``(page, slice_no, outlinks, out_degree)``: each vertex's list in slices of bounded length.
+
+    Joined in the order of ``slice_no``, from 0, a page's slices have its targets by ``record`` and
+    then ``pos``. A page without links has one empty slice. A long list is numbered in many tasks,
+    and no task ever gathers more than one slice.
+    """
+    edges = spill(edges.select("src", "dst", record, "pos"))
+    slices = (
+        number_rows(only_links(edges), ["src"], [record, "pos"])
+        .groupBy("src", F.floor((F.col("place") - 1) / slice_links).cast("int"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "dst")))["dst"], F.max("group_size"))
+    )
+    dangling = graph_vertices(edges).where("out_degree = 0")
+    empty = dangling.select("page", F.lit(0), F.array(), "out_degree")
+    return slices.union(empty).toDF("page", "slice_no", "outlinks", "out_degree")
+
+
 def number_vertices(edges: DataFrame) -> DataFrame:
     """:func:`graph_vertices` with a unique, non-negative ``id``, stored so that it stays fixed."""
     return spill(graph_vertices(edges).withColumn("id", F.monotonically_increasing_id()))

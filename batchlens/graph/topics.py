@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from batchlens.graph.layout import Graph
 from batchlens.graph.pagerank import DEFAULT_ITERATIONS, DEFAULT_TELEPORT, check_teleport
-from batchlens.operators.lineage import measured
 
 
 def topic_pagerank(
@@ -64,7 +63,7 @@ def _rank_topics(
             .toDF("page", *columns)
         )
         incoming = starts.join(received.hint("shuffle_hash"), "page", "left").fillna(0.0)
-        incoming, sent = measured(graph.checkpoint, incoming, **totals)
+        incoming, sent = graph.measure(incoming, **totals)
         ranks = incoming.select(
             "page", *(_next_rank(name, sent[name], teleport).alias(name) for name in columns)
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.operators.lineage import spill
 from batchlens.operators.words import count_words, merge_word_counts, tokenize
-from batchlens.session import session_settings
+from batchlens.session import in_session, session_with
 from batchlens.sources.files import require_absent
 from batchlens.sources.text import read_lines
 from batchlens.sources.tuples import read_tuples, write_tuples
@@ -29,8 +29,7 @@ def merge_word_counts_job(
     # By default Spark would start a task for every folder, only to list its files.
     cores = spark.sparkContext.defaultParallelism
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with session_settings(spark, listing):
-        counts = read_tuples(spark, list(input_paths), "word", "count", "bigint")
-    merged = spill(merge_word_counts(counts))
+    counts = read_tuples(session_with(spark, listing), list(input_paths), "word", "count", "bigint")
+    merged = spill(merge_word_counts(in_session(counts, spark)))
     write_tuples(merged.select("word", "count"), output_path)
     return merged

@@ -4,14 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from batchlens.session import checkpoint_folder, scratch_path
+from batchlens.session import checkpoint_folder, release_with_scope, scratch_path
 from batchlens.sources.tables import write_table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage with a reliable checkpoint."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    release_with_scope(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def spill(rows: DataFrame, compression: str | None = None) -> DataFrame:

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.graph import communities, components, crawls, reach, related, structure, triangles
+from batchlens.graph import (
+    communities,
+    components,
+    crawls,
+    depth,
+    reach,
+    related,
+    structure,
+    triangles,
+)
 from batchlens.jobs.ranking import merge_crawls
 from batchlens.models.links import suggest_links
 from batchlens.operators.links import distinct_links, drop_self_links
@@ -135,10 +144,11 @@ def wiki_links_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-07-01"
 ) -> DataFrame:
     """Store each page's out-links as of a cut-off date, then merge the later crawls in."""
-    rows, is_early = _crawls(spark, data_dir), F.col("crawled_at") < cutoff
+    rows = _crawls(spark, data_dir)
+    is_early = F.coalesce(F.col("crawled_at") < cutoff, F.lit(False))
     table_path = output or scratch_path(spark, "current_links")
     merge_crawls(rows.where(is_early), table_path)
-    return merge_crawls(crawls.whole_records(rows, ~is_early), table_path).drop("crawled_at")
+    return merge_crawls(rows.where(~is_early), table_path).drop("crawled_at")
 
 
 WIKI_LINKS_UPSERT_SQL = """
@@ -205,7 +215,7 @@ def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks needed to reach each page from the front page; null if there is no way."""
     front = read_table(spark, data_dir, "wiki_topics").where(F.col("topic") == "front")
-    return reach.click_depth(_edges(spark, data_dir), front)
+    return depth.click_depth(_edges(spark, data_dir), front)
 
 
 def approx_page_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,14 +59,23 @@ def wiki_link_edges(spark: SparkSession, data_dir: str, output: str | None = Non
     return write_table(edges, output or scratch_path(spark, "links"))
 
 
-def wiki_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vertex with its out-links, including dangling and link-only pages."""
-    return structure.adjacency_list(links.page_outlinks(wiki_articles(spark, data_dir)), "line_id")
+def wiki_adjacency(spark: SparkSession, data_dir: str, slice_links: int = 10_000) -> DataFrame:
+    """Every vertex with its out-links in numbered slices, dangling and link-only pages too."""
+    return structure.adjacency_slices(_edges(spark, data_dir), "line_id", slice_links)
+
+
+def stored_adjacency_slices(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the adjacency list in slices of 100 links, so that no list has to fit in one row."""
+    slices = wiki_adjacency(spark, data_dir, slice_links=100)
+    return write_table(slices, output or scratch_path(spark, "slices"))
 
 
 def stored_adjacency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the adjacency list for later ranking runs."""
-    return write_table(wiki_adjacency(spark, data_dir), output or scratch_path(spark, "adjacency"))
+    """Store the adjacency list, with one row per vertex, for later ranking runs."""
+    lists = structure.adjacency_list(links.page_outlinks(wiki_articles(spark, data_dir)), "line_id")
+    return write_table(lists, output or scratch_path(spark, "adjacency"))
 
 
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:

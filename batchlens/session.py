@@ -10,13 +10,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.sources import files
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SETTINGS_LOCK = threading.RLock()
 _SHIPPING_LOCK = threading.Lock()
 _SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 
@@ -25,10 +22,11 @@ _SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 def application(name: str) -> Iterator[SparkSession]:
     """Run a Spark application, then remove the intermediate tables that it wrote.
 
-    A session that is already running is used as it is, and left running.
+    The master and the resources come from ``spark-submit``. A session that is already running is
+    used as it is, and left running.
     """
     running = SparkSession.getActiveSession()
-    spark = running or _new_session(name)
+    spark = running or SparkSession.builder.appName(name).getOrCreate()
     try:
         with scratch_scope(spark):
             yield spark
@@ -37,40 +35,27 @@ def application(name: str) -> Iterator[SparkSession]:
             spark.stop()
 
 
-def _new_session(name: str) -> SparkSession:
-    """A session whose master and resources come from ``spark-submit``.
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session of its own, with the SQL settings of ``spark`` and these on top.
 
-    Streams keep their state in RocksDB, where it can outgrow the heap, unless the cluster has
-    chosen another store.
+    It shares the executors and the cache, but ``spark`` and its other users see no change.
     """
-    spark = (
-        SparkSession.builder.appName(name)
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
-    if not spark.sparkContext.getConf().contains(_STATE_STORE):
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    return spark
+    own = spark.newSession()
+    initial, inherited = own.conf.getAll, own._jsparkSession.sessionState().conf()
+    for name, value in spark.conf.getAll.items() - initial.items():
+        inherited.setConfString(name, value)
+    # With a class loader of its own, a session would compile all generated code anew.
+    for name, value in {"spark.sql.artifact.isolation.enabled": False, **settings}.items():
+        own.conf.set(name, value)
+    return own
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, and put the earlier values back afterwards.
-
-    Threads take turns, so that none restores what another has only set for a while.
-    """
-    with _SETTINGS_LOCK:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run with the settings of another session."""
+    if rows.sparkSession is spark:
+        return rows
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -110,13 +95,18 @@ def ship_package(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in the shared folder. Outside a :func:`scratch_scope`, what is put there stays."""
     path = f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
-    _SCOPED_PATHS.get([]).append(path)
+    release_with_scope(path)
     return path
 
 
+def release_with_scope(path: str) -> None:
+    """Hand a folder that this run has just made to the current :func:`scratch_scope`, if any."""
+    _SCOPED_PATHS.get([]).append(path)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends.
+    """Remove the scratch folders and checkpoints made inside the block when it ends.
 
     DataFrames built in the block may read those folders, so write or collect them inside it.
     """

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,6 +11,22 @@ from pyspark.sql import DataFrame
 from batchlens.sources.tables import SCHEMAS
 
 
+@contextmanager
+def session_settings(spark, settings: dict) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def lines_frame(spark, lines: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame([(line,) for line in lines], "line string")
 

@@ -12,11 +12,17 @@ from batchlens.graph.pagerank import pagerank, received_rank, uniform_ranks, upd
 from batchlens.graph.topics import topic_pagerank
 from batchlens.jobs.ranking import refresh_ranks, resumable_pagerank
 from batchlens.plans import ranking
-from batchlens.session import session_settings
 from batchlens.sources.keyed_table import read_current
 from batchlens.sources.versions import VersionedFolder
 from tests import brute_force
-from tests.support import assert_rows, assert_top, edges_frame, rows, sql_rows
+from tests.support import (
+    assert_rows,
+    assert_top,
+    edges_frame,
+    rows,
+    session_settings,
+    sql_rows,
+)
 
 EDGES = [("A", "B"), ("A", "C"), ("B", "A"), ("D", "A"), ("E", None)]
 

@@ -7,16 +7,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from batchlens.graph import layout
 from batchlens.graph.layout import Graph
-from batchlens.graph.pagerank import conserving_iterations, uniform_ranks
+from batchlens.graph.pagerank import conserving_iterations, pagerank, uniform_ranks
+from batchlens.graph.structure import adjacency_slices
 from batchlens.operators.lineage import checkpoint, spill
 from batchlens.operators.ordering import keep_greatest, top_k, top_k_per_group
-from batchlens.operators.skew import lookup, number_rows
+from batchlens.operators.skew import lookup, number_rows, running_totals
 from batchlens.plans import climate
-from batchlens.session import checkpoint_folder, scratch_scope, session_settings
+from batchlens.session import checkpoint_folder, scratch_scope
 from batchlens.sources import files
 from tests import brute_force
-from tests.support import assert_rows, edges_frame, final_plan, rows
+from tests.support import assert_rows, edges_frame, final_plan, rows, session_settings
 
 # Thresholds low enough for Spark to treat a test's rows as it would treat terabytes.
 AS_IF_LARGE = {
@@ -68,6 +70,36 @@ def test_rows_of_a_hot_group_are_numbered_in_many_tasks(spark, skewed):
     assert numbered.where("key = 0").select("task").distinct().count() >= 8
 
 
+def test_running_totals_are_those_of_a_window(spark, skewed):
+    value, group = F.col("x") % 10, Window.partitionBy("key")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = rows(running_totals(skewed, ["key"], ["x"], value))
+    sums = F.sum(value).over(group.orderBy("x")), F.sum(value).over(group)
+    assert found == rows(skewed.select("*", *sums))
+
+
+def test_the_slices_of_a_long_list_span_tasks_and_join_back_in_order(spark):
+    links = "if(id % 3 = 0, 'hub', 'P' || id) src", "'T' || id dst", "id div 50 copy", "id % 50 pos"
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        slices = adjacency_slices(spark.range(3000).selectExpr(*links), "copy", slice_links=30)
+        found = slices.withColumn("task", F.spark_partition_id()).collect()
+    hub = sorted(row for row in found if row.page == "hub")
+    assert [row.slice_no for row in hub] == list(range(34)) and len({row.task for row in hub}) > 2
+    assert [dst for row in hub for dst in row.outlinks] == [f"T{n}" for n in range(0, 3000, 3)]
+
+
+def test_hubs_are_not_broadcast_if_they_are_many(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_MAX_BROADCAST_HUBS", 1)
+    edges = [(src, dst) for src in "AB" for dst in "XYZ"]
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        Graph(edges_frame(spark, edges), slice_links=2) as graph,
+    ):
+        sent = graph.send(graph.vertices.select("page", F.col("page").alias("src")))
+        assert "Broadcast" not in final_plan(sent)
+        assert rows(sent.select("src", "page")) == edges
+
+
 def test_best_rows_are_picked_before_the_shuffle(skewed):
     top_ten = top_k_per_group(skewed, "key", "x", "x", 10)
     for best in (top_ten, keep_greatest(skewed, ["key"], ["x"])):
@@ -111,6 +143,26 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert kept.count() == 3
 
 
+def test_a_finished_scope_leaves_no_checkpoint(spark):
+    before = files.list_names(spark, checkpoint_folder(spark))
+    with scratch_scope(spark):
+        pagerank(edges_frame(spark, [("A", "B")]), iterations=2, conserve=True).collect()
+        assert files.list_names(spark, checkpoint_folder(spark)) != before
+    assert files.list_names(spark, checkpoint_folder(spark)) == before
+
+
+def test_the_callers_settings_do_not_change_during_a_ranking(spark, monkeypatch):
+    settings, seen = spark.conf.getAll, []
+
+    def watched(values):
+        seen.append(spark.conf.getAll)
+        return checkpoint(values)
+
+    monkeypatch.setattr(layout, "checkpoint", watched)
+    ranks = pagerank(edges_frame(spark, [("A", "B"), ("B", "A")]), iterations=5)
+    assert seen == [settings] and ranks.sparkSession is spark
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
