@@ -8,7 +8,7 @@ import pytest
 
 from batchlens.graph.communities import link_communities
 from batchlens.graph.components import connected_components, strong_components
-from batchlens.graph.reach import click_depth
+from batchlens.graph.depth import click_depth
 from batchlens.graph.related import related_pages
 from batchlens.graph.triangles import page_triangles
 from batchlens.models.links import suggest_links
@@ -67,6 +67,18 @@ def test_click_depth_has_no_upper_limit(spark):
     assert_rows(found, [(page, depths.get(page)) for page in lists])
 
 
+def test_click_depth_along_previous_and_next_links(spark):
+    """A two-way chain with a one-way step, a bypass, loops and repeats, and a ring out of reach."""
+    two_way = [*chain("P", 1500), *chain("R", 20), ("R00019", "R00000"), ("P00500", "P00800")]
+    edges = [edge for edge in two_way + brute_force.turned(two_way) if edge != ("P00100", "P00099")]
+    edges += [("P01200", "P01200"), ("P01300", "P01301"), ("P01499", "P01499")]
+    lists = brute_force.adjacency(edges)
+    depths = brute_force.depths(lists, ["P00200"])
+    start = spark.createDataFrame([("P00200",), ("absent",)], "page string")
+    found = click_depth(edges_frame(spark, edges), start)
+    assert_rows(found, [(page, depths.get(page)) for page in lists])
+
+
 def test_reach_estimates(spark, data_dir):
     sources = brute_force.adjacency(brute_force.turned(brute_force.crawl_edges(data_dir)))
     found = rows(graph.approx_page_reach(spark, data_dir))
@@ -128,6 +140,11 @@ def test_communities_separate_loosely_joined_cliques(spark):
     assert_rows(link_communities(edges_frame(spark, edges)), expected)
 
 
+def test_communities_that_have_not_settled_are_not_returned(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        link_communities(edges_frame(spark, chain("A", 30)), max_sweeps=1)
+
+
 def test_a_page_without_links_is_offered_the_most_linked_pages(spark):
     edges = [("A", "Hub"), ("B", "Hub"), ("A", "B"), ("New", None)]
     suggested = suggest_links(edges_frame(spark, edges)).where("src = 'New'")
