@@ -1,5 +1,7 @@
 """Mean TMAX from raw weather files: overall, per station, and kept current file by file."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from batchlens.operators.aggregates import global_mean, mean_by_key
 from batchlens.operators.malformed import OnMalformed
 from batchlens.operators.ordering import keep_greatest
 from batchlens.operators.readings import element_measures
-from batchlens.sources.files import list_names, require_absent
+from batchlens.sources.files import require_absent
 from batchlens.sources.tables import write_table
 from batchlens.sources.text import read_lines, read_lines_by_file
 from batchlens.sources.tuples import write_tuples
@@ -38,13 +40,12 @@ def station_mean_job(
 
 
 def update_station_means_job(spark: SparkSession, input_path: str, state_path: str) -> DataFrame:
-    """Bring the stored station means up to date with a folder's new files, and return them."""
+    """Bring the stored station means up to date with the new files of a folder or glob.
+
+    A file is known by its whole path, so one that is moved or renamed counts again.
+    """
     means = StationMeans(spark, state_path)
-    # The names come first, so that a file arriving meanwhile is not marked as applied unread.
-    offered = spark.createDataFrame(list_names(spark, input_path), "string").toDF("file_name")
-    lines = read_lines_by_file(spark, input_path)
-    while means.apply_next(lines, offered):
-        pass
+    means.apply_all(*read_lines_by_file(spark, input_path))
     return means.current()
 
 
@@ -70,31 +71,47 @@ class StationMeans:
         malformed ones are skipped. ``offered`` has a ``file_name`` column.
         """
         commits = list(self._folder.newest_first())
+        names = [row.file_name for row in self._new(offered, commits).take(max_files)]
+        if names:
+            self._commit(lines, names)
+        return names
+
+    def apply_all(
+        self, lines: DataFrame, offered: DataFrame, max_files: int = FILES_PER_COMMIT
+    ) -> None:
+        """Apply all offered files that are new, in commits of ``max_files``."""
+        new = self._new(offered, list(self._folder.newest_first()))
+        waiting = (row.file_name for row in new.toLocalIterator())
+        while names := list(islice(waiting, max_files)):
+            self._commit(lines, names)
+
+    def current(self) -> DataFrame:
+        """Each station's ``n_readings`` and ``mean_tmax`` over all files applied so far."""
+        return self._totals().drop("total")
+
+    def history(self) -> DataFrame:
+        """The same figures as they stood after each ``file_name`` in which a station reported."""
+        commits = list(self._folder.newest_first())
+        return self._read(commits, "history", f"file_name string, {self._TOTALS}").drop("total")
+
+    def _new(self, offered: DataFrame, commits: list[Version]) -> DataFrame:
         applied = self._read(commits, "files", "file_name string")
-        new = offered.select("file_name").distinct().join(applied, "file_name", "left_anti")
-        names = [row.file_name for row in new.orderBy("file_name").take(max_files)]
-        if not names:
-            return names
+        names = offered.select("file_name").distinct()
+        return names.join(applied, "file_name", "left_anti").orderBy("file_name")
 
-        before = self._read(commits[:1], "stations", self._TOTALS)
+    def _commit(self, lines: DataFrame, names: list[str]) -> None:
+        before = self._totals()
         steps = _running_totals(lines.where(F.col("file_name").isin(names)), before)
-        with self._folder.commit(len(commits), main="stations") as folder:
+        with self._folder.commit(self._folder.next_number(), main="stations") as folder:
             steps = write_table(steps, f"{folder}/history")
             states = before.unionByName(steps.drop("file_name"))
             write_table(keep_greatest(states, ["station_id"], ["n_readings"]), f"{folder}/stations")
             listed = self.spark.range(1).select(F.explode(F.lit(names)).alias("file_name"))
             write_table(listed, f"{folder}/files")
-        return names
 
-    def current(self) -> DataFrame:
-        """Each station's ``n_readings`` and ``mean_tmax`` over all files applied so far."""
+    def _totals(self) -> DataFrame:
         latest = self._folder.latest()
-        return self._read([latest] if latest else [], "stations", self._TOTALS).drop("total")
-
-    def history(self) -> DataFrame:
-        """The same figures as they stood after each ``file_name`` in which a station reported."""
-        commits = list(self._folder.newest_first())
-        return self._read(commits, "history", f"file_name string, {self._TOTALS}").drop("total")
+        return self._read([latest] if latest else [], "stations", self._TOTALS)
 
     def _read(self, commits: list[Version], part: str, schema: str) -> DataFrame:
         folders = [f"{commit.path}/{part}" for commit in commits]

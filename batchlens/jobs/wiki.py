@@ -9,7 +9,7 @@ from batchlens.operators.ordering import top_k, top_k_per_group
 from batchlens.operators.pages import filter_page_names, page_word_counts
 from batchlens.operators.skew import lookup
 from batchlens.sources.files import require_absent
-from batchlens.sources.tables import write_table
+from batchlens.sources.tables import use_all_cores, write_table
 from batchlens.sources.text import read_pages
 from batchlens.sources.tuples import write_tuples
 
@@ -29,7 +29,7 @@ def top_pages_job(
     The highest rank comes first. See :mod:`batchlens.graph.pagerank` for the settings.
     """
     require_absent(spark, output_path)
-    pages = filter_page_names(read_pages(spark, input_path, on_malformed))
+    pages = use_all_cores(filter_page_names(read_pages(spark, input_path, on_malformed)))
     ranks = pagerank(outlink_edges(page_outlinks(pages)), iterations, teleport, conserve)
     write_tuples(top_k(ranks, "rank", "page", k), output_path)
 

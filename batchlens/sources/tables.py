@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, and plain table output."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The columns that the library reads from each table, stored as <data_dir>/<name>.parquet.
 SCHEMAS = {
@@ -32,6 +33,14 @@ def read_like(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of every file that arrives in a folder or its subfolders, however old the file is.
+
+    By default Spark would pass over a file that was last changed a week before the newest one.
+    """
+    return spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores; leave larger ones alone.
 

@@ -1,32 +1,36 @@
 """Readers for the line-based input formats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlens.operators.malformed import OnMalformed
 from batchlens.operators.pages import split_pages
 from batchlens.operators.readings import split_readings
+from batchlens.sources.tables import arriving_files
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One ``line`` per line of a file, folder or glob.
+    """One ``line`` per line of a file, a folder with its subfolders, or a glob.
 
     Lines end at LF, CRLF or CR. Compressed files are recognised by their extension, and bytes that
     are not UTF-8 become U+FFFD.
     """
-    return _as_lines(spark.read.text(path))
+    return _as_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_lines` as a stream of the files that arrive in a folder."""
-    return _as_lines(spark.readStream.text(folder))
+    return _as_lines(arriving_files(spark).text(folder))
 
 
-def read_lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_lines` with each line's ``file_name``. A filter on that skips whole files."""
-    as_in_uri = F.col("_metadata.file_name")
-    name = F.url_decode(F.replace(as_in_uri, F.lit("+"), F.lit("%2B")))
-    return read_lines(spark, folder).select(name.alias("file_name"), "line")
+def read_lines_by_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`read_lines` with each line's ``file_name``, and the names of all files that it reads.
+
+    A name is the file's whole URI, without escapes. A filter on it skips whole files.
+    """
+    lines = read_lines(spark, path).select(_file_name(F.col("_metadata.file_path")), "line")
+    listed = spark.createDataFrame(lines.inputFiles(), "string")
+    return lines, listed.select(_file_name(F.col("value")))
 
 
 def read_readings(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail") -> DataFrame:
@@ -41,3 +45,9 @@ def read_pages(spark: SparkSession, path: str, on_malformed: OnMalformed = "fail
 
 def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.make_valid_utf8("value").alias("line"))
+
+
+def _file_name(uri: Column) -> Column:
+    """Spark writes the same file now as ``file:/a`` and now as ``file:///a``."""
+    uniform = F.regexp_replace(uri, "^([^:/]+):///", "$1:/")
+    return F.url_decode(F.replace(uniform, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -1,10 +1,12 @@
 """Means of the weather feed and its loading. The broken lines are made up for the tests."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from batchlens.jobs import means
 from batchlens.jobs.readings import CurrentReadings, load_readings_job
@@ -64,7 +66,8 @@ def test_station_means_split_each_line_once_and_shuffle_once(spark, small_data):
 
 def test_stored_means_go_on_after_a_stop_and_apply_each_file_once(spark, folder, tmp_path):
     write_files(Path(folder), nothing=["no readings here"])
-    lines, state = read_lines_by_file(spark, folder), str(tmp_path / "state")
+    name, state = F.substring_index("file_name", "/", -1), str(tmp_path / "state")
+    lines = read_lines_by_file(spark, folder)[0].withColumn("file_name", name)
     applied = [means.StationMeans(spark, state).apply_next(lines, lines, 1) for _ in range(4)]
     assert applied == [["first"], ["nothing"], ["second"], []]
     assert rows(means.StationMeans(spark, state).history()) == [
@@ -86,6 +89,15 @@ def test_updating_means_does_not_open_earlier_files(spark, tmp_path):
     assert rows(read_current(spark, state).drop("total")) == expected
 
 
+def test_updating_means_reads_globs_and_equal_names_in_subfolders(spark, tmp_path):
+    folder, state = write_files(tmp_path / "in put", top=["S1,d,TMAX,1"]), str(tmp_path / "state")
+    for value, name in enumerate(["year=2024", "year=2025", "plain"], start=2):
+        write_files(Path(folder, name), **{"a.csv": [f"S1,d,TMAX,{value}"]})
+    for path, expected in ("year=2024/*.csv", (1, 2.0)), ("year=*", (2, 2.5)), ("", (4, 2.5)):
+        found = means.update_station_means_job(spark, f"{folder}/{path}", state)
+        assert rows(found) == [("S1", *expected)]
+
+
 def test_a_file_that_arrives_during_an_update_is_not_lost(spark, tmp_path, monkeypatch):
     folder, state = write_files(tmp_path / "in", first=FIRST), str(tmp_path / "state")
 
@@ -122,6 +134,17 @@ def test_loading_splits_lines_between_table_and_quarantine_once(spark, tmp_path)
     assert {path.name for path in Path(table).glob("obs_*")} == {"obs_year=1582", "obs_year=1821"}
 
 
+def test_loading_takes_a_backfill_that_is_older_than_what_it_has_seen(spark, tmp_path):
+    folder = write_files(tmp_path / "in", new=["S1,20240301,TMAX,1"])
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    load_readings_job(spark, folder, table, quarantine)
+    write_files(Path(folder, "backfill"), old=["S1,20240101,TMAX,2", "broken"])
+    os.utime(Path(folder, "backfill", "old"), (0, 0))
+    for _ in range(2):
+        assert load_readings_job(spark, folder, table, quarantine).count() == 2
+        assert rows(spark.read.parquet(quarantine)) == [("broken", "too_few_fields")]
+
+
 def test_current_readings_do_not_depend_on_the_order_of_merges(spark, awkward_data, tmp_path):
     current = CurrentReadings(spark, str(tmp_path))
     current.merge_feed(read_table(spark, awkward_data, "weather_lines"))
