@@ -7,8 +7,7 @@ without links has a single row with a null ``dst``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.operators.links import distinct_links, drop_self_links
-from batchlens.operators.ordering import keep_greatest
+from batchlens.operators.links import drop_self_links
 from batchlens.operators.skew import lookup, number_rows
 
 _RECORD = ["src", "record_id"]
@@ -29,22 +28,25 @@ def page_edges(crawls: DataFrame) -> DataFrame:
     return link_rows(crawls).distinct()
 
 
-def whole_records(crawls: DataFrame, condition: Column) -> DataFrame:
-    """All rows of the records in which any row meets ``condition``."""
-    return lookup(crawls, crawls.where(condition).select(_RECORD).distinct(), _RECORD)
-
-
-def latest_outlinks(crawls: DataFrame) -> DataFrame:
-    """Each page's newest record, with its distinct ``outlinks`` in the order they first appear."""
-    latest = keep_greatest(_records(crawls), ["src"], ["crawled_at", "record_id"])
+def record_lists(crawls: DataFrame) -> DataFrame:
+    """Each record with its distinct ``outlinks``, ordered by their least ``positions``."""
+    links = crawls.groupBy(*_RECORD, _other_page()).agg(
+        F.min("pos").alias("pos"), F.max("crawled_at").alias("crawled_at")
+    )
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("dst"), F.struct("pos", "dst"))))
-    return (
-        lookup(distinct_links(crawls.withColumn("dst", _other_page())), latest, _RECORD)
-        .groupBy(*_RECORD, "crawled_at")
-        .agg(in_order["dst"].alias("outlinks"))
+    return links.groupBy(_RECORD).agg(
+        F.max("crawled_at").alias("crawled_at"),
+        in_order["dst"].alias("outlinks"),
+        in_order["pos"].alias("positions"),
     )
 
 
+def record_rows(lists: DataFrame) -> DataFrame:
+    """Rows of a link export that would give these :func:`record_lists`."""
+    links = F.inline_outer(F.arrays_zip("outlinks", "positions")).alias("dst", "pos")
+    return lists.select(*_RECORD, "crawled_at", links)
+
+
 def link_changes(crawls: DataFrame) -> DataFrame:
     """The links that each record of a page ``added`` or ``removed``, compared with the one before.
 

@@ -5,7 +5,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 
 from batchlens.graph.convergence import converged_pagerank
-from batchlens.graph.crawls import latest_outlinks
+from batchlens.graph.crawls import record_lists, record_rows
 from batchlens.graph.layout import Graph
 from batchlens.graph.pagerank import (
     DEFAULT_ITERATIONS,
@@ -13,18 +13,27 @@ from batchlens.graph.pagerank import (
     conserving_iterations,
     uniform_ranks,
 )
-from batchlens.sources.keyed_table import KeyedTable
+from batchlens.operators.lineage import spill
+from batchlens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from batchlens.sources.versions import VersionedFolder
 
 
-def merge_crawls(crawls: DataFrame, table_path: str) -> DataFrame:
-    """Merge whole crawl records into a table of each page's current out-links, and return it.
+def merge_crawls(crawls: DataFrame, table_path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge crawled rows into a table of each page's current out-links, and return it.
 
-    A newer record replaces a page's whole list; an older or repeated one changes nothing.
+    A newer record replaces a page's whole list; an older or repeated one changes nothing. The rows
+    of a record may come in any number of deliveries. For that, the lists of all records are kept
+    in ``<table_path>/records``, where a delivery is united with what came before.
     """
-    table = KeyedTable(crawls.sparkSession, table_path, ["src"])
-    table.merge(latest_outlinks(crawls), precedence=["crawled_at", "record_id"])
-    return table.read()
+    spark, part = crawls.sparkSession, hash_buckets(["src"], buckets)
+    records = KeyedTable(spark, f"{table_path}/records", ["src", "record_id"], part)
+    lists = spill(record_lists(crawls))
+    if records.exists() and not (earlier := spill(records.matching(lists))).isEmpty():
+        lists = spill(record_lists(record_rows(lists.unionByName(earlier))))
+    records.merge(lists, precedence=["crawled_at"])
+    current = KeyedTable(spark, table_path, ["src"], part)
+    current.merge(lists.drop("positions"), precedence=["crawled_at", "record_id"])
+    return current.read()
 
 
 def resumable_pagerank(

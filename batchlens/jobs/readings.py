@@ -39,11 +39,12 @@ def load_readings_job(
 class CurrentReadings:
     """One value per station, day and element: the newest that the archive or the feed has.
 
-    Archive and feed may be merged in any order and any number of times.
+    Archive and feed may be merged in any order and any number of times. The table is stored by
+    month, and a merge reads only the months that it has readings for.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, READING_KEY)
+        self._table = KeyedTable(spark, path, READING_KEY, "year(obs_date) * 100 + month(obs_date)")
 
     def merge_archive(self, readings: DataFrame) -> None:
         """Merge archive rows, timed by ``received_at``. Those without key or value are skipped."""

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _resolve(spark, path)
     stream = file_system.open(location)

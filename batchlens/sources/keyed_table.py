@@ -1,103 +1,153 @@
-"""A Parquet table with one row per key, updated without rewriting it for every change."""
+"""A Parquet table with one row per key, whose updates cost what they change."""
 
+import operator
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchlens.operators.lineage import spill
 from batchlens.operators.ordering import keep_greatest
-from batchlens.sources.versions import Version, VersionedFolder
+from batchlens.sources import files
+from batchlens.sources.versions import VersionedFolder
+
+DEFAULT_BUCKETS = 16
+
+# For each part, the versions that hold rows of it: first its base, then the changes since.
+Layers = dict[str, list[str]]
+
+
+def hash_buckets(keys: Sequence[str], n_buckets: int = DEFAULT_BUCKETS) -> str:
+    """A ``part`` for keys that have no order in time."""
+    return f"pmod(xxhash64({', '.join(keys)}), {n_buckets})"
 
 
 class KeyedTable:
-    """A full snapshot plus the rows that changed since.
+    """A table in parts, each of them a base and the rows that changed since.
 
-    An update writes only its own rows. Every ``compact_after`` updates are folded into a new
-    snapshot, which keeps reads short. Keys must not be null.
+    ``part`` is an SQL expression that gives a small integer for the keys, such as their month or
+    their hash bucket; a table keeps the one that it was made with. An update reads only the parts
+    of its keys and writes only the rows that change. Once a part has had ``compact_after`` changes,
+    they are folded into one, and into the base when they have grown to half its size. Keys must not
+    be null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        part: str | None = None,
+        compact_after: int = 8,
+    ):
         self.spark = spark
         self.keys = list(keys)
         self.compact_after = compact_after
         self._folder = VersionedFolder(spark, path)
+        self._part = self._notes().get("part") or part or hash_buckets(keys)
+        # The versions that readers of the last few commits may still be using.
+        self._in_use: deque[set[str]] = deque(maxlen=compact_after)
+
+    def version(self) -> int | None:
+        """A number that rises with every change, or None if there is no table yet."""
+        latest = self._folder.latest()
+        return latest.number if latest else None
 
     def exists(self) -> bool:
-        return self._folder.latest() is not None
+        return self.version() is not None
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        versions = self._live_versions()
-        if not versions:
+        if not self.exists():
             raise FileNotFoundError(f"There is no table in {self._folder.path}.")
-        return self._overlay(self._load(versions))
+        return self._overlay(self._notes()["layers"])
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``rows``, which are read twice. The table must exist."""
+        parts = {str(part) for (part,) in rows.select(F.expr(self._part)).distinct().collect()}
+        layers = {part: names for part, names in self._notes()["layers"].items() if part in parts}
+        return self._overlay(layers).join(rows.select(self.keys), self.keys, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as it may be after a restart."""
-        latest = self._folder.latest()
-        applied = latest.notes["batch_id"] if latest else None
+        """Whether a stream's batch has already changed the table, as it may after a restart."""
+        applied = self._notes().get("batch_id")
         if applied is not None and batch_id < applied:
             raise ValueError(f"{self._folder.path} is at batch {applied}, ahead of this stream.")
         return batch_id == applied
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace rows, at most one per key, in one step with noting the ``batch_id``."""
-        earlier = self._live_versions()
-        self._commit(rows, batch_id, full=not earlier)
-        if len(earlier) >= self.compact_after:
-            self._commit(self.read(), batch_id, full=True)
-            self._folder.discard_before(earlier[0].number)
-
-    def merge(self, candidates: DataFrame, precedence: Sequence[str]) -> None:
-        """Keep, for each key, whichever of the stored row and the candidates has most precedence.
+    def changes(self, candidates: DataFrame, precedence: Sequence[str]) -> DataFrame:
+        """Each key's best candidate, unless the stored row has more precedence or is the same.
 
-        Rows are compared by the ``precedence`` columns in order. The outcome doesn't depend on the
-        order of merges, and merging the same candidates again changes nothing.
+        Rows are compared by the ``precedence`` columns in order.
         """
         best = keep_greatest(candidates, self.keys, precedence)
-        if self.exists():
-            best, rank = spill(best), F.struct(*precedence)
-            stored = self.read().join(best, self.keys, "left_semi")
-            best = (
-                best.join(stored.select(*self.keys, rank.alias("_stored")), self.keys, "left")
-                .where(F.col("_stored").isNull() | (rank > F.col("_stored")))
-                .select(best.columns)
-            )
-        self.upsert(best)
-
-    def _commit(self, rows: DataFrame, batch_id: int | None, full: bool) -> None:
-        number = self._folder.next_number()
-        with self._folder.commit(number, keys=self.keys, batch_id=batch_id, full=full) as folder:
-            rows.write.parquet(folder)
-
-    def _live_versions(self) -> list[Version]:
-        """The newest snapshot and the changes after it, oldest first."""
-        live = []
-        for version in self._folder.newest_first():
-            live.append(version)
-            if version.notes["full"]:
-                break
-        return live[::-1]
-
-    def _load(self, versions: list[Version]) -> list[DataFrame]:
-        snapshot = self.spark.read.parquet(versions[0].path)
-        reader = self.spark.read.schema(snapshot.schema)
-        return [snapshot, *(reader.parquet(version.path) for version in versions[1:])]
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        """Let later layers win. Only the changes are sorted, never the snapshot under them."""
-        snapshot, *changes = layers
-        if not changes:
-            return snapshot
-        changed = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(changes)),
-        )
-        newest = keep_greatest(changed, self.keys, ["_layer"]) if len(changes) > 1 else changed
-        untouched = snapshot.join(changed, self.keys, "left_anti")
-        return untouched.unionByName(newest.drop("_layer")).select(snapshot.columns)
+        if not self.exists():
+            return best
+        best = spill(best)
+        values = [name for name in best.columns if name not in self.keys]
+        stored = self.matching(best).select(*self.keys, F.struct(*values).alias("_stored"))
+        differs = reduce(operator.or_, (~F.equal_null(name, f"_stored.{name}") for name in values))
+        wins = F.struct(*precedence) >= F.struct(*(f"_stored.{name}" for name in precedence))
+        compared = best.join(stored, self.keys, "left")
+        return compared.where(F.isnull("_stored") | (wins & differs)).select(best.columns)
+
+    def merge(self, candidates: DataFrame, precedence: Sequence[str]) -> None:
+        """Apply the :meth:`changes`. Merging the same candidates again commits nothing."""
+        self.upsert(self.changes(candidates, precedence))
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace rows, at most one per key, in one step with noting the ``batch_id``."""
+        layers = self._commit(rows, self._notes().get("layers", {}), batch_id)
+        crowded = [part for part, names in layers.items() if len(names) > self.compact_after]
+        if crowded:
+            staying = {part: self._base_worth_keeping(part, layers[part]) for part in crowded}
+            folded = {part: layers[part][len(staying[part]) :] for part in crowded}
+            self._commit(self._overlay(folded), layers | staying, batch_id)
+
+    def _commit(self, rows: DataFrame, layers: Layers, batch_id: int | None) -> Layers:
+        """Put ``rows`` on top of ``layers``. No rows make no version, except the very first."""
+        draft = self._folder.draft(self._folder.next_number())
+        tags = {"table_part": F.expr(self._part), "_version": F.lit(draft.number).cast("bigint")}
+        tagged = rows.withColumns(tags).hint("rebalance", "table_part")
+        tagged.write.partitionBy("table_part").parquet(draft.path)
+        parts = [name.partition("=")[2] for name in files.list_names(self.spark, draft.path)]
+        if draft.number and not parts:
+            files.delete(self.spark, draft.path)
+            return layers
+        layers = layers | {part: [*layers.get(part, []), draft.name] for part in parts}
+        shape = {"keys": self.keys, "part": self._part, "schema": rows.schema.jsonValue()}
+        self._folder.finish(draft, **shape, batch_id=batch_id, layers=layers)
+        self._in_use.append({draft.name}.union(*layers.values()))
+        self._folder.discard(lambda old: not any(old.name in names for names in self._in_use))
+        return layers
+
+    def _base_worth_keeping(self, part: str, names: list[str]) -> list[str]:
+        base, *changes = (files.size(self.spark, self._path(part, name)) for name in names)
+        return names[:1] if 2 * sum(changes) < base else []
+
+    def _overlay(self, layers: Layers) -> DataFrame:
+        """Let later layers win. Only the changes are sorted, never the bases under them."""
+        schema = StructType.fromJson(self._notes()["schema"])
+        columns = schema.fieldNames()
+        reader = self.spark.read.schema(schema.add("_version", "long"))
+        bases = [self._path(part, names[0]) for part, names in layers.items()]
+        changes = [self._path(part, name) for part, names in layers.items() for name in names[1:]]
+        rows = reader.parquet(*bases)
+        if changes:
+            changed = reader.parquet(*changes)
+            newest = keep_greatest(changed, self.keys, ["_version"])
+            rows = rows.join(changed.select(self.keys), self.keys, "left_anti").unionByName(newest)
+        return rows.select(columns)
+
+    def _path(self, part: str, name: str) -> str:
+        return f"{self._folder.path}/{name}/table_part={part}"
+
+    def _notes(self) -> dict:
+        latest = self._folder.latest()
+        return latest.notes if latest else {}
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

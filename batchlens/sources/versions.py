@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -20,6 +20,10 @@ class Version(NamedTuple):
     path: str
     notes: dict
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class VersionedFolder:
     """Replaces results without overwriting them.
@@ -52,10 +56,17 @@ class VersionedFolder:
     @contextmanager
     def commit(self, number: int, **notes) -> Iterator[str]:
         """Yield a new folder to write to. It becomes a version if the block ends without error."""
-        version = Version(number, f"{self.path}/v{number:010d}-{uuid.uuid4().hex}", notes)
-        yield version.path
-        files.write_text(self.spark, f"{version.path}/{_MARKER}", json.dumps(notes))
-        self._written.append(version)
+        draft = self.draft(number)
+        yield draft.path
+        self.finish(draft, **notes)
+
+    def draft(self, number: int) -> Version:
+        """A new folder to write to, which counts only after :meth:`finish`."""
+        return Version(number, f"{self.path}/v{number:010d}-{uuid.uuid4().hex}", {})
+
+    def finish(self, draft: Version, **notes) -> None:
+        files.write_text(self.spark, f"{draft.path}/{_MARKER}", json.dumps(notes))
+        self._written.append(draft)
 
     def publish(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the current version. The one before stays for readers still using it."""
@@ -72,6 +83,10 @@ class VersionedFolder:
         return self.spark.read.parquet(f"{latest.path}/{latest.notes.get('main', '')}")
 
     def discard_before(self, number: int) -> None:
-        """Remove older versions that this object wrote. Those of earlier runs are never touched."""
-        while self._written and self._written[0].number < number:
-            files.delete(self.spark, self._written.pop(0).path)
+        self.discard(lambda version: version.number < number)
+
+    def discard(self, is_outdated: Callable[[Version], bool]) -> None:
+        """Remove versions that this object wrote. Those of earlier runs are never touched."""
+        for version in list(filter(is_outdated, self._written)):
+            files.delete(self.spark, version.path)
+            self._written.remove(version)

@@ -1,6 +1,7 @@
 """Text readers, tuple files, and tables that are replaced or updated."""
 
 import bz2
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -30,7 +31,9 @@ def test_a_bad_byte_does_not_swallow_the_colon_after_it(spark, tmp_path):
 
 def test_lines_carry_their_plain_file_name(spark, tmp_path):
     folder = write_files(tmp_path, **{"a b+c%20[1].csv": ["x"]})
-    assert rows(read_lines_by_file(spark, folder)) == [("a b+c%20[1].csv", "x")]
+    lines, names = read_lines_by_file(spark, folder)
+    name = f"file:{folder}/a b+c%20[1].csv"
+    assert rows(lines) == [(name, "x")] and rows(names) == [(name,)]
 
 
 def test_readings_are_split_by_position_without_quoting(spark, tmp_path):
@@ -86,7 +89,7 @@ def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
 
 
 def test_upserts_write_only_their_rows_and_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "0", compact_after=2), {}
     for batch in range(6):
         assert not table.has_batch(batch)
         changes = {"shared": batch, f"new{batch}": batch}
@@ -101,6 +104,27 @@ def test_upserts_write_only_their_rows_and_survive_compaction(spark, tmp_path):
     assert min(version.number for version in versions.newest_first()) > 0
 
 
+def test_a_small_merge_touches_only_its_part_and_leaves_the_base_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "length(key)", compact_after=2)
+    table.merge(spark.range(30_000).selectExpr("string(id) key", "int(id) value"), ["value"])
+    versions = VersionedFolder(spark, str(tmp_path))
+    base = versions.latest()
+    others = {path: path.read_bytes() for path in Path(base.path).glob("*=[1-4]/*.parquet")}
+    for path in others:
+        path.write_text("Reading this would fail, since it is not Parquet.")
+    for value in 50_000, 60_000:
+        table.merge(pairs(spark, ("12345", value)), ["value"])
+        assert versions.read().count() == 1
+    assert versions.latest().notes["layers"]["5"] == [base.name, versions.latest().name]
+
+    stored = sorted(tmp_path.iterdir())
+    table.merge(pairs(spark, ("12345", 60_000), ("23456", 0)), ["value"])
+    assert sorted(tmp_path.iterdir()) == stored and len(others) == 4
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert dict(rows(table.read())) == {str(n): n for n in range(30_000)} | {"12345": 60_000}
+
+
 def test_a_merge_keeps_the_row_with_most_precedence(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(spark, ("a", 5), ("a", 1), ("b", 1)), ["value"])
