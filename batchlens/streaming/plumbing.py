@@ -2,24 +2,44 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from batchlens.session import scratch_scope
-from batchlens.sources.keyed_table import KeyedTable
-from batchlens.sources.tables import SCHEMAS
+from batchlens.session import in_session, scratch_scope, session_with
+from batchlens.sources.keyed_table import KeyedTable, hash_buckets
+from batchlens.sources.tables import SCHEMAS, arriving_files
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = arriving_files(spark).schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def current_batch() -> Column:
+    """The id of the batch in which a row of a stream arrives. A replayed batch keeps its id."""
+
+    @F.arrow_udf("bigint")
+    def batch_id(placeholders: pa.Array) -> pa.Array:
+        number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        return pa.repeat(number, len(placeholders))
+
+    return batch_id.asNondeterministic()(F.lit(True))
+
+
 def for_each_batch(
     rows: DataFrame,
     process: Callable[[DataFrame, int], None],
@@ -30,9 +50,10 @@ def for_each_batch(
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(rows.sparkSession):
-            process(batch, batch_id)
+            # A stream switches adaptive execution off in its own session; ``process`` can use it.
+            process(in_session(batch, rows.sparkSession), batch_id)
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(scoped)
+    writer = _with_state_store(rows).writeStream.outputMode("update").foreachBatch(scoped)
     return _start(writer, output_path, until_caught_up)
 
 
@@ -50,12 +71,14 @@ def keep_table_current(
     output_path: str,
     until_caught_up: bool,
     prepare: Callable[[DataFrame, KeyedTable], DataFrame] = lambda changed, _: changed,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Upsert the groups of a streaming aggregation that each batch has changed into a table.
 
     ``prepare`` may turn the changed groups into other rows first, given the table as it stands.
+    A table that can grow large should have many ``buckets``.
     """
-    table = KeyedTable(aggregates.sparkSession, output_path, keys)
+    table = KeyedTable(aggregates.sparkSession, output_path, keys, hash_buckets(keys, buckets))
 
     def store(changed: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -67,6 +90,14 @@ def keep_table_current(
     return for_each_batch(aggregates, store, output_path, until_caught_up)
 
 
+def _with_state_store(rows: DataFrame) -> DataFrame:
+    """Keep state in RocksDB, where it can outgrow the heap, unless the user has chosen a store."""
+    spark = rows.sparkSession
+    if spark.conf.get(_STATE_STORE, None):
+        return rows
+    return in_session(rows, session_with(spark, _STATE_ON_DISK))
+
+
 def _start(writer: DataStreamWriter, output_path: str, until_caught_up: bool) -> StreamingQuery:
     """Start a stream that keeps its progress inside its output folder."""
     if until_caught_up:

@@ -7,57 +7,86 @@ from pyspark.sql.streaming import StreamingQuery
 from batchlens.graph.pagerank import pagerank
 from batchlens.operators.lineage import spill
 from batchlens.operators.links import drop_self_links, outlink_edges, page_outlinks
-from batchlens.operators.ordering import top_k
+from batchlens.operators.ordering import keep_greatest, top_k
 from batchlens.operators.pages import articles
-from batchlens.sources.keyed_table import KeyedTable
+from batchlens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_buckets
 from batchlens.sources.tables import use_all_cores
 from batchlens.sources.versions import VersionedFolder
-from batchlens.streaming.plumbing import for_each_batch, keep_table_current
+from batchlens.streaming.plumbing import current_batch, for_each_batch, keep_table_current
+
+_REVISION = ["saved_at", "line_id"]
 
 
 def stream_inlink_counts(
-    crawls: DataFrame, output_path: str, until_caught_up: bool = False
+    crawls: DataFrame,
+    output_path: str,
+    until_caught_up: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep a table of how many different pages link to each page, and when one last did.
 
     The stream's state has a row per pair of pages, which spreads a popular target over all tasks.
     It is an aggregation rather than ``dropDuplicates``, so that repeats are combined before the
-    shuffle and still move ``last_seen``. A pair is new if only one batch has seen it; the current
-    time is fixed per batch, also on a replay.
+    shuffle and still move ``last_seen``. A pair is new if only one batch, by its id, has seen it.
     """
     pairs = (
         drop_self_links(crawls)
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("batch", current_batch())
         .groupBy("src", "dst")
         .agg(
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            (F.min("batch") == F.max("batch")).alias("is_new"),
             F.max("crawled_at").cast("date").alias("last_seen"),
         )
     )
-    return keep_table_current(pairs, ["page"], output_path, until_caught_up, _add_to_counts)
+    return keep_table_current(
+        pairs, ["page"], output_path, until_caught_up, _add_to_counts, buckets
+    )
 
 
 def stream_top_pages(
-    lines: DataFrame, output_path: str, until_caught_up: bool = False, k: int = 100
+    lines: DataFrame,
+    output_path: str,
+    until_caught_up: bool = False,
+    k: int = 100,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Follow saved wiki pages and republish the best pages by conserving rank after each batch.
+    """Follow saved wiki pages and republish the best pages by conserving rank as links change.
 
-    Only a page's latest revision counts, by ``saved_at`` and then ``line_id``. The links of those
-    are kept as a table in ``<output_path>/links``. A replayed batch changes nothing there and
-    publishes the same list again.
+    Only a page's latest revision counts, by ``saved_at`` and then ``line_id``, and only those are
+    parsed. Their links are kept as a table in ``<output_path>/links``. The published list notes the
+    version of that table which it stands for, so a batch that changes no link ranks nothing, and
+    one that is replayed after a crash makes up for what is missing.
     """
-    links = KeyedTable(lines.sparkSession, f"{output_path}/links", ["page"])
-    published = VersionedFolder(lines.sparkSession, output_path)
+    spark = lines.sparkSession
+    links = KeyedTable(spark, f"{output_path}/links", ["page"], hash_buckets(["page"], buckets))
+    published = VersionedFolder(spark, output_path)
+
+    def is_current() -> bool:
+        latest = published.latest()
+        return latest is not None and latest.notes == {"links": links.version(), "k": k}
 
-    def republish(revisions: DataFrame, batch_id: int) -> None:
-        links.merge(page_outlinks(use_all_cores(revisions)), precedence=["saved_at", "line_id"])
-        ranks = pagerank(outlink_edges(links.read()), conserve=True)
-        published.publish(top_k(ranks, "rank", "page", k), batch_id=batch_id)
+    def republish(revisions: DataFrame, _: int) -> None:
+        winners = links.changes(revisions.select("page", *_REVISION), _REVISION)
+        latest = revisions.join(winners, ["page", "line_id"], "left_semi")
+        latest = spill(keep_greatest(latest, ["page"], _REVISION))
+        lists = spill(page_outlinks(use_all_cores(latest)))
+        same_graph = (
+            is_current()
+            and lists.join(links.matching(lists), ["page", "outlinks"], "left_anti").isEmpty()
+        )
+        links.upsert(lists)
+        if not is_current():
+            best = published.read() if same_graph else _best_pages(links.read(), k)
+            published.publish(best, links=links.version(), k=k)
 
-    saved_pages = articles(lines.select("line_id", "saved_at", "line"), on_malformed="drop")
+    saved_pages = articles(lines.select(*_REVISION, "line"), on_malformed="drop")
     return for_each_batch(saved_pages, republish, output_path, until_caught_up)
 
 
+def _best_pages(outlinks: DataFrame, k: int) -> DataFrame:
+    return top_k(pagerank(outlink_edges(outlinks), conserve=True), "rank", "page", k)
+
+
 def _add_to_counts(pairs: DataFrame, table: KeyedTable) -> DataFrame:
     """The new rows of the pages that a batch's pairs lead to."""
     gained = pairs.groupBy(F.col("dst").alias("page")).agg(
@@ -67,8 +96,7 @@ def _add_to_counts(pairs: DataFrame, table: KeyedTable) -> DataFrame:
         return gained
     gained = spill(gained)
     return (
-        table.read()
-        .join(gained, "page", "left_semi")
+        table.matching(gained)
         .unionByName(gained)
         .groupBy("page")
         .agg(

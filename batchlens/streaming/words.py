@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from batchlens.operators.words import count_words, tokenize
+from batchlens.sources.keyed_table import DEFAULT_BUCKETS
 from batchlens.streaming.plumbing import keep_table_current
 
 
 def stream_word_counts(
-    lines: DataFrame, output_path: str, until_caught_up: bool = False
+    lines: DataFrame,
+    output_path: str,
+    until_caught_up: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Keep a table of every token's ``count`` over the text that has arrived."""
-    return keep_table_current(count_words(tokenize(lines)), ["word"], output_path, until_caught_up)
+    counts = count_words(tokenize(lines))
+    return keep_table_current(counts, ["word"], output_path, until_caught_up, buckets=buckets)

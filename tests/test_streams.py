@@ -1,17 +1,19 @@
 """Streams give the same result whatever the batches, and after stops and replays."""
 
-from datetime import date, datetime
+import os
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from batchlens.sources.keyed_table import read_current
 from batchlens.sources.tables import SCHEMAS
+from batchlens.streaming import wiki
 from batchlens.streaming.catalog import STREAMS
 from batchlens.streaming.plumbing import read_arrivals
 from tests import brute_force
 from tests.awkward_tables import write_rows
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, session_settings
 
 
 def day(number: int, hour: int = 0) -> datetime:
@@ -20,7 +22,10 @@ def day(number: int, hour: int = 0) -> datetime:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Run a stream once per batch of rows, and have it replay each as it would after a crash."""
+    """Run a stream once per batch of rows, and have it replay each as it would after a crash.
+
+    Each file is 60 days older than the one before, like a backfill that kept its time stamp.
+    """
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
 
@@ -28,6 +33,8 @@ def deliver(spark, tmp_path):
         table, start = STREAMS[name]
         for number, batch in enumerate(batches):
             write_rows(inbox / f"{number}.parquet", SCHEMAS[table], batch)
+            changed = (datetime.now() - timedelta(days=60 * number)).timestamp()
+            os.utime(inbox / f"{number}.parquet", (changed, changed))
             start(read_arrivals(spark, str(inbox), table, 1), output, True).awaitTermination()
             for commit in (str(number), f".{number}.crc"):
                 Path(output, "_checkpoint", "commits", commit).unlink()
@@ -61,6 +68,17 @@ def test_a_running_stream_follows_new_files(spark, tmp_path):
     assert rows(read_current(spark, output)) == sorted(expected.items())
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_is_in_rocksdb_unless_the_user_chose_a_store(spark, deliver, chosen):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    choice = {setting: f"org.apache.spark.sql.execution.streaming.state.{chosen}"} if chosen else {}
+    with session_settings(spark, choice):
+        output = deliver("word-counts", [(1, "f", "a")])
+        assert spark.conf.get(setting, None) == choice.get(setting)
+    used = Path(output, "_checkpoint", "offsets", "0").read_text()
+    assert (chosen or "RocksDBStateStoreProvider") in used
+
+
 def test_station_means(spark, deliver):
     first = feed(1, (day(1), "S1,d,TMAX,10"), (day(1), "S2,d,TMAX,-3"), (day(1), "broken"))
     second = feed(4, (day(1), "S1,d,TMAX,10"), (day(1), "S1,d,TMAX,40"), (day(1), "S1,d,TMAX,x"))
@@ -100,12 +118,26 @@ def test_a_pair_of_pages_counts_once_but_keeps_its_latest_sighting(spark, delive
     assert rows(read_current(spark, output)) == expected
 
 
-def test_top_pages_follow_the_latest_revisions(spark, deliver):
-    def saved(line_id: int, time: datetime, page: str, target: str) -> tuple:
-        return line_id, "dump", time, f'{page}:<div id="bodyContent"><a href="./{target}.html">'
+def saved(line_id: int, time: datetime, page: str, target: str) -> tuple:
+    return line_id, "dump", time, f'{page}:<div id="bodyContent"><a href="./{target}.html">'
+
 
+def test_top_pages_follow_the_latest_revisions(spark, deliver):
     first = [saved(1, day(5), "A", "B"), saved(2, day(5), "B", "Gone"), (3, "dump", day(5), "")]
     second = [saved(4, day(1), "A", "Stale"), saved(5, day(5), "B", "C")]
     output = deliver("top-pages", first, second)
     expected = brute_force.pagerank([("A", "B"), ("B", "C")], conserve=True)
     assert_rows(read_current(spark, output), expected.items())
+
+
+def test_revisions_that_change_no_link_cause_no_ranking(spark, deliver, monkeypatch):
+    ranked = []
+
+    def rank_targets(edges, conserve):
+        ranked.append(rows(edges.select("src", "dst")))
+        return edges.selectExpr("dst AS page", "1d AS rank")
+
+    monkeypatch.setattr(wiki, "pagerank", rank_targets)
+    batches = ([saved(n, day(n), "A", target)] for n, target in [(1, "B"), (9, "B"), (5, "Stale")])
+    assert rows(read_current(spark, deliver("top-pages", *batches))) == [("B", 1.0)]
+    assert ranked == [[("A", "B")]]
