@@ -12,13 +12,12 @@ The patterns are possessive or atomic, so they neither backtrack nor use stack o
 """
 
 import re
-from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from batchlens.functions.evaluation import let
+from batchlens.functions.text import words_of
 
 _VALUE = r"""(?>=\s*(?:"[^"]*"?|'[^']*'?|[^\s>]*))"""
 _TAG_REST = rf"(?>[^>=]*)(?:{_VALUE}[^>=]*)*+"
@@ -29,6 +28,7 @@ _MARKUP = rf"(?>{_COMMENT}|{_CDATA}|{_TAG})"
 _TEXT_OR_MARKUP = rf"(?>[^<]+|{_MARKUP}|<)"
 # Group 2 is the text between the quotes.
 _QUOTED = r"""(["'])((?>(?<=")[^"]*|[^']*))\1"""
+_PIECES_PER_BLOCK = 512
 
 
 def _tag_start(name: str) -> str:
@@ -42,6 +42,7 @@ def _up_to_value_of(attribute: str) -> str:
 
 
 _ANCHOR = rf"{_tag_start('a')}{_up_to_value_of('href')}{_QUOTED}{_TAG_REST}>"
+_OPEN_ANCHOR = rf"{_ANCHOR}(?<!/>)"
 _ANCHOR_END = rf"{_tag_start('/a')}{_TAG_REST}>"
 
 
@@ -66,10 +67,10 @@ def text_of(html: Column) -> Column:
     return F.regexp_replace(html, _MARKUP, " ")
 
 
-def container_anchors(html: Column, tag: str, element_id: str | None) -> Column:
-    """The HTML of each link that starts in a container, from ``<a href>`` to the next ``</a>``.
+def anchor_stretches(html: Column, tag: str, element_id: str | None) -> Column:
+    """The page cut after every ``</a>``, with only the links that start in a container left in.
 
-    That end tag may lie beyond the container. Self-closing and unclosed links are left out.
+    A link's text runs to the end of its stretch, which may lie beyond the container.
     """
 
     def mute_outside(section: Column, index: Column) -> Column:
@@ -77,31 +78,36 @@ def container_anchors(html: Column, tag: str, element_id: str | None) -> Column:
         return F.when(index % 2 == 1, section).otherwise(only_end_tags)
 
     page = F.array_join(F.transform(_sections(html, tag, element_id), mute_outside), "")
-    stretches = F.regexp_extract_all(page, F.lit(rf"\G{_TEXT_OR_MARKUP}*?{_ANCHOR_END}"), 0)
-    link_and_rest = F.lit(rf"\G{_TEXT_OR_MARKUP}*?(?={_ANCHOR}(?<!/>))(?=((?s:.*))){_TAG}")
-    return F.flatten(F.transform(stretches, lambda s: F.regexp_extract_all(s, link_and_rest, 3)))
+    return F.regexp_extract_all(page, F.lit(rf"\G{_TEXT_OR_MARKUP}*?{_ANCHOR_END}"), 0)
 
 
-def is_well_formed(html: Column) -> Column:
-    """Whether a page is well-formed XML once its DOCTYPE is removed and every ``&`` is escaped.
+def anchor_parts(stretch: Column) -> Column:
+    """A stretch as an array of ``(hrefs, words)``: some links, and the text up to the next link.
 
-    Spark's XML functions can't give this verdict without failing, so it is the library's only
-    Python UDF. Nothing that a page refers to is fetched.
+    A link's text is the ``words`` of its own part and of all later ones, none of which is empty.
+    So however many links are left open, the stretch's text is held once. Self-closing links and
+    links that no text follows are left out.
     """
+    link_to_link = F.lit(rf"{_TEXT_OR_MARKUP}(?:(?!{_OPEN_ANCHOR}){_TEXT_OR_MARKUP})*+")
 
-    def parses(document: str | None) -> bool:
-        try:
-            expat.ParserCreate().Parse(document or "", True)
-        except expat.ExpatError:
-            return False
-        return True
+    def read(piece: Column, index: Column) -> Column:
+        href = F.regexp_extract(piece, rf"\A{_OPEN_ANCHOR}", 2).alias("href")
+        # The space keeps a "<" before the next link from looking like a cut-off tag.
+        words = F.array_join(words_of(text_of(F.concat(piece, F.lit(" ")))), " ").alias("words")
+        return F.struct((index + 1).alias("position"), href, words)
 
-    @F.arrow_udf("boolean")
-    def well_formed(documents: pa.Array) -> pa.Array:
-        return pa.array(map(parses, documents.to_pylist()), pa.bool_())
+    def group(pieces: Column, worded: Column) -> Column:
+        def part(last: Column, index: Column) -> Column:
+            done = F.zeroifnull(F.get(worded, index - 1)["position"])
+            hrefs = _between(pieces, done + 1, last["position"])["href"]
+            return F.struct(hrefs.alias("hrefs"), last["words"].alias("words"))
 
-    without_doctype = F.regexp_replace(html, r"\A<!DOCTYPE[^>]*+>", "")
-    return well_formed(F.replace(without_doctype, F.lit("&"), F.lit("&amp;")))
+        return F.transform(worded, part)
+
+    def regroup(pieces: Column) -> Column:
+        return let(F.filter(pieces, lambda p: p["words"] != ""), lambda kept: group(pieces, kept))
+
+    return let(F.transform(F.regexp_extract_all(stretch, link_to_link, 0), read), regroup)
 
 
 def _sections(html: Column, tag: str, element_id: str | None) -> Column:
@@ -124,11 +130,17 @@ def _join_runs(pieces: Column, starts: Column) -> Column:
 
     def run(first: Column, index: Column) -> Column:
         following = F.coalesce(F.get(starts, index + 1), F.size(pieces) + 1)
-        return F.array_join(F.slice(pieces, first, following - first), "")
+        return F.array_join(_between(pieces, first, following - 1), "")
 
     return F.transform(starts, run)
 
 
+def _between(values: Column, first: Column, last: Column) -> Column:
+    """The elements from one position to another; ``slice`` would copy the whole array for it."""
+    found = F.transform(F.sequence(first, last), lambda position: F.element_at(values, position))
+    return F.when(first <= last, found).otherwise(F.array())
+
+
 def _section_starts(pieces: Column, tag: str, element_id: str | None) -> Column:
     """Position 1, and the position of every piece that enters or leaves an outermost container."""
     opening = rf"\A{_tag_start(tag)}(?={_TAG_REST}(?<!/)>)"
@@ -149,8 +161,19 @@ def _section_starts(pieces: Column, tag: str, element_id: str | None) -> Column:
         enters = piece.rlike(container).cast("int")
         return let(F.when(was_outside, enters).otherwise(state["depth"] + step), at_depth)
 
+    def advance_block(state: Column, first: Column) -> Column:
+        def with_earlier(after: Column) -> Column:
+            starts = F.concat(state["starts"], after["starts"])
+            return _scan_state(after["position"], after["depth"], starts)
+
+        fresh = _scan_state(state["position"], state["depth"], F.array().cast("array<int>"))
+        block = _between(pieces, first, F.least(first + _PIECES_PER_BLOCK - 1, F.size(pieces)))
+        return F.reduce(block, fresh, advance, with_earlier)
+
+    # Spark copies a fold's state at every step, so a block of pieces gathers its starts by itself.
+    firsts = F.sequence(F.lit(1), F.size(pieces) + 1, F.lit(_PIECES_PER_BLOCK))
     before_page = _scan_state(F.lit(0), F.lit(0), F.array(F.lit(1)))
-    return F.aggregate(pieces, before_page, advance)["starts"]
+    return F.aggregate(firsts, before_page, advance_block)["starts"]
 
 
 def _scan_state(position: Column, depth: Column, starts: Column) -> Column:

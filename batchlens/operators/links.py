@@ -5,12 +5,11 @@ The steps are offered one by one, on a row per link: :func:`extract_hrefs`, :fun
 all five inside each page's row, which needs no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.functions.evaluation import once
-from batchlens.functions.markup import container_anchors, container_html, hrefs_of, text_of
-from batchlens.functions.text import words_of
+from batchlens.functions.markup import anchor_parts, anchor_stretches, container_html, hrefs_of
 from batchlens.functions.urls import ARTICLE_LINK, decode_href, link_target
 from batchlens.operators.pages import BODY_ID, BODY_TAG
 
@@ -76,15 +75,24 @@ def audit_hrefs(pages: DataFrame) -> DataFrame:
 
 def anchor_text_counts(pages: DataFrame) -> DataFrame:
     """The wordings by which other articles link to each page, counted by links and by pages."""
-    anchors = pages.select(
-        F.col("page").alias("src"),
-        F.explode(container_anchors(F.col("html"), BODY_TAG, BODY_ID)).alias("anchor"),
-    )
-    links = link_targets(decode_hrefs(anchors.withColumn("href", hrefs_of(F.col("anchor"))[0])))
+
+    def with_targets(part: Column) -> Column:
+        targets = F.transform(part["hrefs"], lambda href: link_target(decode_href(href)))
+        return part.withField("targets", F.array_remove(F.array_remove(targets, ""), F.col("page")))
+
+    stretches = F.explode(anchor_stretches(F.col("html"), BODY_TAG, BODY_ID)).alias("stretch")
+    parts = once(F.transform(anchor_parts(F.col("stretch")), with_targets)).alias("parts")
+    from_here_on = F.slice("words", F.col("index") + 1, F.size("words"))
+    # A text is put together only for links that count. From the parts on, all steps are compiled
+    # into one loop, so the words of a stretch are not copied for each of its links.
     return (
-        drop_self_links(links)
-        .withColumn("anchor_text", once(F.array_join(words_of(text_of(F.col("anchor"))), " ")))
-        .where(F.col("anchor_text") != "")
+        pages.select("page", stretches)
+        .select("page", parts)
+        .select("page", "parts.words", "parts.targets")
+        .select("page", "words", F.posexplode("targets").alias("index", "own_targets"))
+        .where(F.size("own_targets") > 0)
+        .select("page", F.array_join(from_here_on, " ").alias("anchor_text"), "own_targets")
+        .select("page", "anchor_text", F.explode("own_targets").alias("dst"))
         .groupBy("dst", "anchor_text")
-        .agg(F.count("*").alias("n_anchors"), F.count_distinct("src").alias("n_pages"))
+        .agg(F.count("*").alias("n_anchors"), F.count_distinct("page").alias("n_pages"))
     )

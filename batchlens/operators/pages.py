@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.functions.markup import container_html, is_well_formed, text_of
+from batchlens.functions.markup import container_html, text_of
 from batchlens.functions.text import words_of
+from batchlens.functions.xml import is_well_formed
 from batchlens.operators.malformed import OnMalformed, keep_valid
 
 # The element that holds a page's article; navigation lies outside it.
@@ -34,8 +35,12 @@ def articles(lines: DataFrame, on_malformed: OnMalformed = "fail") -> DataFrame:
 
 
 def check_markup(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``well_formed``: whether a strict XML parser would read all of it."""
-    return pages.withColumn("well_formed", is_well_formed(F.col("html"))).drop("html")
+    """Replace ``html`` by ``well_formed``: whether a strict XML parser would read all of it.
+
+    A DOCTYPE at the very start is ignored, and every ``&`` counts as escaped.
+    """
+    document = F.regexp_replace("html", r"\A<!DOCTYPE[^>]*+>", "")
+    return pages.withColumn("well_formed", is_well_formed(document)).drop("html")
 
 
 def page_word_counts(pages: DataFrame) -> DataFrame:

@@ -105,6 +105,16 @@ def test_a_huge_page_is_read_whole(spark):
     assert rows(pages.body_word_counts(frame)) == [("text", n, 1)]
 
 
+def test_pages_of_unclosed_links_and_of_many_containers_are_read_whole(spark):
+    n = 30_000
+    unclosed = "".join(f'<a href="./P{index}.html">' for index in range(n))
+    external = '<a href="http://elsewhere/">word ' * n
+    containers = "".join(f'{BODY}<a href="./C{index}.html">y</a></div>z' for index in range(n))
+    htmls = [f"{BODY}{unclosed}x</a>", f'{BODY}{external}<a href="./E.html">e</a>', containers]
+    expected = [(f"{kind}{i}", text, 1, 1) for kind, text in ("Px", "Cy") for i in range(n)]
+    assert_rows(links.anchor_text_counts(page_frame(spark, htmls)), [*expected, ("E", "e", 1, 1)])
+
+
 def test_the_single_steps_add_up_to_page_outlinks(spark, small_data):
     articles = wiki.wiki_articles(spark, small_data)
     stepwise = (
@@ -146,6 +156,16 @@ def test_adjacency_list(spark, data_dir):
     assert_rows(wiki.stored_adjacency(spark, data_dir), expected)
 
 
+def test_adjacency_slices(spark, data_dir):
+    lists = brute_force.adjacency(brute_force.dump_edges(brute_force.dump_articles(data_dir)))
+    expected = [
+        (page, number, targets[first : first + 100], len(targets))
+        for page, targets in lists.items()
+        for number, first in enumerate(range(0, len(targets) or 1, 100))
+    ]
+    assert_rows(wiki.stored_adjacency_slices(spark, data_dir), expected)
+
+
 def test_a_stored_adjacency_list_can_be_ranked(spark, awkward_data):
     edges = links.outlink_edges(wiki.stored_adjacency(spark, awkward_data))
     expected = brute_force.dump_edges(brute_force.dump_articles(awkward_data))
@@ -232,16 +252,39 @@ def test_markup_verdicts(spark):
     }
     checked = pages.check_markup(page_frame(spark, verdicts).withColumn("page", F.col("html")))
     assert dict(rows(checked)) == verdicts
+    assert "Python" not in final_plan(checked)
 
 
-def test_markup_check_of_a_dump(spark, data_dir):
-    def parses(html):
-        document = html.partition(">")[2] if html.startswith("<!DOCTYPE") else html
-        try:
-            return ElementTree.fromstring(document.replace("&", "&amp;")) is not None
-        except ElementTree.ParseError:
-            return False
+def parses(html: str) -> bool:
+    document = html.partition(">")[2] if html.startswith("<!DOCTYPE") else html
+    try:
+        return ElementTree.fromstring(document.replace("&", "&amp;")) is not None
+    except ElementTree.ParseError:
+        return False
 
+
+def test_damaged_documents_are_judged_as_a_strict_parser_judges_them(spark):
+    bodies = [
+        """<a x="1" y='>"'><b/>t]]<!-- c - d --><é z = ""><![CDATA[<]]><?p i?></é ></a>""",
+        "<!--c--><a><b><a></a></b><b></b></a> <!---->",
+        """ <!DOCTYPE a PUBLIC "p'" 's' [<!ELEMENT a ((b|c)*, (d))+><!ELEMENT b (#PCDATA|c)*>"""
+        """<!ATTLIST a x (y|z) "y" w ID #IMPLIED><!ENTITY e "<v>"><!NOTATION n PUBLIC "n">]><a/>""",
+    ]
+    pieces = [*"<>/'\"=-?![]()|,*& \nax1", "", "", ""]
+    pieces += ["<a>", "</a>", "<b/>", " x=''", "]]>", "<?xml ?>"]
+    draw, documents = random.Random(6), set(bodies)
+    for _ in range(6000):
+        document = draw.choice(bodies)
+        for _ in range(draw.randint(1, 2)):
+            at, lost = draw.randint(0, len(document)), draw.choice([0, 1, 3])
+            document = document[:at] + draw.choice(pieces) + document[at + lost :]
+        documents.add(document)
+    checked = pages.check_markup(page_frame(spark, documents).withColumn("page", F.col("html")))
+    assert [row for row in rows(checked) if row[1] != parses(row[0])] == []
+    assert sum(map(parses, documents)) > 300
+
+
+def test_markup_check_of_a_dump(spark, data_dir):
     articles = brute_force.dump_articles(data_dir)
     expected = [(line_id, page, parses(html)) for line_id, page, html in articles]
     assert_rows(wiki.page_markup_check(spark, data_dir), expected)
