@@ -19,17 +19,18 @@ def leaderboard(rows: DataFrame, score: str, key: str, k: int = 100) -> DataFram
 
 def top_k_per_group(rows: DataFrame, group: str, score: str, key: str, k: int) -> DataFrame:
     """Each group's ``k`` rows with the highest ``score``. Ties go to the lesser ``key``."""
-    return _first_rows(rows, [group], [F.desc(score), F.asc(key)], k)
+    return first_rows(rows, [group], [F.desc(score), F.asc(key)], k)
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One row per key: the greatest when compared by the ``precedence`` columns in order."""
-    return _first_rows(rows, keys, [F.desc(name) for name in precedence], 1)
+    return first_rows(rows, keys, [F.desc(name) for name in precedence], 1)
 
 
-def _first_rows(rows: DataFrame, keys: Sequence[str], order: list[Column], k: int) -> DataFrame:
-    """Spark applies this limit in every task before the shuffle, so hot groups arrive small.
+def first_rows(rows: DataFrame, keys: Sequence[str], order: list[Column], k: int) -> DataFrame:
+    """Each group's first ``k`` rows in an ``order``.
 
+    Spark applies this limit in every task before the shuffle, so hot groups arrive small.
     That holds for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
     """
     group = Window.partitionBy(*keys).orderBy(order)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.models import weather
 from batchlens.operators import climate
-from batchlens.sources.tables import read_table
+from batchlens.operators.gaps import fill_tmax_gaps
+from batchlens.session import scratch_path
+from batchlens.sources.tables import read_table, write_table
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +206,49 @@ HAVING count(DISTINCT year(obs_date)) >= 3
 """
 
 
+def tmax_gap_fill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each station's daily TMAX with its missing days filled in from nearby stations."""
+    series = fill_tmax_gaps(_readings(spark, data_dir), _stations(spark, data_dir))
+    return write_table(series, output or scratch_path(spark, "filled_tmax"))
+
+
+TMAX_GAP_FILL_SQL = f"""
+WITH {_DAILY},
+normals AS (
+    SELECT station_id, latitude, longitude, month(obs_date) AS month, avg(tmax) AS normal
+    FROM highs JOIN weather_stations USING (station_id)
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    GROUP BY ALL
+),
+calendar AS (
+    SELECT station_id,
+           unnest(generate_series(min(obs_date), max(obs_date), INTERVAL 1 DAY))::DATE AS obs_date
+    FROM highs
+    GROUP BY station_id
+),
+placed AS (
+    SELECT *
+    FROM calendar LEFT JOIN highs USING (station_id, obs_date) JOIN normals USING (station_id)
+    WHERE month = month(obs_date)
+),
+pairs AS (
+    SELECT gap.station_id, obs_date, donor.station_id AS donor_id,
+           gap.normal + donor.tmax - donor.normal AS estimate,
+           2 * 6371 * asin(least(1, sqrt(
+               sin(radians(donor.latitude - gap.latitude) / 2) ** 2
+               + cos(radians(gap.latitude)) * cos(radians(donor.latitude))
+                 * sin(radians(donor.longitude - gap.longitude) / 2) ** 2
+           ))) AS km
+    FROM placed gap JOIN placed donor USING (obs_date)
+    WHERE gap.tmax IS NULL AND donor.tmax IS NOT NULL AND km <= 500
+    QUALIFY row_number() OVER (PARTITION BY gap.station_id, obs_date ORDER BY km, donor_id) <= 5
+)
+SELECT station_id, obs_date, tmax::DOUBLE AS tmax, 0 AS n_donors FROM highs
+UNION ALL
+SELECT station_id, obs_date, avg(estimate), count(*)::INTEGER FROM pairs GROUP BY ALL
+"""
+
+
 def wet_day_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A decision tree's wet-or-dry predictions for the held-out days; logs their accuracy."""
     return weather.wet_day_tree(_readings(spark, data_dir)).predictions
