@@ -74,13 +74,23 @@ class CharacterModel(NamedTuple):
         return cls(costs, float(costs[dearest_first[limit]]))
 
 
-def fit_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the n-grams of all texts. The model takes 4 MiB, whatever the size of the corpus."""
+def count_grams(docs: DataFrame) -> np.ndarray:
+    """How often each n-gram occurs in all texts. That takes 8 MiB for a corpus of any size."""
     partial_counts = map_batches(docs.select(text()), _count_grams, "gram bigint, n bigint")
     totals = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(N_GRAMS, np.int64)
     counts[totals["gram"].to_numpy()] = totals["n"].to_numpy()
-    return CharacterModel.from_counts(counts)
+    return counts
+
+
+def with_emphasis(counts: np.ndarray, special: np.ndarray, share: float = 0.25) -> np.ndarray:
+    """``counts`` plus a ``share`` more of the n-grams that are over twice as common in ``special``.
+
+    People disguise insults, not ordinary words. A model for reading disguised words must therefore
+    expect insults far more often than the corpus has them.
+    """
+    excess = np.maximum(special - 2 * special.sum() / max(counts.sum(), 1) * counts, 0)
+    return counts + share * counts.sum() / max(excess.sum(), 1) * excess
 
 
 @cache

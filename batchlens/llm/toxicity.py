@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.batches import Batches, chunks, map_batches, run_starts, word_spans
-from batchlens.llm.character_model import BOUNDARY, CharacterModel, Characters, fit_character_model
+from batchlens.llm.character_model import (
+    BOUNDARY,
+    CharacterModel,
+    Characters,
+    count_grams,
+    with_emphasis,
+)
 from batchlens.llm.corpus import doc_id, text, texts
 from batchlens.llm.deobfuscation import Restorer
 from batchlens.llm.hashing import hash_slices
@@ -53,15 +59,16 @@ def fit_toxicity_model(
     terms that lean most clearly to toxic documents get a weight. Without any toxic example, every
     score is 0.
     """
-    characters = fit_character_model(docs)
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
     drawn = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_labels)
     labelled = texts(docs).join(broadcast_if_small(drawn, max_labels), "doc_id")
-    shared = docs.sparkSession.sparkContext.broadcast(characters)
     with scratch_scope(docs.sparkSession):
         # Copies of one text are no further evidence against its words.
-        distinct = labelled.select("toxic", "text").distinct()
+        distinct = spill(labelled.select("toxic", "text").distinct())
+        counts = with_emphasis(count_grams(docs), count_grams(distinct.where("toxic")))
+        characters = CharacterModel.from_counts(counts)
+        shared = docs.sparkSession.sparkContext.broadcast(characters)
         schema = "toxic boolean, terms array<bigint>"
         examples = spill(map_batches(distinct, _examples, schema, characters=shared))
         terms = _leaning_terms(examples, max_terms)
