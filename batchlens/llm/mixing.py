@@ -151,6 +151,7 @@ def _size_and_quality(texts: pa.Array) -> pa.Array:
         is_prose = ((data | 0x20) - ord("a") < 26) | (data >= 0x80) | blank
         n_symbols = np.diff(np.searchsorted(np.flatnonzero(~is_prose), offsets))
         sizes.append(np.diff(np.searchsorted(word_spans(~blank, offsets)[0], offsets)))
-        qualities.append((1 - n_symbols / np.maximum(np.diff(offsets), 1)) ** 4)
+        # Unlike a power, a square is rounded alike on every machine.
+        qualities.append(np.square(np.square(1 - n_symbols / np.maximum(np.diff(offsets), 1))))
     columns = [np.concatenate(sizes), np.concatenate(qualities)]
     return pa.StructArray.from_arrays(columns, ["size", "quality"])

@@ -134,7 +134,9 @@ def _keys_by_document(
 ) -> DataFrame:
     """``(doc_id, keys)``: the keys from ``task`` that an earlier, or any other, document has."""
     schema = f"bucket bigint, settled boolean, keys array<{key_type}>, doc_ids array<bigint>"
-    entries = map_batches(rows, task, schema, scheme=scheme, of_first_too=of_first_too)
+    # A task that is run again after the loss of an executor must pick the same witnesses.
+    ordered = rows.sortWithinPartitions("doc_id", "text")
+    entries = map_batches(ordered, task, schema, scheme=scheme, of_first_too=of_first_too)
     found = map_groups(
         entries,
         ["bucket", "settled"],
