@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from batchlens.llm.batches import Batches, map_batches, places_within
 from batchlens.llm.corpus import numbered
+from batchlens.operators.lineage import spill
 from batchlens.session import scratch_path
 
 _GRID_STEPS = 256
@@ -43,15 +44,17 @@ class Block(NamedTuple):
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Self:
         origin = vectors.min(axis=0)
         widths = (vectors.max(axis=0) - origin) // _GRID_STEPS + 1
-        return cls(ids, origin, widths, ((vectors - origin) // widths).astype(np.uint8), vectors)
+        cells = ((vectors - origin) // widths).astype(np.uint8)
+        narrowest = np.min_scalar_type(-np.abs(vectors).max() - 1)
+        return cls(ids, origin, widths, cells, vectors.astype(narrowest))
 
     @classmethod
     def stored(cls, batch: pa.RecordBatch, row: int) -> Self:
-        ids, origin, widths, cells, vectors = (
-            np.frombuffer(batch[name][row].as_buffer(), np.uint8 if name == "cells" else np.int64)
-            for name in cls._fields
-        )
-        return cls(ids, origin, widths, cells.reshape(len(ids), -1), vectors.reshape(len(ids), -1))
+        *heads, cells, vectors = (batch[name][row].as_buffer() for name in cls._fields)
+        ids, origin, widths = (np.frombuffer(head, np.int64) for head in heads)
+        shape, vector_type = (len(ids), len(origin)), f"i{len(vectors) // len(cells)}"
+        cells, vectors = np.ndarray(shape, np.uint8, cells), np.ndarray(shape, vector_type, vectors)
+        return cls(ids, origin, widths, cells, vectors)
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -91,7 +94,7 @@ def nearest_neighbours(
     n_passes = math.ceil(n_components / components_per_pass)
     if not n_passes:
         return spark.createDataFrame([], _NEIGHBOURS)
-    path = scratch_path(spark, "neighbours")
+    index, path = spill(index) if n_passes > 1 else index, scratch_path(spark, "neighbours")
     best_first = Window.partitionBy("row_number").orderBy(F.desc("score"), "vec_id")
     for number in range(n_passes):
         block = queries.where(F.pmod(F.xxhash64("row_number"), n_passes) == number)
