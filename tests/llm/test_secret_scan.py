@@ -8,7 +8,7 @@ import pytest
 from batchlens.llm import queries
 from batchlens.llm.secret_scan import scan_secrets
 from batchlens.llm.tokenizer import Vocabulary
-from tests.llm.corpora import ODD_DOCS, VERY_LONG, docs_frame
+from tests.llm.corpora import ODD_DOCS, VERY_LONG, docs_frame, stored_docs
 
 # All keys and passwords in this file are made up for the tests.
 KEY = "q7Zk2Xv9Lw4Rb8Tn3Yc6Jm1Hd5Gf0PsA"
@@ -18,8 +18,9 @@ SHAPED = [
     "paſſword=abcdefgh toKen=abcdefgh apikey' :  'a+b/c_d.e=f-g token\t=abcdefgh",
     f"{VERY_LONG} password={KEY}",
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SHAPES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]

@@ -18,8 +18,8 @@ from tests.support import assert_rows
 def plain_fingerprint(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    starts = range(max(len(words) - 2, bool(words)))
-    hashes = np.uint64([xxh64_intdigest(" ".join(words[at : at + 3]).encode(), 42) for at in starts])
+    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    hashes = np.uint64([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -42,7 +42,7 @@ def brute_force(docs) -> list[tuple]:
     groups = groups_of(values, close_pairs(values, 2))
 
     def least_id(group: set) -> int | None:
-        return min((id_ for id_, value in prints if value in group and id_ is not None), default=None)
+        return min({doc_id for doc_id, value in prints if value in group} - {None}, default=None)
 
     return [(doc_id, f"{value:016x}", least_id(groups[value])) for doc_id, value in prints]
 
@@ -56,7 +56,8 @@ def test_the_index_connects_what_all_close_pairs_connect(spread_out, distance, m
         values.append(draw.choice(values[:40]) ^ flips ^ (-(2**63) * (draw.random() < 0.05)))
     frame = spread_out.createDataFrame([(value,) for value in values], "fingerprint bigint")
     value_of = dict(frame.select(F.xxhash64("fingerprint"), "fingerprint").collect())
-    links = [map(value_of.get, link) for link in spanning_links(frame, distance, max_list).collect()]
+    found = spanning_links(frame, distance, max_list).collect()
+    links = [(value_of[src], value_of[dst]) for src, dst in found]
     assert groups_of(values, links) == groups_of(values, close_pairs(set(values), distance))
 
 

@@ -65,8 +65,8 @@ def test_texts_of_two_words_with_repeats_everywhere(spread_out, window, period):
 
 
 def test_the_rest_of_a_text_keeps_its_layout(spark):
-    docs = docs_frame(spark, [(1, "a b c"), (2, " Title\n\na  b\tc\nNew\n line "), (3, "x a b c\n")])
-    cut = remove_repeats(docs, window=3, period=2).select("doc_id", "text")
+    docs = [(1, "a b c"), (2, " Title\n\na  b\tc\nNew\n line "), (3, "x a b c\n")]
+    cut = remove_repeats(docs_frame(spark, docs), window=3, period=2).select("doc_id", "text")
     assert_rows(cut, [(1, "a b c"), (2, " Title\n\nNew\n line "), (3, "x ")])
 
 

@@ -68,5 +68,5 @@ def test_an_empty_table_has_no_counts(spark, word_bpe):
 
 
 def test_the_query_counts_the_whole_table(spark, small_data, small_corpus, word_bpe, library_ids):
-    sizes = [(id_, len(text.encode()), len(library_ids(word_bpe, text))) for id_, text in small_corpus]
+    sizes = [(n, len(text.encode()), len(library_ids(word_bpe, text))) for n, text in small_corpus]
     assert_rows(queries.token_counts(spark, small_data), [(*row, row[2] > 2048) for row in sizes])

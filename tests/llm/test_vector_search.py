@@ -43,12 +43,17 @@ def searched(vectors: np.ndarray, n_queries: int, k: int, block_rows: int) -> Le
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 999), st.sampled_from([1, 3, 700, 2**30]), st.integers(1, 6), st.integers(1, 70))
+@given(
+    seed=st.integers(0, 999),
+    extent=st.sampled_from([1, 3, 700, 2**30]),
+    k=st.integers(1, 6),
+    block_rows=st.integers(1, 70),
+)
 def test_bounds_lose_no_neighbour_and_no_tie(seed, extent, k, block_rows):
     vectors = np.random.default_rng(seed).integers(-extent, extent, (60, 4), endpoint=True)
     listed = list(enumerate(vectors.tolist()))
     found = searched(vectors, 8, k, block_rows).to_batch().to_pylist()
-    expected = [(query, vec_id, score) for query, _, vec_id, score in brute_force(listed[:8], listed, k)]
+    expected = [(query, *result) for query, _, *result in brute_force(listed[:8], listed, k)]
     assert [(row["query_id"], row["vec_id"], row["score"]) for row in found] == expected
 
 
