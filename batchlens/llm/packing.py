@@ -18,6 +18,9 @@ from batchlens.llm.corpus import numbered, texts
 from batchlens.llm.tokenizer import Vocabulary, shared_encoder
 from batchlens.operators.skew import broadcast_if_small, number_rows
 
+# How many items of each length a bin has, and how many such bins there are.
+Bins = tuple[Counter[int], int]
+
 _SLOTS = (
     "length bigint, first_place bigint, n_places bigint, per_sequence bigint, "
     "first_sequence bigint, first_offset bigint"
@@ -76,10 +79,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def fewest_bins(histogram: Mapping[int, int], capacity: int) -> list[Bins]:
+    """The better of the two forms of :func:`minimum_slack_bins`; the plain one if they tie."""
+    plans = (list(minimum_slack_bins(histogram, capacity, form)) for form in (False, True))
+    return min(plans, key=lambda plan: sum(n_bins for _, n_bins in plan))
+
+
 def minimum_slack_bins(
-    histogram: Mapping[int, int], capacity: int
-) -> Iterator[tuple[Counter[int], int]]:
-    """Fullest bins one after the other: how many items of each length, and how many such bins.
+    histogram: Mapping[int, int], capacity: int, always_longest: bool = False
+) -> Iterator[Bins]:
+    """Again and again, the fullest combination of the items that are left.
+
+    Of equally full ones, one with the longest item is preferred, since that is hardest to place.
+    With ``always_longest``, only those count (Fleszar and Hindi, 2002), which can save bins later.
 
     A fullest combination stays a fullest one while its items last, so it is removed as often as
     it can be. That at least halves the stock of one of its lengths, and leaves less of it than
@@ -87,7 +99,12 @@ def minimum_slack_bins(
     """
     stock = {length: n for length, n in sorted(histogram.items(), reverse=True) if n}
     while stock:
-        combination = _fullest_combination(stock, capacity)
+        combination, slack = _fullest_combination(stock, capacity, taken=next(iter(stock)))
+        if slack and not always_longest:
+            other, other_slack = _fullest_combination(stock, capacity)
+            combination = other if other_slack < slack else combination
+            # No later bin can be fuller, so later searches may stop on getting this far.
+            capacity -= other_slack
         n_bins = min(stock[length] // n for length, n in combination.items())
         yield combination, n_bins
         for length, n in combination.items():
@@ -96,26 +113,28 @@ def minimum_slack_bins(
                 del stock[length]
 
 
-def _fullest_combination(stock: dict[int, int], capacity: int) -> Counter[int]:
-    """The fullest bin around the longest item, which has to go somewhere and is hardest to place.
+def _fullest_combination(
+    stock: dict[int, int], capacity: int, taken: int = 0
+) -> tuple[Counter[int], int]:
+    """The fullest bin that has an item of the length ``taken``, if one is given, and its slack.
 
     Bit ``s`` of ``sums`` says that some of the items tried so far add up to ``s``. They are tried
     from long to short until the bin is full, which saves the short ones for the last gaps.
     """
-    longest = next(iter(stock))
-    room = capacity - longest
+    room = capacity - taken
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length, n in _bundles(stock, longest, room):
+    for length, n in _bundles(stock, taken, room):
         steps.append((sums, length, n))
         sums = (sums | sums << length * n) & within_room
         if sums >> room:
             break
-    combination, left = Counter([longest]), sums.bit_length() - 1
+    filled = sums.bit_length() - 1
+    combination, left = Counter([taken] if taken else []), filled
     for sums_before, length, n in reversed(steps):
         if not sums_before >> left & 1:
             combination[length] += n
             left -= length * n
-    return combination
+    return combination, room - filled
 
 
 def _bundles(stock: dict[int, int], taken: int, room: int) -> Iterator[tuple[int, int]]:
@@ -131,7 +150,7 @@ def _bundles(stock: dict[int, int], taken: int, room: int) -> Iterator[tuple[int
 def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """Rows of ``_SLOTS``: which pieces of a length, by their place from 1, go where."""
     n_placed, first_sequence = Counter(), 0
-    for combination, n_bins in minimum_slack_bins(histogram, capacity):
+    for combination, n_bins in fewest_bins(histogram, capacity):
         offset = 0
         for length, n in sorted(combination.items(), reverse=True):
             yield length, n_placed[length] + 1, n * n_bins, n, first_sequence, offset

@@ -1,4 +1,6 @@
-"""Comparing a query with its SQL."""
+"""Assertions that several test modules share."""
+
+from collections import defaultdict
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,3 +15,13 @@ def assert_matches_statement(frame: DataFrame, data_dir: str, sql: str) -> None:
     result = connection.execute(sql)
     assert frame.columns == [column[0] for column in result.description]
     assert_rows(frame, result.fetchall())
+
+
+def sequence_sizes(placed, capacity: int) -> dict[int, int]:
+    """The size of each sequence, which must have neither gaps nor overlaps."""
+    sizes = defaultdict(int)
+    for row in sorted(placed, key=lambda row: row.offset):
+        assert row.offset == sizes[row.sequence_id]
+        sizes[row.sequence_id] += row.length
+    assert max(sizes.values()) <= capacity
+    return sizes

@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from batchlens.llm.corpus import read_documents
+from batchlens.llm.mixing import mix_counts
+from batchlens.llm.queries import SOURCE_MIX
 from batchlens.operators.lineage import spill
+from tests.llm.assertions import sequence_sizes
 from tests.llm.corpora import ODD_DOCS, docs_frame
-from tests.llm.test_packing import sequence_sizes
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, small_corpus):
@@ -18,10 +20,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, small_corp
     added = docs_frame(spark, [*odd, (2000, longest), (2001, longest.replace("e", "E"))])
     docs = added.unionByName(read_documents(spark, small_data), allowMissingColumns=True)
 
-    columns, ids = docs.columns, {}
+    columns, results, ids = docs.columns, {}, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.columns == columns
-        docs = spill(stage(spark, docs, small_data))
+        docs = results[name] = spill(stage(spark, docs, small_data))
         ids[name] = Counter(row.doc_id for row in docs.select("doc_id").collect())
 
     assert len(toxic - set(ids["toxicity"])) > len(toxic) / 2
@@ -29,7 +31,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, small_corp
     assert ids["near_dedup"] < ids["exact_dedup"] < ids["toxicity"]
     assert [ids["exact_dedup"][doc_id] for doc_id in (original, 2000, 2001)] == [1, 0, 1]
     assert [ids["near_dedup"][doc_id] for doc_id in (original, 2001)] == [1, 0]
-    assert set(ids["mixing"]) < set(ids["near_dedup"]) and 2 in ids["mixing"].values()
+    counts = mix_counts(results["near_dedup"], SOURCE_MIX).collect()
+    assert ids["mixing"] == Counter(row.doc_id for row in counts for _ in range(row.copies))
+    assert len({row.copies for row in counts}) > 1
     pieces = docs.collect()
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == ids["mixing"]
     assert sequence_sizes(pieces, 4096)

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from batchlens.llm import queries
 from batchlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from batchlens.llm.quotient_filter import CountingQuotientFilter
+from tests.llm.assertions import assert_matches_statement
 from tests.llm.corpora import ODD_DOCS, docs_frame, prose
-from tests.llm.statements import assert_matches_statement
 from tests.support import assert_rows
 
 CORPUS = [

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from batchlens.llm import queries
 from batchlens.llm.mixing import Recipe, mix_counts, mix_documents
+from tests.llm.assertions import assert_matches_statement
 from tests.llm.corpora import ODD_DOCS, docs_frame, prose
-from tests.llm.statements import assert_matches_statement
 from tests.support import rows
 
 SCHEMA = "doc_id bigint, text string, source string"

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from batchlens.llm import queries
-from batchlens.llm.packing import assemble_sequences, cut_pieces, minimum_slack_bins, pack_pieces
+from batchlens.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    fewest_bins,
+    minimum_slack_bins,
+    pack_pieces,
+)
+from tests.llm.assertions import sequence_sizes
 from tests.llm.corpora import ODD_DOCS, docs_frame
 from tests.support import rows
 
@@ -24,35 +31,30 @@ def expected_pieces(docs, encode, capacity: int) -> Counter:
     return pieces
 
 
-def sequence_sizes(placed, capacity: int) -> dict[int, int]:
-    """The size of each sequence, which must have neither gaps nor overlaps."""
-    sizes = defaultdict(int)
-    for row in sorted(placed, key=lambda row: row.offset):
-        assert row.offset == sizes[row.sequence_id]
-        sizes[row.sequence_id] += row.length
-    assert max(sizes.values()) <= capacity
-    return sizes
-
-
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 20), max_size=10))
-def test_every_bin_is_the_fullest_that_the_longest_item_allows(lengths):
+@given(st.lists(st.integers(1, 20), max_size=10), st.booleans())
+def test_every_bin_is_the_fullest_that_the_items_left_allow(lengths, always_longest):
     left = Counter(lengths)
-    for combination, n_bins in minimum_slack_bins(Counter(lengths), 20):
+    for combination, n_bins in minimum_slack_bins(Counter(lengths), 20, always_longest):
         for _ in range(n_bins):
-            *others, longest = sorted(left.elements())
-            choices = (choice for n in range(len(others) + 1) for choice in combinations(others, n))
-            fullest = max(total for c in choices if (total := longest + sum(c)) <= 20)
-            assert sum(combination.elements()) == fullest and combination <= left
+            choices = (c for n in range(left.total()) for c in combinations(left.elements(), n + 1))
+            totals = (sum(c) for c in choices if max(left) in c or not always_longest)
+            assert sum(combination.elements()) == max(total for total in totals if total <= 20)
+            assert combination <= left
             left -= combination
     assert not left
 
 
+def test_short_items_are_not_spent_on_one_full_bin_if_that_costs_a_bin():
+    assert fewest_bins({6: 3, 3: 3, 1: 1}, 10) == [({6: 1, 3: 1, 1: 1}, 1), ({6: 1, 3: 1}, 2)]
+    assert fewest_bins({7: 3, 4: 3}, 12) == [({7: 1, 4: 1}, 3)]
+
+
 def test_billions_of_pieces_are_packed_almost_without_slack():
     draw = random.Random(0)
     lengths = Counter(min(int(draw.lognormvariate(5, 1)) + 1, 1024) for _ in range(50_000))
     histogram = {length: n * 100_003 + length for length, n in lengths.items()}
-    bins = list(minimum_slack_bins(histogram, 1024))
+    bins = fewest_bins(histogram, 1024)
     needed = sum(length * n for length, n in histogram.items()) / 1024
     assert sum(n for _, n in bins) < 1.001 * needed and len(bins) < 4 * 1024
 

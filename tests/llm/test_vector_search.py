@@ -13,8 +13,8 @@ from batchlens.llm.vector_search import (
     integer_vectors,
     nearest_neighbours,
 )
+from tests.llm.assertions import assert_matches_statement
 from tests.llm.corpora import docs_frame
-from tests.llm.statements import assert_matches_statement
 from tests.support import assert_rows
 
 SCHEMA = "vec_id bigint, embedding array<double>"
