@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it has kept. All
 but the last return the columns of their input, whatever those are. What a stage does with nulls,
 empty texts and repeated rows is said by the operator that it calls.
+
+To store the result: ``python corpus_pipeline.py DATA_DIR OUTPUT_PATH``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.llm import queries
@@ -13,7 +17,8 @@ from batchlens.llm.exact_dedup import drop_exact_duplicates
 from batchlens.llm.mixing import mix_documents
 from batchlens.llm.simhash import drop_near_duplicates
 from batchlens.llm.toxicity import drop_toxic
-from batchlens.session import scratch_path, scratch_scope
+from batchlens.session import application, scratch_path, scratch_scope
+from batchlens.sources.files import require_absent
 from batchlens.sources.tables import write_table
 
 
@@ -63,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    with application("batchlens corpus pipeline") as spark:
+        require_absent(spark, arguments.output_path)
+        write_table(run(spark, arguments.data_dir), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
