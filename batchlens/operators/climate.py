@@ -18,10 +18,14 @@ def daily_values(readings: DataFrame, *elements: str) -> DataFrame:
 
     Of several readings the one received last counts, and of those the greatest. Flags play no role.
     """
+    # Time and value are packed into one exact number, since the maximum of structs needs a sort.
+    micros = F.expr("timestampdiff(microsecond, timestamp_ntz '1970-01-01', received_at)")
+    time = F.coalesce(micros, F.lit(-(2**63))).cast("decimal(19, 0)")
+    reading = time * F.lit(2**32).cast("decimal(10, 0)") + (F.col("obs_value") + 2**31)
 
     def latest(element: str) -> Column:
-        reading = F.when(F.col("element") == element, F.struct("received_at", "obs_value"))
-        return F.max(reading)["obs_value"].alias(element.lower())
+        greatest = F.max(F.when(F.col("element") == element, reading))
+        return (F.pmod(greatest, 2**32) - 2**31).cast("int").alias(element.lower())
 
     return (
         readings.where(F.col("element").isin(*elements))

@@ -1,6 +1,7 @@
 """The properties that the library relies on for hot keys and lost executors."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from batchlens.graph import layout
 from batchlens.graph.layout import Graph
 from batchlens.graph.pagerank import conserving_iterations, pagerank, uniform_ranks
 from batchlens.graph.structure import adjacency_slices
+from batchlens.operators.climate import daily_values
 from batchlens.operators.lineage import checkpoint, spill
 from batchlens.operators.ordering import keep_greatest, top_k, top_k_per_group
 from batchlens.operators.skew import lookup, number_rows, running_totals
@@ -119,6 +121,19 @@ def test_filters_and_columns_reach_the_scan(spark, small_data):
     assert "EqualTo(element,TMAX)" in plan and "q_flag" not in plan
 
 
+def test_daily_values_are_picked_without_a_sort(spark):
+    least, most = -(2**31), 2**31 - 1
+    early, late = datetime(1820, 1, 1), datetime(1820, 1, 1, microsecond=1)
+    readings = [("later", least, late), ("later", most, early), ("untimed", 3, None)]
+    readings += [("timed", -1, early), ("timed", 0, None), ("tie", -1, late), ("tie", most, late)]
+    schema = "station_id string, obs_value int, received_at timestamp_ntz"
+    one_day = {"obs_date": F.lit(early.date()), "element": F.lit("TMAX")}
+    found = daily_values(spark.createDataFrame(readings, schema).withColumns(one_day), "TMAX")
+    assert "Sort" not in final_plan(found)
+    expected = {"later": least, "untimed": 3, "timed": -1, "tie": most}
+    assert dict(rows(found.drop("obs_date"))) == expected
+
+
 def test_ranking_goes_on_when_the_cached_graph_is_lost(spark):
     edges = [("hub", f"P{number % 7}") for number in range(50)] + [("P1", "hub")]
     with Graph(edges_frame(spark, edges), slice_links=10) as graph:
