@@ -1,6 +1,6 @@
 """Whether a text is well-formed XML 1.0, as a column expression that never fails or fetches.
 
-Every ``&`` counts as a plain character, so there are no references to resolve. What is left of the
+Every ``&`` counts as a plain character, so there are no entities to resolve. What is left of the
 standard is a regular grammar, and three rules beyond it: tags nest, a tag's attributes have
 different names, and the brackets of a content model nest. Namespaces play no part.
 """

@@ -1,6 +1,5 @@
 """The Spark session, its settings, and the shared folder that holds intermediate results."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -10,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.sources import files
@@ -79,17 +79,16 @@ def ship_package(spark: SparkSession) -> None:
     A package that itself runs from an archive came by ``--py-files``, so they have it already.
     """
     package = Path(__file__).parent
-    name = f"{package.name}-code.zip"
+    # This folder lasts as long as the application, so executors that join later get the file too.
+    path = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-code.zip")
     with _SHIPPING_LOCK:
-        if not package.is_dir() or any(f.endswith(name) for f in spark.sparkContext.listFiles):
+        if not package.is_dir() or path.exists():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{checkpoint_folder(spark)}/{name}"
-        files.write_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(str(path))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
