@@ -23,11 +23,11 @@ def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
 def contract(links: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of all ``(src, dst)`` links between 64-bit hashes.
 
-    In each round every node is replaced by the least of itself and its neighbours, and the links
-    that become loops or repeats vanish. Most groups of near copies are gone after one round, and as
+    In each pass every node is replaced by the least of itself and its neighbours, and the links
+    that become loops or repeats vanish. Most groups of near copies are gone after one pass, and as
     hashes are in random order, even a long chain takes only logarithmically many.
     """
-    rounds = []
+    passes = []
     while True:
         pairs = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
         links, size = measured(spill, pairs.where("src != dst").distinct(), links=F.count("*"))
@@ -35,13 +35,13 @@ def contract(links: DataFrame) -> DataFrame:
             break
         ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "src")
         leaders = spill(ends.groupBy("node").agg(F.min("src").alias("leader")))
-        rounds.append(leaders)
+        passes.append(leaders)
         for end in "src", "dst":
             links = lookup(links, leaders.withColumnRenamed("node", end), [end], "left")
             links = links.drop(end).withColumnRenamed("leader", end)
 
     components = links.toDF("node", "component")
-    for leaders in reversed(rounds):
+    for leaders in reversed(passes):
         followed = lookup(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return spill(components)

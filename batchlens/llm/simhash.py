@@ -57,7 +57,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, max_list: int = 2048
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps."""
-    return keep_rows(docs, _decisions(docs, shingle_words, max_distance, max_list))
+    decisions = _decisions(docs, shingle_words, max_distance, max_list)
+    return keep_rows(docs, decisions.where(F.col("group_size") > 1))
 
 
 def fingerprint(utf8: bytes, shingle_words: int) -> int:

@@ -154,17 +154,17 @@ class Leaders:
         return rows[query[order]], vector[order], upper[query, vector][order]
 
     def _refine(self, block: Block, rows, query, vector, upper) -> None:
-        """Read exact vectors in growing rounds, as long as a bound reaches the kth score."""
+        """Read exact vectors in growing portions, as long as a bound reaches the kth score."""
         most = max(self._k, _STEP_VALUES // (len(rows) * len(block.origin)))
-        per_round = self._k
+        portion = self._k
         while len(query):
-            now = places_within(np.bincount(query - rows[0])) < per_round
+            now = places_within(np.bincount(query - rows[0])) < portion
             scores = np.einsum("ij,ij->i", self._queries[query[now]], block.vectors[vector[now]])
             self._admit(rows, query[now], block.ids[vector[now]], scores)
             self.n_vectors_read += len(scores)
             later = ~now & (upper >= self._scores[query, -1])
             query, vector, upper = query[later], vector[later], upper[later]
-            per_round = min(2 * per_round, most)
+            portion = min(2 * portion, most)
 
     def _admit(self, rows, query, ids, scores) -> None:
         query = np.concatenate([np.repeat(rows, self._k), query])
