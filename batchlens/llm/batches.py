@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,8 +21,13 @@ _ANY_WHITESPACE = re.compile(rb"\s")
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Run ``task(batches, **options)`` on each partition."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches, **options)
+        release_memory()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(partial(task, **options), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
@@ -34,6 +38,12 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda table: task(table, **options), schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it."""
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()
+
+
 def chunks(batches: Batches, column: str = "text", n_bytes: int = _CHUNK_BYTES) -> Batches:
     """Cut batches between rows, so that ``column`` holds at most ``n_bytes`` plus one value."""
     for batch in batches:

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from batchlens.operators.lineage import measured, spill
 from batchlens.operators.skew import broadcast_if_small, lookup
+from batchlens.session import in_session, session_with
 from batchlens.sources.tables import use_all_cores
 
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 3 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with all its columns, of which these are used:
@@ -21,7 +27,16 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return use_all_cores(in_small_batches(read_corpus_table(spark, data_dir, "documents")))
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` in a session that reads long rows, and hands them to Python, a few MB at a time.
+
+    Spark's batches are sized for short rows. With documents, their copies take some hundred MB per
+    task, mostly outside the heap.
+    """
+    return in_session(docs, session_with(docs.sparkSession, _SMALL_BATCHES))
 
 
 def doc_id() -> Column:

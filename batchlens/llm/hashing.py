@@ -22,11 +22,11 @@ def odd_multipliers(n: int, seed: int) -> np.ndarray:
     return mix((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(seed << 32)) * _STEP) | 1
 
 
-def read_lanes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _read_lanes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The first ``sizes`` bytes from each start, eight at most, as little-endian numbers."""
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    lane_at = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-    return lane_at[starts] & _LOW_BYTES[np.clip(sizes, 0, 8)]
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    lane_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return lane_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
 
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -34,6 +34,6 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     n_lanes = (sizes + 7) >> 3
     skipped = places_within(n_lanes) << 3
     left = np.repeat(sizes, n_lanes) - skipped
-    lanes = read_lanes(data, np.repeat(starts, n_lanes) + skipped, left)
+    lanes = _read_lanes(data, np.repeat(starts, n_lanes) + skipped, left)
     terms = mix(mix(lanes) + left.astype(np.uint64) * _STEP)
     return np.add.reduceat(terms, bounds_of(n_lanes)[:-1])

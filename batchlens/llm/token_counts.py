@@ -10,54 +10,29 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.batches import Batches, bounds_of, chunks, map_batches, raw_bytes
+from batchlens.llm.batches import Batches, binaries, bounds_of, chunks, map_batches, raw_bytes
+from batchlens.llm.byte_table import ByteTable
 from batchlens.llm.corpus import texts
-from batchlens.llm.hashing import mix, read_lanes
 from batchlens.llm.tokenizer import Encoder, Vocabulary, shared_encoder
 
-_KEY_BYTES = 15
 _LONGEST_SAMPLED_TEXT = 8192
 
 
 class LengthTable:
-    """An open-addressing hash table from pre-tokens of 1 to 15 bytes to their number of tokens.
-
-    A key is the pre-token itself with its size in the last of 16 bytes, so a hit is never false.
-    The table is at most half full and takes 17 bytes per slot.
-    """
+    """The number of tokens of each of some distinct pre-tokens, in about 35 bytes apiece."""
 
     def __init__(self, pre_tokens: pa.Array, lengths: np.ndarray):
-        n_slots = 2 << len(pre_tokens).bit_length()
-        self._heads, self._tails = np.zeros((2, n_slots), np.uint64)
-        self._lengths = np.zeros(n_slots, np.uint8)
-        heads, tails, fits = _keys(pre_tokens)
-        waiting = np.flatnonzero(fits & (lengths <= np.iinfo(np.uint8).max))
-        slots = self._home(heads[waiting], tails[waiting])
-        while len(waiting):
-            enters = np.zeros(len(waiting), bool)
-            enters[np.unique(slots, return_index=True)[1]] = True
-            enters &= self._tails[slots] == 0
-            for column, values in (self._heads, heads), (self._tails, tails):
-                column[slots[enters]] = values[waiting[enters]]
-            self._lengths[slots[enters]] = lengths[waiting[enters]]
-            waiting, slots = waiting[~enters], (slots[~enters] + 1) % n_slots
+        values = binaries(lengths.astype(np.int32), np.arange(len(lengths) + 1))
+        self._table = ByteTable(len(pre_tokens), len(raw_bytes(pre_tokens)[0]), 4 * len(lengths))
+        self._table.add(pre_tokens, values)
 
     def get(self, pre_tokens: pa.Array) -> np.ndarray:
         """The length of each pre-token, or -1 if it is not in the table."""
-        heads, tails, fits = _keys(pre_tokens)
+        found = self._table.get(pre_tokens)
         lengths = np.full(len(pre_tokens), -1)
-        sought = np.flatnonzero(fits)
-        slots = self._home(heads[sought], tails[sought])
-        while len(sought):
-            hit = (self._heads[slots] == heads[sought]) & (self._tails[slots] == tails[sought])
-            lengths[sought[hit]] = self._lengths[slots[hit]]
-            goes_on = ~hit & (self._tails[slots] != 0)
-            sought, slots = sought[goes_on], (slots[goes_on] + 1) % len(self._lengths)
+        lengths[found.is_valid().to_numpy(False)] = raw_bytes(found)[0].view(np.int32)
         return lengths
 
-    def _home(self, heads: np.ndarray, tails: np.ndarray) -> np.ndarray:
-        return (mix(mix(heads) + tails) & np.uint64(len(self._lengths) - 1)).astype(np.int64)
-
 
 def frequent_lengths(
     docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2000, max_entries: int = 100_000
@@ -103,11 +78,3 @@ def _count(batches: Batches, vocabulary: Vocabulary, table: Broadcast) -> Batche
                 "n_tokens": np.diff(bounds_of(lengths[occurrences])[bounds]),
             }
         )
-
-
-def _keys(pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Both halves of each key, and whether the pre-token fits into one."""
-    data, offsets = raw_bytes(pre_tokens)
-    starts, sizes = offsets[:-1], np.diff(offsets)
-    tails = read_lanes(data, starts + 8, sizes - 8) | (sizes.astype(np.uint64) << np.uint64(56))
-    return read_lanes(data, starts, sizes), tails, (sizes > 0) & (sizes <= _KEY_BYTES)

@@ -6,33 +6,29 @@ pre-tokens in a row. A tokenizer for which a probe shows otherwise is given whol
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from batchlens.llm.batches import (
-    as_bytes,
-    binaries,
-    bounds_of,
-    is_whitespace,
-    raw_bytes,
-    run_starts,
-)
+from batchlens.llm.batches import as_bytes, binaries, bounds_of, chunks, is_whitespace, raw_bytes
+from batchlens.llm.byte_table import ByteTable
 
 ID = np.dtype("<u4")
 
-_CACHE_BYTES = 150 << 20
-_CACHE_ENTRY_BYTES = 130
+# With room for 14 bytes of text and five ids each, so many pre-tokens take 80 MB.
+_CACHED_PRE_TOKENS = 1_500_000
+_MEAN_KEY_BYTES, _MEAN_VALUE_BYTES = 14, 5 * ID.itemsize
 # The library needs some hundred bytes of memory for each byte that it is given at once.
-_LIBRARY_BATCH_BYTES = 1 << 16
+_LIBRARY_BATCH_BYTES = 1 << 13
 
 _CLOSING = ".,;:!?)\"#$%&*"
 _IS_CLOSING = np.isin(np.arange(256), list(_CLOSING.encode()))
@@ -78,14 +74,13 @@ class PreTokens(NamedTuple):
 class Encoder:
     """A tokenizer behind a cache of bounded size. No special ids are added, and nothing is cut."""
 
-    def __init__(self, vocabulary: Vocabulary, cache_bytes: int = _CACHE_BYTES):
+    def __init__(self, vocabulary: Vocabulary, cached: int = _CACHED_PRE_TOKENS):
         self._run_library, self.n_ids, special_strings = _load(vocabulary)
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes, self._cached_bytes = cache_bytes, 0
+        self._cache = ByteTable(cached, cached * _MEAN_KEY_BYTES, cached * _MEAN_VALUE_BYTES)
         probe = pa.array([" ".join([_PROBE, *special_strings, _PROBE])])
         parts = _split(probe, at_words=True)
-        by_parts = self._encode_anew(as_bytes(parts.distinct.take(parts.occurrences)))
-        self.cuts_at_words = b"".join(by_parts) == b"".join(self._encode_anew(as_bytes(probe)))
+        by_parts, _ = raw_bytes(self._encode_anew(parts.distinct).take(parts.occurrences))
+        self.cuts_at_words = np.array_equal(by_parts, raw_bytes(self._encode_anew(probe))[0])
 
     def split(self, texts: pa.Array) -> PreTokens:
         return _split(texts, self.cuts_at_words)
@@ -101,28 +96,23 @@ class Encoder:
         return np.diff(raw_bytes(self.look_up(pre_tokens))[1]) // ID.itemsize
 
     def look_up(self, pre_tokens: pa.Array) -> pa.Array:
-        """The packed ids of each pre-token."""
-        keys = as_bytes(pre_tokens)
-        found = list(map(self._cache.get, keys))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_anew([keys[place] for place in missing])):
-            found[place] = self._cache[keys[place]] = ids
-            self._cached_bytes += _CACHE_ENTRY_BYTES + len(keys[place]) + len(ids)
-        if self._cached_bytes > self._cache_bytes:
-            self._evict()
-        return pa.array(found, pa.large_binary())
-
-    def _evict(self) -> None:
-        """Forget the older half. Its frequent words are few, and are soon learned again."""
-        for key in list(islice(self._cache, (len(self._cache) + 1) // 2)):
-            self._cached_bytes -= _CACHE_ENTRY_BYTES + len(key) + len(self._cache.pop(key))
-
-    def _encode_anew(self, pieces: list[bytes]) -> Iterator[bytes]:
-        batch_numbers = bounds_of([len(piece) for piece in pieces])[:-1] // _LIBRARY_BATCH_BYTES
-        for first, end in pairwise([*np.flatnonzero(run_starts(batch_numbers)), len(pieces)]):
-            ids = self._run_library([piece.decode(errors="replace") for piece in pieces[first:end]])
+        """The packed ids of each of some distinct pre-tokens."""
+        found = self._cache.get(pre_tokens)
+        misses = pre_tokens.filter(found.is_null())
+        ids = self._encode_anew(misses)
+        if not self._cache.add(misses, ids):
+            # The frequent words are few, and soon learned again.
+            self._cache.clear()
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _encode_anew(self, pieces: pa.Array) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for chunk in chunks([pa.record_batch({"text": pieces})], n_bytes=_LIBRARY_BATCH_BYTES):
+            texts = [utf8.decode(errors="replace") for utf8 in as_bytes(chunk["text"])]
+            ids = self._run_library(texts)
             flat = np.fromiter(chain.from_iterable(ids), ID)
-            yield from as_bytes(binaries(flat, bounds_of(list(map(len, ids)))))
+            encoded.append(binaries(flat, bounds_of(list(map(len, ids)))))
+        return pa.concat_arrays(encoded)
 
 
 @lru_cache(maxsize=1)

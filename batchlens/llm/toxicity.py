@@ -17,7 +17,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.llm.batches import Batches, chunks, map_batches, run_starts, word_spans
+from batchlens.llm.batches import (
+    Batches,
+    chunks,
+    map_batches,
+    release_memory,
+    run_starts,
+    word_spans,
+)
 from batchlens.llm.character_model import (
     BOUNDARY,
     CharacterModel,
@@ -111,6 +118,7 @@ def _scorer(docs: DataFrame, model: ToxicityModel):
             restored = (restorer.restore(Characters.of(part["text"])) for part in parts)
             scores = [_scores(each, shared.value) for each in restored]
             yield pa.array(np.concatenate([np.zeros(0), *scores]))
+        release_memory()
 
     return score
 

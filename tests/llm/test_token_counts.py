@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from batchlens.llm import queries
+from batchlens.llm.byte_table import ByteTable
 from batchlens.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from batchlens.llm.tokenizer import Encoder, Vocabulary
 from tests.llm.corpora import ODD_DOCS, docs_frame, prose
@@ -18,7 +19,7 @@ TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=25).m
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pre_tokens_give_the_ids_of_the_whole_text(name, library_ids):
     vocabulary = Vocabulary.read(name)
-    encoder = Encoder(vocabulary, cache_bytes=5000)
+    encoder = Encoder(vocabulary, cached=40)
     assert encoder.cuts_at_words
 
     @settings(max_examples=300, deadline=None, database=None)
@@ -39,13 +40,25 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert ids.tolist() == [each for text in expected for each in [*text, 2]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.dictionaries(st.binary(min_size=1), st.binary(), max_size=9), max_size=6))
+def test_a_byte_table_holds_what_it_has_room_for(portions):
+    table, held = ByteTable(max_entries=15, key_bytes=60, value_bytes=60), {}
+    for portion in portions:
+        new = {key: value for key, value in portion.items() if key not in held}
+        both = held | new
+        fits = len(both) <= 15 and all(len(b"".join(side)) <= 60 for side in (both, both.values()))
+        assert table.add(*(pa.array([*side], pa.binary()) for side in (new, new.values()))) == fits
+        held = both if fits else held
+        assert table.get(pa.array([*both], pa.binary())).to_pylist() == [*map(held.get, both)]
+
+
 def test_the_length_table_has_no_false_hits():
-    known = [f"w{number}".encode() for number in range(3000)] + [b"a", b"fifteen bytes!!"]
-    lengths = np.arange(len(known)) % 7
-    table = LengthTable(pa.array([*known, b"sixteen bytes!!!"]), np.append(lengths, 3))
-    assert table.get(pa.array(known)).tolist() == lengths.tolist()
-    others = [b"", b"a\0", b"w3000", b"fifteen bytes!!!", b"sixteen bytes!!!"]
-    assert set(table.get(pa.array(others))) == {-1}
+    known = [f"w{number}".encode() for number in range(3000)] + [b"a", b"long " * 20]
+    lengths = np.arange(len(known)) % 700
+    table = LengthTable(pa.array(known), lengths)
+    others = [b"a\0", b"w3000", b"long " * 19, b"long " * 21]
+    assert table.get(pa.array([*others, *known])).tolist() == [-1] * len(others) + [*lengths]
 
 
 def test_odd_rows_are_counted_without_a_shuffle(spark, word_bpe, library_ids):
