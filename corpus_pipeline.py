@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.llm import queries
-from batchlens.llm.corpus import read_documents
+from batchlens.llm.corpus import in_small_batches, read_documents
 from batchlens.llm.exact_dedup import drop_exact_duplicates
 from batchlens.llm.mixing import mix_documents
 from batchlens.llm.simhash import drop_near_duplicates
@@ -24,27 +24,28 @@ from batchlens.sources.tables import write_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic."""
-    return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_SCORE)
+    model = queries.toxicity_model(spark, sf_dir)
+    return drop_toxic(in_small_batches(docs), model, queries.TOXIC_SCORE)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of the texts that differ only in white space."""
-    return drop_exact_duplicates(docs)
+    return drop_exact_duplicates(in_small_batches(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(in_small_batches(docs), shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document not at all, once or twice, so that the sources meet their weights."""
-    return mix_documents(docs, queries.SOURCE_MIX)
+    return mix_documents(in_small_batches(docs), queries.SOURCE_MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece in a sequence. A document that the mix took twice is placed twice."""
-    return queries.sequence_layout(docs)
+    return queries.sequence_layout(in_small_batches(docs))
 
 
 STAGES = [
