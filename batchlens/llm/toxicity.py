@@ -83,6 +83,9 @@ def fit_toxicity_model(
         toxic = examples.where("toxic").select("terms")
         hits = map_batches(toxic, _hits, "hits array<int>", terms=leaning).toArrow()["hits"]
         n_clean = examples.where("not toxic").count()
+    # In a fixed order the sums are rounded alike, so reruns agree to the last bit.
+    lists = [each.tobytes() for each in hits.to_numpy()]
+    hits = hits.take(np.int64(sorted(range(len(lists)), key=lists.__getitem__)))
     weights, base = _fit_noisy_or(hits.combine_chunks(), terms["n_clean"].to_numpy(), n_clean)
     return ToxicityModel(characters, leaning, weights, base)
 
