@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.sources import files
 
+_SETTINGS_LOCK = threading.RLock()
 _SHIPPING_LOCK = threading.Lock()
 _SCOPED_PATHS: ContextVar[list[str]] = ContextVar("scoped_scratch_paths")
 
@@ -35,6 +36,29 @@ def application(name: str) -> Iterator[SparkSession]:
             spark.stop()
 
 
+@contextmanager
+def session_settings(
+    spark: SparkSession, settings: Mapping[str, object], only_unset: bool = False
+) -> Iterator[None]:
+    """Apply SQL settings for a moment, as when a stream starts and takes its copy of them.
+
+    Other threads see them meanwhile, so anything longer belongs in a :func:`session_with`.
+    """
+    with _SETTINGS_LOCK:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                if earlier[name] is None or not only_unset:
+                    spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session of its own, with the SQL settings of ``spark`` and these on top.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from batchlens.session import in_session, scratch_scope, session_with
+from batchlens.session import in_session, scratch_scope, session_settings
 from batchlens.sources.keyed_table import KeyedTable, hash_buckets
 from batchlens.sources.tables import SCHEMAS, arriving_files
 
@@ -46,15 +46,20 @@ def for_each_batch(
     output_path: str,
     until_caught_up: bool,
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows to ``process``, and clear its scratch tables after."""
+    """Pass each batch's new or changed rows to ``process``, and clear its scratch tables after.
+
+    State is kept in RocksDB, where it can outgrow the heap, unless the user has chosen a store.
+    """
+    spark = rows.sparkSession
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope(spark):
             # A stream switches adaptive execution off in its own session; ``process`` can use it.
-            process(in_session(batch, rows.sparkSession), batch_id)
+            process(in_session(batch, spark), batch_id)
 
-    writer = _with_state_store(rows).writeStream.outputMode("update").foreachBatch(scoped)
-    return _start(writer, output_path, until_caught_up)
+    writer = rows.writeStream.outputMode("update").foreachBatch(scoped)
+    with session_settings(spark, _STATE_ON_DISK, only_unset=True):
+        return _start(writer, output_path, until_caught_up)
 
 
 def append_to_folder(
@@ -90,14 +95,6 @@ def keep_table_current(
     return for_each_batch(aggregates, store, output_path, until_caught_up)
 
 
-def _with_state_store(rows: DataFrame) -> DataFrame:
-    """Keep state in RocksDB, where it can outgrow the heap, unless the user has chosen a store."""
-    spark = rows.sparkSession
-    if spark.conf.get(_STATE_STORE, None):
-        return rows
-    return in_session(rows, session_with(spark, _STATE_ON_DISK))
-
-
 def _start(writer: DataStreamWriter, output_path: str, until_caught_up: bool) -> StreamingQuery:
     """Start a stream that keeps its progress inside its output folder."""
     if until_caught_up:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from batchlens.session import session_settings
 from batchlens.sources.keyed_table import read_current
 from batchlens.sources.tables import SCHEMAS
 from batchlens.streaming import wiki
@@ -13,7 +14,7 @@ from batchlens.streaming.catalog import STREAMS
 from batchlens.streaming.plumbing import read_arrivals
 from tests import brute_force
 from tests.awkward_tables import write_rows
-from tests.support import assert_rows, rows, session_settings
+from tests.support import assert_rows, rows
 
 
 def day(number: int, hour: int = 0) -> datetime:
@@ -58,6 +59,7 @@ def test_a_running_stream_follows_new_files(spark, tmp_path):
     inbox.mkdir()
     stream = start(read_arrivals(spark, str(inbox), table), output)
     try:
+        assert stream.id in [active.id for active in spark.streams.active]
         for number in range(1, 11):
             write_rows(tmp_path / "draft", SCHEMAS[table], [(number, "f", f"a w{number}")])
             (tmp_path / "draft").rename(inbox / f"{number}.parquet")
