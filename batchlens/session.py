@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import SparkConf, SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.sources import files
@@ -27,7 +27,7 @@ def application(name: str) -> Iterator[SparkSession]:
     used as it is, and left running.
     """
     running = SparkSession.getActiveSession()
-    spark = running or SparkSession.builder.appName(name).getOrCreate()
+    spark = running or _new_session(name)
     try:
         with scratch_scope(spark):
             yield spark
@@ -36,6 +36,13 @@ def application(name: str) -> Iterator[SparkSession]:
             spark.stop()
 
 
+def _new_session(name: str) -> SparkSession:
+    """A session that serves no web page, unless ``spark.ui.enabled`` asks for it."""
+    SparkContext._ensure_initialized()
+    settings = SparkConf().setIfMissing("spark.ui.enabled", "false")
+    return SparkSession.builder.config(conf=settings).appName(name).getOrCreate()
+
+
 @contextmanager
 def session_settings(
     spark: SparkSession, settings: Mapping[str, object], only_unset: bool = False

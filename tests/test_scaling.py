@@ -1,8 +1,10 @@
 """The properties that the library relies on for hot keys and lost executors."""
 
 import re
+import sys
 from datetime import datetime
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import Window
@@ -17,7 +19,7 @@ from batchlens.operators.lineage import checkpoint, spill
 from batchlens.operators.ordering import keep_greatest, top_k, top_k_per_group
 from batchlens.operators.skew import lookup, number_rows, running_totals
 from batchlens.plans import climate
-from batchlens.session import checkpoint_folder, scratch_scope, session_settings
+from batchlens.session import checkpoint_folder, scratch_scope, session_settings, ship_package
 from batchlens.sources import files
 from tests import brute_force
 from tests.support import assert_rows, edges_frame, final_plan, rows
@@ -144,6 +146,16 @@ def test_ranking_goes_on_when_the_cached_graph_is_lost(spark):
         assert_rows(next(states), brute_force.pagerank(edges, 3, 0.15, conserve=True).items())
 
 
+def test_python_workers_are_sent_the_package(spark):
+    for _ in range(2):
+        ship_package(spark)
+    search_path = F.udf(lambda: sys.path, "array<string>")
+    (found,) = spark.range(1).select(search_path()).first()
+    (archive,) = (path for path in found if path.endswith("batchlens-code.zip"))
+    with ZipFile(archive) as package:
+        assert "batchlens/session.py" in package.namelist()
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
     stored = spill(spark.range(3)).inputFiles()

@@ -1,12 +1,15 @@
 """Text readers, tuple files, and tables that are replaced or updated."""
 
 import bz2
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
+from batchlens.jobs.ranking import merge_crawls
 from batchlens.sources.keyed_table import KeyedTable, read_current
+from batchlens.sources.tables import SCHEMAS
 from batchlens.sources.text import read_lines, read_lines_by_file, read_pages, read_readings
 from batchlens.sources.tuples import read_tuples, write_tuples
 from batchlens.sources.versions import VersionedFolder
@@ -131,3 +134,18 @@ def test_a_merge_keeps_the_row_with_most_precedence(spark, tmp_path):
     for _ in range(2):
         table.merge(pairs(spark, ("a", 4), ("b", 2), ("b", 2), ("c", 0)), ["value"])
         assert rows(table.read()) == [("a", 5), ("b", 2), ("c", 0)]
+
+
+def test_a_crawl_record_may_arrive_in_pieces(spark, tmp_path):
+    def deliver(record_id: int, day: int, **positions: int) -> list[tuple]:
+        time = datetime(2024, 1, day)
+        links = [(record_id, "A", dst, pos, time) for dst, pos in positions.items()]
+        table = merge_crawls(spark.createDataFrame(links, SCHEMAS["wiki_links"]), str(tmp_path))
+        return rows(table.select("record_id", "outlinks"))
+
+    deliver(1, day=1, X=1)
+    assert deliver(1, day=1, Y=2) == [(1, ["X", "Y"])]
+    assert deliver(2, day=2, Z=0) == [(2, ["Z"])]
+    assert deliver(1, day=3, Y=0) == [(1, ["Y", "X"])]
+    stored = sorted(tmp_path.rglob("*"))
+    assert deliver(1, day=1, Y=2) == [(1, ["Y", "X"])] and sorted(tmp_path.rglob("*")) == stored
