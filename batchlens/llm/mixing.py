@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.draws import unit_draw
 from batchlens.llm.batches import chunks, is_whitespace, raw_bytes, word_spans
-from batchlens.llm.corpus import doc_id, row_key, text
+from batchlens.llm.corpus import doc_id, numbered, row_key, text
 from batchlens.operators.lineage import spill
 from batchlens.operators.skew import lookup, number_rows, running_totals
 from batchlens.session import ship_package
@@ -51,8 +51,8 @@ def mix_counts(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """``(doc_id, source, size, source_size, target, copies)`` for every row; sizes are in words.
 
     A null or empty text has size 0, and the null source is a source like any other. Repeated rows
-    all count, and get the same number of copies. A draw depends only on the seed, the id (null or
-    not) and the text, so reruns and retried tasks agree.
+    all count. A draw depends only on the seed, the id (null or not) and the text, so reruns and
+    retried tasks agree.
     """
     documents = spill(_measures(docs, doc_id(), recipe))
     return _with_copies(documents, _plan(documents, recipe)).drop("key")
@@ -114,28 +114,39 @@ def _plan(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's target, its complete ``epochs``, and the ``cutoff`` key for one more copy.
 
     A document is taken if that brings the running sum nearer to what the epochs leave of the
-    target. Rows with one key, which are repeated rows, are taken or left together.
+    target. Repeated rows share a key; ``n_spare`` of those at the cut-off are not needed.
     """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     plan = _targets(documents, recipe).withColumns({"epochs": epochs, "source_key": _source_key()})
     rest = (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest")
-    draws = documents.groupBy(_source_key(), "key").agg(F.sum("size").alias("size"))
+    draws = documents.groupBy(_source_key(), "key").agg(
+        F.sum("size").alias("size"), F.count("*").alias("n_rows")
+    )
     summed = running_totals(draws, ["source_key"], ["key"], F.col("size"))
+    rows_over = (F.col("running_total") - F.col("rest")) * F.col("n_rows")
+    n_spare = F.greatest(F.ceil(F.try_divide(rows_over, "size") - 0.5), F.lit(0))
     cutoffs = (
         lookup(summed, plan.select("source_key", rest), ["source_key"])
-        .where((F.col("rest") > 0) & (F.col("running_total") - F.col("size") / 2 <= F.col("rest")))
+        .where((F.col("size") > 0) & (n_spare < F.col("n_rows")))
         .groupBy("source_key")
-        .agg(F.max("key").alias("cutoff"))
+        .agg(F.max("key").alias("cutoff"), F.sum(n_spare).alias("n_spare"))
     )
-    return spill(plan.join(cutoffs, "source_key", "left").fillna({"cutoff": -math.inf}))
+    no_draw = {"cutoff": -math.inf, "n_spare": 0}
+    return spill(plan.join(cutoffs, "source_key", "left").fillna(no_draw))
 
 
 def _with_copies(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Add the ``source_size``, the source's ``target`` and the ``copies`` that the mix takes."""
     keyed = documents.withColumn("source_key", _source_key())
-    planned = lookup(keyed, plan.drop("source"), ["source_key"], "left")
-    copies = F.coalesce(F.col("epochs") + (F.col("key") <= F.col("cutoff")).cast("int"), F.lit(0))
-    return planned.select(*documents.columns, "source_size", "target", copies.alias("copies"))
+    copies = F.col("epochs") + (F.col("key") <= F.col("cutoff")).cast("int")
+    rows = lookup(keyed, plan.drop("source"), ["source_key"], "left").withColumn("copies", copies)
+    if not plan.where("n_spare > 0").isEmpty():
+        is_tied = (F.col("key") == F.col("cutoff")) & (F.col("n_spare") > 0)
+        order = [F.xxhash64(F.to_json(F.struct(*documents.columns))), "row_number"]
+        tied = number_rows(numbered(rows.where(is_tied)), ["source_key"], order)
+        tied = tied.withColumn("copies", F.expr("copies - int(place <= n_spare)"))
+        rows = rows.where(~is_tied).unionByName(tied.select(rows.columns))
+    return rows.select(*documents.columns, "source_size", "target", "copies")
 
 
 def _source_key() -> Column:

@@ -56,6 +56,11 @@ def test_odd_rows_are_repeated_as_counted(spark):
     assert Counter((row.doc_id, row.source) for row in mixed.collect()) == repeated
 
 
+def test_a_source_of_one_repeated_row_meets_its_target(spark):
+    docs = docs_frame(spark, [(1, "two words", "web")] * 100, SCHEMA)
+    assert mix_documents(docs, queries.SOURCE_MIX).count() == 150
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_documents(docs_frame(spark, [], SCHEMA), queries.SOURCE_MIX).isEmpty()
 
