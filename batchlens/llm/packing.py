@@ -5,6 +5,7 @@ whose size depends on the sequence length alone. That gives the same tight resul
 any size. Spark then numbers the pieces of each length, and a piece's number tells its place.
 """
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -98,13 +99,18 @@ def minimum_slack_bins(
     fits a bin. The number of steps is therefore a small multiple of ``capacity``.
     """
     stock = {length: n for length, n in sorted(histogram.items(), reverse=True) if n}
+    # The least slack of a bin with an item of some length can only rise as items go. So it is
+    # worked out again only when, by its last known value, that length would be next.
+    queue = [(0, -length) for length in stock]
     while stock:
-        combination, slack = _fullest_combination(stock, capacity, taken=next(iter(stock)))
-        if slack and not always_longest:
-            other, other_slack = _fullest_combination(stock, capacity)
-            combination = other if other_slack < slack else combination
-            # No later bin can be fuller, so later searches may stop on getting this far.
-            capacity -= other_slack
+        known_slack, taken = queue[0][0], -queue[0][1]
+        if taken not in stock:
+            heapq.heappop(queue)
+            continue
+        combination, slack = _fullest_combination(stock, capacity, taken)
+        if slack > known_slack and not always_longest:
+            heapq.heapreplace(queue, (slack, -taken))
+            continue
         n_bins = min(stock[length] // n for length, n in combination.items())
         yield combination, n_bins
         for length, n in combination.items():
@@ -114,9 +120,9 @@ def minimum_slack_bins(
 
 
 def _fullest_combination(
-    stock: dict[int, int], capacity: int, taken: int = 0
+    stock: dict[int, int], capacity: int, taken: int
 ) -> tuple[Counter[int], int]:
-    """The fullest bin that has an item of the length ``taken``, if one is given, and its slack.
+    """The fullest bin that has an item of the length ``taken``, and its slack.
 
     Bit ``s`` of ``sums`` says that some of the items tried so far add up to ``s``. They are tried
     from long to short until the bin is full, which saves the short ones for the last gaps.
@@ -129,7 +135,7 @@ def _fullest_combination(
         if sums >> room:
             break
     filled = sums.bit_length() - 1
-    combination, left = Counter([taken] if taken else []), filled
+    combination, left = Counter([taken]), filled
     for sums_before, length, n in reversed(steps):
         if not sums_before >> left & 1:
             combination[length] += n
