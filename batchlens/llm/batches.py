@@ -1,8 +1,10 @@
 """Running numpy code on the Arrow batches of a DataFrame, in pieces of bounded size."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,10 @@ WHITESPACE = r"[\x20\x09-\x0D]"
 _CHUNK_BYTES = 1 << 20
 _ANY_WHITESPACE = re.compile(rb"\s")
 
+_Built = TypeVar("_Built")
+_kept: dict[Hashable, object] = {}
+_asked_for: set[Hashable] = set()
+
 
 def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **options) -> DataFrame:
     """Run ``task(batches, **options)`` on each partition."""
@@ -38,8 +44,24 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda table: task(table, **options), schema)
 
 
+def worker_cache(build: Callable[[Hashable], _Built]) -> Callable[[Hashable], _Built]:
+    """Keep what ``build`` returns from task to task, until a task does not ask for it."""
+
+    @wraps(build)
+    def cached(key: Hashable) -> _Built:
+        _asked_for.add((build, key))
+        if (build, key) not in _kept:
+            _kept[build, key] = build(key)
+        return _kept[build, key]
+
+    return cached
+
+
 def release_memory() -> None:
-    """Hand freed memory back to the system. Workers outlive their tasks, and would sit on it."""
+    """At the end of a task, hand back what it doesn't need. The worker would sit on it."""
+    for unused in _kept.keys() - _asked_for:
+        del _kept[unused]
+    _asked_for.clear()
     for pool in pa.default_memory_pool(), pa.system_memory_pool():
         pool.release_unused()
 

@@ -8,7 +8,6 @@ the harmless strings that are random too, such as a checksum or a UUID.
 import base64
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 
-from batchlens.llm.batches import Batches, chunks, map_batches
+from batchlens.llm.batches import Batches, chunks, map_batches, worker_cache
 from batchlens.llm.corpus import texts
 from batchlens.llm.tokenizer import Vocabulary
 
@@ -141,7 +140,7 @@ def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[done:]])
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def _encoding(ranks: Vocabulary) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks.content.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in lines}

@@ -8,7 +8,6 @@ pre-tokens in a row. A tokenizer for which a probe shows otherwise is given whol
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
@@ -19,7 +18,15 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from batchlens.llm.batches import as_bytes, binaries, bounds_of, chunks, is_whitespace, raw_bytes
+from batchlens.llm.batches import (
+    as_bytes,
+    binaries,
+    bounds_of,
+    chunks,
+    is_whitespace,
+    raw_bytes,
+    worker_cache,
+)
 from batchlens.llm.byte_table import ByteTable
 
 ID = np.dtype("<u4")
@@ -115,7 +122,7 @@ class Encoder:
         return pa.concat_arrays(encoded)
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def shared_encoder(vocabulary: Vocabulary) -> Encoder:
     """The encoder of this process, whose cache lasts from one task to the next."""
     return Encoder(vocabulary)

@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from batchlens.llm import queries
+from batchlens.llm.batches import release_memory
 from batchlens.llm.byte_table import ByteTable
 from batchlens.llm.token_counts import LengthTable, count_tokens, frequent_lengths
-from batchlens.llm.tokenizer import Encoder, Vocabulary
+from batchlens.llm.tokenizer import Encoder, Vocabulary, shared_encoder
 from tests.llm.corpora import ODD_DOCS, docs_frame, prose
 from tests.support import assert_rows, final_plan
 
@@ -53,6 +54,15 @@ def test_a_byte_table_holds_what_it_has_room_for(portions):
         assert table.get(pa.array([*both], pa.binary())).to_pylist() == [*map(held.get, both)]
 
 
+def test_a_worker_keeps_its_encoder_only_while_its_tasks_use_it(word_bpe):
+    encoder = shared_encoder(word_bpe)
+    release_memory()
+    assert shared_encoder(word_bpe) is encoder
+    release_memory()
+    release_memory()
+    assert shared_encoder(word_bpe) is not encoder
+
+
 def test_the_length_table_has_no_false_hits():
     known = [f"w{number}".encode() for number in range(3000)] + [b"a", b"long " * 20]
     lengths = np.arange(len(known)) % 700
