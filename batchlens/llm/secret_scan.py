@@ -22,13 +22,20 @@ from batchlens.llm.tokenizer import Vocabulary
 
 
 class _Rule(NamedTuple):
-    """A secret is the last group of a match, if it has ``min_length`` characters."""
+    """A match counts if its last group, the secret itself, has ``min_length`` characters."""
 
     kind: str
     pattern: str
     min_length: int = 0
 
 
+class _Finding(NamedTuple):
+    kind: str
+    start: int
+    end: int
+    secret_start: int
+
+
 _RULES = (
     _Rule(
         "assign",
@@ -65,12 +72,13 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 def scan_secrets(
     docs: DataFrame, ranks: Vocabulary, max_chars_per_token: float = 1.9, redact: bool = False
 ) -> DataFrame:
-    """``(doc_id, spans)`` for every row, and with ``redact`` its ``text`` with the spans replaced.
+    """``(doc_id, spans)`` for every row, and with ``redact`` its ``text`` without the secrets.
 
     ``ranks`` is a tiktoken rank file. A span has a ``kind``, a ``start`` and an exclusive ``end``
     in code points; they are ordered by start, then as in ``KINDS``:
 
-    - ``assign``: the value, of six or more characters, given to a name such as ``password``;
+    - ``assign``: a name such as ``password`` with its value of six or more characters, of which
+      only the value is redacted;
     - ``access``: a cloud access key id;
     - ``hex``: 24 or more lower-case hex digits;
     - ``random``: 20 or more characters that fail the token test and lie in no span of those kinds.
@@ -109,15 +117,16 @@ def _scan(batches: Batches, ranks: Vocabulary, max_chars_per_token: float, redac
         for row in np.flatnonzero(matches.any(axis=1)):
             text = chunk["text"][row].as_buffer().to_pybytes().decode(errors="replace")
             rules = [rule for rule, is_matched in zip(_RULES, matches[row]) if is_matched]
-            spans[row] = sorted(_spans(text, rules, is_random), key=lambda span: span[1])
-            redacted[row] = _redacted(text, spans[row]) if redact else None
+            findings = sorted(_findings(text, rules, is_random), key=lambda found: found.start)
+            spans[row] = [(found.kind, found.start, found.end) for found in findings]
+            redacted[row] = _redacted(text, findings) if redact else None
         columns = {"doc_id": chunk["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
         if redact:
             columns["text"] = pc.coalesce(pa.array(redacted, chunk["text"].type), chunk["text"])
         yield pa.record_batch(columns)
 
 
-def _spans(text: str, rules: list[_Rule], is_random) -> Iterator[tuple[str, int, int]]:
+def _findings(text: str, rules: list[_Rule], is_random) -> Iterator[_Finding]:
     covered = np.zeros(len(text), bool)
     for rule in rules:
         for match in re.finditer(rule.pattern, text, re.ASCII):
@@ -127,13 +136,13 @@ def _spans(text: str, rules: list[_Rule], is_random) -> Iterator[tuple[str, int,
             else:
                 is_secret = end - start >= rule.min_length
             if is_secret:
-                covered[start:end] = True
-                yield rule.kind, start, end
+                covered[match.start() : end] = True
+                yield _Finding(rule.kind, match.start(), end, secret_start=start)
 
 
-def _redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+def _redacted(text: str, findings: list[_Finding]) -> str:
     parts, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted((found.secret_start, found.end) for found in findings):
         if start >= done:
             parts += [text[done:start], "[SECRET]"]
         done = max(done, end)

@@ -28,7 +28,7 @@ SHAPES = [
 
 def shaped_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, min_length in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
@@ -76,6 +76,11 @@ def test_overlapping_spans_are_redacted_once(scan):
     assert redacted == ["token=[SECRET] and [SECRET].", "clean", ""]
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(scan):
+    [row] = scan([(1, "é password: 'hunter22'")], redact=True)
+    assert (row.spans, row.text) == ([("assign", 2, 21)], "é password: '[SECRET]'")
+
+
 def test_an_empty_table_has_no_secrets(scan):
     assert scan([]) == []
 
