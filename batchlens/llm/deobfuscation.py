@@ -45,7 +45,7 @@ LOOKALIKES = {
     "€": "e",
 }
 # What is put between the letters of a word: signs, the soft hyphen and characters without width.
-SEPARATORS = " .-_*/~­​‌‍⁠"
+SEPARATORS = " .-_*/~\u00ad\u200b\u200c\u200d\u2060"
 
 # The channel's costs, as negative log probabilities.
 _LOOKALIKE = 1.5
