@@ -37,3 +37,8 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.n
     lanes = _read_lanes(data, np.repeat(starts, n_lanes) + skipped, left)
     terms = mix(mix(lanes) + left.astype(np.uint64) * _STEP)
     return np.add.reduceat(terms, bounds_of(n_lanes)[:-1])
+
+
+def tagged(keys: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """One 64-bit value for each pair of a key and a number."""
+    return keys + mix(tags.astype(np.uint64)).view(np.int64)

@@ -6,12 +6,13 @@ cover position. So it is enough to hash an anchor, a period shorter than the win
 positions. Anchors that occur in two documents are extended to all windows around them, and those
 windows are compared.
 
-Hashes are compared in buckets whose number grows with the corpus. Each chunk of documents settles
-its own repeats first and sends one witness per hash, so a passage in a third of all documents
-loads no bucket much. Windows are equal if their bucket and 64 more bits of their hash are.
+Both comparisons are made by :mod:`batchlens.llm.repeated_hashes`, in buckets whose number grows with
+the corpus. Windows are equal if their bucket and 64 more bits of their hash are.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import combinations, count
 from typing import NamedTuple
 
@@ -28,20 +29,23 @@ from batchlens.llm.batches import (
     chunks,
     is_whitespace,
     map_batches,
-    map_groups,
     places_within,
     raw_bytes,
-    run_starts,
     word_spans,
 )
 from batchlens.llm.corpus import texts
-from batchlens.llm.hashing import hash_slices, mix, odd_multipliers
+from batchlens.llm.hashing import hash_slices, mix, odd_multipliers, tagged
+from batchlens.llm.repeated_hashes import Hashes, Network, repeated_keys
 
 _CHUNK_BYTES = 3 << 20
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 13, period: int = 7, bucket_bytes: int = 16 << 20
+    docs: DataFrame,
+    window: int = 13,
+    period: int = 7,
+    bucket_bytes: int = 16 << 20,
+    max_fan_out: int = 1 << 14,
 ) -> DataFrame:
     """``(doc_id, text, n_words, n_removed)`` for every row, with repeated passages cut out.
 
@@ -50,7 +54,8 @@ def remove_repeats(
     document stay, as do those among rows that share an id. A row with a null id neither loses
     words nor takes any from others. A null text comes back empty.
 
-    There is a bucket for every ``bucket_bytes`` of text. The texts are shuffled once.
+    There is a bucket for every ``bucket_bytes`` of text, and more than ``max_fan_out`` of them are
+    reached in several hops. Neither changes the result. The texts are shuffled once.
     """
     if not 1 <= period <= window:
         raise ValueError("The period must be between 1 and the length of the window.")
@@ -58,10 +63,12 @@ def remove_repeats(
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_partitions)
-    scheme = _Scheme(window, period, difference_cover(period), n_buckets)
-    shared_anchors = _keys_by_document(rows, _anchors, "int", scheme, of_first_too=True)
+    network = Network.reaching(n_buckets, max_fan_out)
+    scheme = _Scheme(window, period, difference_cover(period))
+    anchors, extensions = partial(_anchors, scheme=scheme), partial(_extensions, scheme=scheme)
+    shared_anchors = repeated_keys(rows, anchors, "int", network, of_first_too=True)
     anchored = rows.join(shared_anchors, "doc_id", "left")
-    late_windows = _keys_by_document(anchored, _extensions, "bigint", scheme, of_first_too=False)
+    late_windows = repeated_keys(anchored, extensions, "bigint", network, of_first_too=False)
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
     return map_batches(rows.join(late_windows, "doc_id", "left"), _cut, schema, scheme=scheme)
 
@@ -79,7 +86,6 @@ class _Scheme(NamedTuple):
     window: int
     period: int
     cover: tuple[int, ...]
-    n_buckets: int
 
     @property
     def anchor(self) -> int:
@@ -117,8 +123,8 @@ class _Words:
     def listed(self, firsts: np.ndarray, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
         """Those of ``firsts`` whose key is in their own document's list."""
         rows = pc.list_parent_indices(lists).to_numpy()
-        wanted = pa.array(_tagged(pc.list_flatten(lists).to_numpy(), rows))
-        found = pc.is_in(pa.array(_tagged(keys, self.rows[firsts])), wanted)
+        wanted = pa.array(tagged(pc.list_flatten(lists).to_numpy(), rows))
+        found = pc.is_in(pa.array(tagged(keys, self.rows[firsts])), wanted)
         return firsts[found.to_numpy(zero_copy_only=False)]
 
     def covered(self, firsts: np.ndarray, length: int) -> np.ndarray:
@@ -129,34 +135,15 @@ class _Words:
         return inside
 
 
-def _keys_by_document(
-    rows: DataFrame, task, key_type: str, scheme: _Scheme, of_first_too: bool
-) -> DataFrame:
-    """``(doc_id, keys)``: the keys from ``task`` that an earlier, or any other, document has."""
-    schema = f"bucket bigint, settled boolean, keys array<{key_type}>, doc_ids array<bigint>"
-    # A task that is run again after the loss of an executor must pick the same witnesses.
-    ordered = rows.sortWithinPartitions("doc_id", "text")
-    entries = map_batches(ordered, task, schema, scheme=scheme, of_first_too=of_first_too)
-    found = map_groups(
-        entries,
-        ["bucket", "settled"],
-        _settle_bucket,
-        f"doc_id bigint, key {key_type}",
-        of_first_too=of_first_too,
-    )
-    return found.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-
-
-def _anchors(batches: Batches, scheme: _Scheme, of_first_too: bool) -> Batches:
+def _anchors(batches: Batches, scheme: _Scheme) -> Iterator[Hashes]:
     """Keys of 32 bits will do for anchors, since a false match is only extended in vain."""
     for chunk in chunks(batches, n_bytes=_CHUNK_BYTES):
         words = _Words(chunk)
         firsts, hashes = words.anchors(scheme)
-        keys, doc_ids = hashes.astype(np.int32), words.doc_ids[firsts]
-        yield from _entries(keys, hashes >> 32, doc_ids, scheme.n_buckets, of_first_too)
+        yield Hashes(hashes.astype(np.int32), hashes >> 32, words.doc_ids[firsts])
 
 
-def _extensions(batches: Batches, scheme: _Scheme, of_first_too: bool) -> Batches:
+def _extensions(batches: Batches, scheme: _Scheme) -> Iterator[Hashes]:
     """The windows that contain a shared anchor."""
     anchored = (batch.filter(batch["keys"].is_valid()) for batch in batches)
     for chunk in chunks(anchored, n_bytes=_CHUNK_BYTES):
@@ -166,7 +153,7 @@ def _extensions(batches: Batches, scheme: _Scheme, of_first_too: bool) -> Batche
         in_reach = words.covered(shared - scheme.period + 1, scheme.period)
         firsts = np.flatnonzero(in_reach & (words.room >= scheme.window))
         keys, routes = (words.hash_runs(firsts, scheme.window, seed) for seed in (1, 2))
-        yield from _entries(keys, routes, words.doc_ids[firsts], scheme.n_buckets, of_first_too)
+        yield Hashes(keys, routes, words.doc_ids[firsts])
 
 
 def _cut(batches: Batches, scheme: _Scheme) -> Batches:
@@ -188,50 +175,3 @@ def _cut(batches: Batches, scheme: _Scheme) -> Batches:
                 "n_removed": np.diff(bounds_of(removed)[words.bounds]),
             }
         )
-
-
-def _entries(keys, routes, doc_ids, n_buckets: int, of_first_too: bool) -> Batches:
-    """One witness per hash for its bucket, and what the chunk settles itself, dealt out evenly."""
-    buckets = routes % n_buckets
-    witnesses, settled = _compare(doc_ids, of_first_too, keys, buckets)
-    yield _by_bucket(buckets[witnesses], False, keys[witnesses], doc_ids[witnesses])
-    keys, doc_ids = keys[settled], doc_ids[settled]
-    yield _by_bucket(_tagged(keys, doc_ids) % n_buckets, True, keys, doc_ids)
-
-
-def _settle_bucket(entries: pa.Table, of_first_too: bool) -> pa.Table:
-    keys, doc_ids = (pc.list_flatten(entries[name]).to_numpy() for name in ("keys", "doc_ids"))
-    if not entries["settled"][0].as_py():
-        _, repeated = _compare(doc_ids, of_first_too, keys)
-        keys, doc_ids = keys[repeated], doc_ids[repeated]
-    return pa.table({"doc_id": doc_ids, "key": keys})
-
-
-def _compare(doc_ids, of_first_too: bool, *hash_parts) -> tuple[np.ndarray, np.ndarray]:
-    """Which entry is the earliest of each hash, and which entries are repeats across documents."""
-    order = np.lexsort((doc_ids, *hash_parts))
-    is_first = run_starts(*(part[order] for part in hash_parts))
-    ids, groups = doc_ids[order], np.cumsum(is_first) - 1
-    later = ids[np.roll(is_first, -1)][groups] if of_first_too else ids
-    witnesses, repeated = np.empty((2, len(order)), bool)
-    witnesses[order], repeated[order] = is_first, later > ids[is_first][groups]
-    return witnesses, repeated
-
-
-def _by_bucket(buckets, settled: bool, keys, doc_ids) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(run_starts(buckets[order]))
-    offsets = np.append(firsts, len(order)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[firsts]],
-            "settled": np.full(len(firsts), settled),
-            "keys": pa.ListArray.from_arrays(offsets, keys[order]),
-            "doc_ids": pa.ListArray.from_arrays(offsets, doc_ids[order]),
-        }
-    )
-
-
-def _tagged(keys: np.ndarray, tags: np.ndarray) -> np.ndarray:
-    """One 64-bit value for each pair of a key and a number."""
-    return keys + mix(tags.astype(np.uint64)).view(np.int64)

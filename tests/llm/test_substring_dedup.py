@@ -4,6 +4,7 @@ import random
 import pytest
 
 from batchlens.llm import queries
+from batchlens.llm.repeated_hashes import Network
 from batchlens.llm.substring_dedup import difference_cover, remove_repeats
 from tests.llm.corpora import ODD_DOCS, VERY_LONG, docs_frame, prose
 from tests.support import assert_rows, final_plan
@@ -64,6 +65,22 @@ def test_texts_of_two_words_with_repeats_everywhere(spread_out, window, period):
     assert_as_brute_force(cut, docs, window)
 
 
+@pytest.mark.parametrize("max_fan_out", [3, 5])
+def test_hashes_that_travel_in_hops_still_meet(spread_out, max_fan_out):
+    draw = random.Random(max_fan_out)
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(120)]
+    docs = [*ODD_DOCS[:-1], *((draw.randrange(100), text) for text in texts)]
+    cut = remove_repeats(docs_frame(spread_out, docs), bucket_bytes=500, max_fan_out=max_fan_out)
+    assert_as_brute_force(cut, docs, 13)
+    assert final_plan(cut).count("FlatMapGroupsInArrow") > 2
+
+
+def test_hops_are_added_only_as_the_buckets_multiply():
+    assert Network.reaching(1, 1 << 14) == (1, 1)
+    assert Network.reaching(2000, 1 << 14) == (2000, 1)
+    assert Network.reaching(6_000_000, 1 << 14) == (2450, 2)
+
+
 def test_the_rest_of_a_text_keeps_its_layout(spark):
     docs = [(1, "a b c"), (2, " Title\n\na  b\tc\nNew\n line "), (3, "x a b c\n")]
     cut = remove_repeats(docs_frame(spark, docs), window=3, period=2).select("doc_id", "text")
