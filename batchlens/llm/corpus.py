@@ -57,9 +57,9 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text()).alias("text_hash")).alias("row_key")
 
 
-def numbered(rows: DataFrame) -> DataFrame:
+def numbered(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store the rows with a ``row_number`` that tells even repeated rows apart."""
-    return spill(rows.withColumn("row_number", F.monotonically_increasing_id()))
+    return spill(rows.withColumn("row_number", F.monotonically_increasing_id()), compression)
 
 
 def elect(members: DataFrame, group: Sequence[str], *preferences: Column) -> DataFrame:

@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from batchlens.llm import stream_vbyte
 from batchlens.llm.batches import Batches, binaries, bounds_of, chunks, map_batches, raw_bytes
-from batchlens.llm.corpus import texts
+from batchlens.llm.corpus import numbered, texts
 from batchlens.llm.tokenizer import ID, Encoder, Vocabulary, shared_encoder
-from batchlens.operators.lineage import spill
 from batchlens.session import scratch_scope
 from batchlens.sources import files
 
@@ -47,7 +46,8 @@ def write_token_files(
     """Write every row's ids and ``end_id`` to a new folder, in ascending order of ``doc_id``.
 
     A null or empty text is just ``end_id``. Null ids come first, and rows that share an id are
-    all written, in a fixed order. A shard ends with the document that takes it to ``shard_tokens``.
+    all written, in a fixed order and by many tasks if they are many. A shard ends with the document
+    that takes it to ``shard_tokens``.
 
     The corpus is tokenized once and shuffled once. Shards appear whole under fixed names, so a
     retried task just writes the same files again. Executors reach ``path`` through PyArrow.
@@ -59,10 +59,12 @@ def write_token_files(
     with scratch_scope(spark):
         options = {"vocabulary": vocabulary, "end_id": end_id, "id_type": id_type}
         encoded = map_batches(texts(docs), _encode, "doc_id bigint, ids binary", **options)
-        encoded = spill(encoded, compression="zstd")
+        encoded = numbered(encoded.withColumn("checksum", F.xxhash64("ids")), compression="zstd")
+        # Only rows that are alike are told apart by their number, so the order is always the same.
+        order = "doc_id", "checksum", "row_number"
         id_of_rank = _by_frequency(encoded, n_ids, id_type)
         written = map_batches(
-            encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids"),
+            encoded.repartitionByRange(*order).sortWithinPartitions(*order),
             _write_part,
             "part int, n_shards int, n_tokens bigint",
             folder=files.make_folder(spark, path),

@@ -60,6 +60,17 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, byte_bpe,
         read_token_files(spark, str(folder))
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_many_repeats_of_one_row_are_written_by_many_tasks(spread_out, tmp_path, byte_bpe, hot_id):
+    folder = tmp_path / "tokens"
+    docs = docs_frame(spread_out, [(hot_id, "the")] * 400)
+    write_token_files(docs, byte_bpe, str(folder), end_id=2)
+    parts = json.loads((folder / "_manifest.json").read_text())["parts"]
+    assert max(part["n_tokens"] for part in parts) < 400
+    stored = read_token_files(spread_out, str(folder)).drop("ids")
+    assert_rows(stored, [(hot_id, start, 2) for start in range(0, 800, 2)])
+
+
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path, byte_bpe):
     write_token_files(docs_frame(spark, []), byte_bpe, str(tmp_path / "none"), end_id=2)
     assert read_token_files(spark, str(tmp_path / "none")).isEmpty()
