@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.functions.draws import unit_draw
 from batchlens.llm.batches import (
     Batches,
     chunks,
@@ -35,7 +36,7 @@ from batchlens.llm.character_model import (
 from batchlens.llm.corpus import doc_id, text, texts
 from batchlens.llm.deobfuscation import Restorer
 from batchlens.llm.hashing import hash_slices
-from batchlens.operators.lineage import spill
+from batchlens.operators.lineage import measured, spill
 from batchlens.operators.skew import broadcast_if_small
 from batchlens.session import scratch_scope, ship_package
 
@@ -61,18 +62,11 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all ``docs``, and toxic terms from those that ``labels`` covers.
 
-    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. At most ``max_labels`` ids are used, drawn by
-    a hash. Rows with a null are ignored, and an id with both labels is toxic. The ``max_terms``
-    terms that lean most clearly to toxic documents get a weight. Without any toxic example, every
-    score is 0.
+    The examples are the :func:`labelled_texts`. The ``max_terms`` terms that lean most clearly to
+    toxic ones get a weight. Without any toxic example, every score is 0.
     """
-    known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
-    drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_labels)
-    labelled = texts(docs).join(broadcast_if_small(drawn, max_labels), "doc_id")
     with scratch_scope(docs.sparkSession):
-        # Copies of one text are no further evidence against its words.
-        distinct = spill(labelled.select("toxic", "text").distinct())
+        distinct = labelled_texts(docs, labels, max_labels)
         counts = with_emphasis(count_grams(docs), count_grams(distinct.where("toxic")))
         characters = CharacterModel.from_counts(counts)
         shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -90,6 +84,21 @@ def fit_toxicity_model(
     return ToxicityModel(characters, leaning, weights, base)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """The distinct ``(toxic, text)`` of at most ``max_labels`` labelled ids, drawn by a hash.
+
+    ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Rows with a null are ignored, and an id with
+    both labels is toxic. If many texts share an id, about ``max_labels`` texts are drawn in turn.
+    """
+    known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna()
+    drawn = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
+    drawn = drawn.orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    labelled = texts(docs).join(broadcast_if_small(drawn, max_labels), "doc_id")
+    # Copies of one text are no further evidence against its words.
+    distinct, size = measured(spill, labelled.select("toxic", "text").distinct(), n=F.count("*"))
+    return distinct.where(unit_draw(F.col("text"), 0) * size["n"] < max_labels)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, from 0 to 1 and from its text alone.
 

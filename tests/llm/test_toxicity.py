@@ -7,7 +7,13 @@ import pytest
 
 from batchlens.llm import queries
 from batchlens.llm.character_model import N_SYMBOLS
-from batchlens.llm.toxicity import drop_toxic, fit_toxicity_model, restore_texts, score_toxicity
+from batchlens.llm.toxicity import (
+    drop_toxic,
+    fit_toxicity_model,
+    labelled_texts,
+    restore_texts,
+    score_toxicity,
+)
 from tests.llm.corpora import ODD_DOCS, VERY_LONG, docs_frame, prose
 
 # The insults and their deliberately corrupted spellings are made up for the tests.
@@ -73,6 +79,13 @@ def test_without_toxic_examples_nothing_is_toxic(spark, corpus):
     assert [row.score for row in score_toxicity(docs, untaught).collect()] == [0] * len(corpus)
 
 
+def test_the_examples_stay_few_if_many_texts_share_an_id(spark):
+    docs = docs_frame(spark, [(1, f"text {number}") for number in range(2000)])
+    labels = docs_frame(spark, [(1, 1)], LABELS)
+    assert 70 <= labelled_texts(docs, labels, max_labels=100).count() <= 130
+    assert labelled_texts(docs, labels, max_labels=2000).count() == 2000
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_data):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, medium_data).collect()}
     for doc_id, row in scores.items():
