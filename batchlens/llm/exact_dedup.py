@@ -55,8 +55,12 @@ def _bare_text() -> Column:
     return F.regexp_replace(text(), WHITESPACE + "+", "")
 
 
+def _digest(bare: Column) -> Column:
+    return F.sha2(bare, 256).alias("text_sha256")
+
+
 def _digests(docs: DataFrame) -> DataFrame:
-    return spill(docs.select(row_key(), F.sha2(_bare_text(), 256).alias("text_sha256")))
+    return spill(docs.select(row_key(), _digest(_bare_text())))
 
 
 def _suspects(digests: DataFrame, spare_bits: int) -> DataFrame:
@@ -76,11 +80,18 @@ def _suspects(digests: DataFrame, spare_bits: int) -> DataFrame:
 
 
 def _compare(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Group the suspects by their bytes, and choose the row that stays of each group."""
+    """Group the suspects by their bytes, and choose the row that stays of each group.
+
+    Copies collapse within their task before the bytes are shuffled. Once that comparison has shown
+    each digest to stand for one text, the rows are chosen without moving the texts again.
+    """
     routed = docs.select(row_key(), text()).join(suspects, "row_key", "left_semi")
     bare = routed.select("row_key", F.length("text").alias("n_chars"), _bare_text().alias("bare"))
-    members = numbered(bare.withColumn("text_sha256", F.sha2("bare", 256)))
-    return elect(members, ["text_sha256", "bare"], -F.col("n_chars"))
+    members = numbered(bare.select("*", _digest(F.col("bare"))))
+    variants = members.groupBy("text_sha256").agg(F.count_distinct("bare").alias("n_texts"))
+    is_verified = variants.where("n_texts > 1").count() == 0
+    group = ["text_sha256"] if is_verified else ["text_sha256", "bare"]
+    return elect(members, group, -F.col("n_chars"))
 
 
 def _count(batches: Batches, bits: int) -> Batches:

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from batchlens.llm import queries
+from batchlens.llm import exact_dedup, queries
 from batchlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from batchlens.llm.quotient_filter import CountingQuotientFilter
 from tests.llm.assertions import assert_matches_statement
@@ -57,6 +58,12 @@ def test_only_equal_bytes_are_grouped(spark, spare_bits):
     assert_rows(exact_duplicates(docs_frame(spark, CORPUS), spare_bits), brute_force(CORPUS))
 
 
+def test_bytes_decide_even_if_all_digests_collide(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda _: F.lit("0" * 64).alias("text_sha256"))
+    found = exact_duplicates(docs_frame(spark, CORPUS)).drop("text_sha256")
+    assert_rows(found, [row[:-1] for row in brute_force(CORPUS)])
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = docs_frame(spark, CORPUS)
     kept = drop_exact_duplicates(docs)
