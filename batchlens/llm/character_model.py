@@ -51,13 +51,12 @@ class Characters(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
-    """The negative log probability of every n-gram, and that above which one is surprising."""
+    """The negative log probability of every n-gram."""
 
     costs: np.ndarray
-    surprise: float
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, surprising_share: float = 5e-4) -> Self:
+    def from_counts(cls, counts: np.ndarray) -> Self:
         """Smooth by Witten and Bell: the more kinds follow a context, the less it is trusted."""
         counts = np.concatenate([[0.0], counts[1:]])
         probabilities = np.full(N_SYMBOLS, 1 / N_SYMBOLS)
@@ -69,9 +68,7 @@ class CharacterModel(NamedTuple):
         costs = -np.log(probabilities).ravel().astype(np.float32)
         # Between words, one boundary follows another for free.
         costs[0] = 0
-        dearest_first = np.argsort(-costs, kind="stable")
-        limit = np.searchsorted(np.cumsum(counts[dearest_first]), surprising_share * counts.sum())
-        return cls(costs, float(costs[dearest_first[limit]]))
+        return cls(costs)
 
 
 def count_grams(docs: DataFrame) -> np.ndarray:

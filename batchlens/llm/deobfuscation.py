@@ -4,8 +4,9 @@ Each written character has a few readings: itself, a letter that it resembles, o
 repeats the one before or splits a word. The channel gives each reading a cost, the character model
 gives one to the resulting spelling, and Viterbi's algorithm finds the cheapest path.
 
-Most words have no sign of disguise and a spelling that the model expects. Array operations pass
-over those, so that only the doubtful stretches of a text are decoded one character at a time.
+Array operations prove of most characters that the cheapest path keeps them, however their
+neighbours are read. Only the stretches around the others are decoded one character at a time, and
+the result is that of decoding the whole text.
 """
 
 import re
@@ -15,11 +16,12 @@ from functools import cache, lru_cache
 
 import numpy as np
 
-from batchlens.llm.batches import bounds_of, word_spans
+from batchlens.llm.batches import bounds_of, places_within, word_spans
 from batchlens.llm.character_model import (
     BOUNDARY,
     N_GRAMS,
     N_SYMBOLS,
+    ORDER,
     CharacterModel,
     Characters,
     symbol_table,
@@ -55,7 +57,12 @@ _SPACED_OUT, _SPLIT_BY_SIGN, _SPLIT_BY_SPACE = 0.5, 3.0, 6.0
 
 _PIECES = re.compile(rf"(?P<word>(?:[^\W_]|[{re.escape(''.join(LOOKALIKES))}])+)|.", re.DOTALL)
 _CACHED_STRETCHES, _LONGEST_CACHED = 100_000, 64
-_OTHER, _LOOKALIKE_KIND, _SEPARATOR_KIND = range(3)
+_OTHER, _SEPARATOR, _LETTER, _DIGIT_OR_SIGN = range(4)
+
+# A proof looks so many characters to each side. Where that is not enough, the decoder decides.
+_PROOF_REACH = 6
+_PROOFS_AT_ONCE = 1 << 14
+_ROUNDING_MARGIN = 1e-3
 
 Reading = tuple[str, float]
 
@@ -103,42 +110,63 @@ class Restorer:
         return "".join(reversed(chars))
 
     def _doubtful_stretches(self, texts: Characters) -> tuple[np.ndarray, np.ndarray]:
-        """Words with a lookalike, a tripled letter or a surprising spelling, and spaced letters.
+        """The stretches in which a reading other than the written one may be the cheapest.
 
-        A surprising word takes its neighbours along, since it may be a part of one of them.
+        They lie between word boundaries that the cheapest path keeps. The model's context starts
+        anew at those, so each stretch can be decoded by itself.
         """
-        points, kinds, is_letter = texts.points, _kinds()[texts.points], texts.symbols != BOUNDARY
-        is_lookalike = kinds == _LOOKALIKE_KIND
-        in_word = is_letter | (is_lookalike & (points != ord("!")))
-        in_word[:-1] |= is_lookalike[:-1] & in_word[1:]
-        starts, ends = word_spans(in_word, texts.offsets)
-
-        def has(places: np.ndarray) -> np.ndarray:
-            found = np.zeros(len(starts), bool)
-            found[np.searchsorted(starts, np.flatnonzero(places), side="right") - 1] = True
-            return found
-
-        surprising = has(self._model.costs[texts.grams()] > self._model.surprise)
-        tripled = has(in_word[:-2] & (points[:-2] == points[1:-1]) & (points[:-2] == points[2:]))
-        mixed = has(in_word[:-1] & in_word[1:] & (is_letter[:-1] != is_letter[1:]))
-        single = ends - starts == 1
-        adjacent = (starts[1:] == ends[:-1] + 1) & (kinds[ends[:-1]] == _SEPARATOR_KIND)
-        bound = np.zeros(len(starts) + 1, bool)
-        bound[1:-1] = adjacent & (single[:-1] & single[1:] | surprising[:-1] | surprising[1:])
-        doubtful = surprising | tripled | mixed | bound[:-1] | bound[1:]
-        return starts[doubtful & ~bound[:-1]], ends[doubtful & ~bound[1:]]
+        kinds = _kinds()[texts.points]
+        is_sign, prices = kinds == _DIGIT_OR_SIGN, _deletion_prices(texts.points, kinds)
+        doubtful = is_sign | (prices > 0)
+        # What the first pass proves leaves fewer readings of the neighbours for the second.
+        for _ in range(2):
+            unproven = np.flatnonzero(doubtful & ~is_sign)
+            for first in range(0, len(unproven), _PROOFS_AT_ONCE):
+                at = unproven[first : first + _PROOFS_AT_ONCE]
+                savings = self._greatest_savings(texts.symbols, doubtful, is_sign, at)
+                doubtful[at] = savings > prices[at] - _ROUNDING_MARGIN
+        starts, ends = word_spans(doubtful | (kinds == _LETTER), texts.offsets)
+        chosen = np.logical_or.reduceat(doubtful, starts)
+        return starts[chosen], ends[chosen]
+
+    def _greatest_savings(
+        self, symbols: np.ndarray, doubtful: np.ndarray, is_sign: np.ndarray, at: np.ndarray
+    ) -> np.ndarray:
+        """For each place, a bound on what any path saves in spelling by deleting its character."""
+        left, contexts, left_known = _neighbours(symbols, doubtful, is_sign, at, -1)
+        right, sequels, right_known = _neighbours(symbols, doubtful, is_sign, at, 1)
+        known, n_sequels = left_known & right_known, np.bincount(right, minlength=len(at))
+        n_pairs = (n_sequels * known)[left]
+        owners, without = np.repeat(left, n_pairs), np.repeat(contexts, n_pairs)
+        sequels = sequels[np.argsort(right, kind="stable")]
+        sequels = sequels[bounds_of(n_sequels)[owners] + places_within(n_pairs)]
+
+        def spell(context: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            gram = context * N_SYMBOLS + symbol
+            return self._model.costs[gram], (gram & N_GRAMS // N_SYMBOLS - 1) * (symbol != BOUNDARY)
+
+        savings, within = spell(without, symbols[at][owners])
+        for _ in range(ORDER - 1):
+            symbol, sequels = sequels & N_SYMBOLS - 1, sequels // N_SYMBOLS
+            cost_within, within = spell(within, symbol)
+            cost_without, without = spell(without, symbol)
+            savings += cost_within - cost_without
+        greatest = np.where(known, -np.inf, np.inf).astype(savings.dtype)
+        np.maximum.at(greatest, owners, savings)
+        return greatest
 
 
 def lattice(stretch: str) -> Iterator[list[Reading]]:
     """For each character, its readings with their costs in the channel."""
     pieces = list(_PIECES.finditer(stretch))
     single = [False, *(len(piece["word"] or "") == 1 for piece in pieces), False]
-    spacing = [single[at] and single[at + 2] for at in range(len(pieces))] + [False]
+    separates = [piece[0] in SEPARATORS for piece in pieces] + [False]
+    spacing = [is_gap and single[at] and single[at + 2] for at, is_gap in enumerate(separates)]
     for at, piece in enumerate(pieces):
         if word := piece["word"]:
             is_disguise = any(map(str.isalpha, word)) or spacing[at - 1] or spacing[at + 1]
             yield from _word_readings(word) if is_disguise else ([(char, 0.0)] for char in word)
-        elif piece[0] in SEPARATORS:
+        elif separates[at]:
             split = _SPLIT_BY_SPACE if piece[0] == " " else _SPLIT_BY_SIGN
             yield [(piece[0], 0.0), ("", _SPACED_OUT if spacing[at] else split)]
         else:
@@ -158,9 +186,50 @@ def _word_readings(word: str) -> Iterator[list[Reading]]:
         yield readings
 
 
+def _deletion_prices(points: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """What :func:`lattice` charges for deleting each letter or separator, or 0 if it must stay."""
+    prices, in_word = np.zeros(len(points), np.float32), kinds >= _LETTER
+    single = in_word & ~np.roll(in_word, 1) & ~np.roll(in_word, -1)
+    at = np.flatnonzero(kinds == _SEPARATOR)
+    prices[at] = np.where(points[at] == ord(" "), _SPLIT_BY_SPACE, _SPLIT_BY_SIGN)
+    prices[at[single[at - 1] & single[at + 1]]] = _SPACED_OUT
+    at = np.flatnonzero((kinds[1:] == _LETTER) & (points[1:] == points[:-1])) + 1
+    is_stretched = (points[at - 2] == points[at]) | (points[at + 1] == points[at])
+    prices[at] = np.where(is_stretched, _STRETCHED, _DOUBLED)
+    return prices
+
+
+def _neighbours(
+    symbols: np.ndarray, doubtful: np.ndarray, is_sign: np.ndarray, at: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ways to read the symbols that share an n-gram with each place, on one side of it.
+
+    Returned are each way's index in ``at``, its symbols as a number with the nearest one lowest,
+    and for each place whether those are all its ways. They are not if a digit or sign is met.
+    """
+    owners, known, ways = np.arange(len(at)), np.ones(len(at), bool), []
+    numbers, weights = np.zeros(len(at), np.int32), np.ones(len(at), np.int32)
+    for distance in range(1, _PROOF_REACH + 1):
+        places = at[owners] + step * distance
+        known[owners[is_sign[places]]] = False
+        symbol, deleted = symbols[places], np.flatnonzero(doubtful[places])
+        read = numbers + weights * symbol
+        is_whole = (symbol == BOUNDARY) | (weights == N_SYMBOLS ** (ORDER - 2))
+        whole, partial = np.flatnonzero(is_whole), np.flatnonzero(~is_whole)
+        ways.append((owners[whole], read[whole]))
+        owners = np.append(owners[partial], owners[deleted])
+        numbers = np.append(read[partial], numbers[deleted])
+        weights = np.append(weights[partial] * N_SYMBOLS, weights[deleted])
+    known[owners] = False
+    return *map(np.concatenate, zip(*ways)), known
+
+
 @cache
 def _kinds() -> np.ndarray:
-    table = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    table[list(map(ord, LOOKALIKES))] = _LOOKALIKE_KIND
-    table[list(map(ord, SEPARATORS))] = _SEPARATOR_KIND
+    chars = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    table = np.full(len(chars), _OTHER, np.uint8)
+    table[np.strings.isalnum(chars)] = _DIGIT_OR_SIGN
+    table[symbol_table() != BOUNDARY] = _LETTER
+    table[list(map(ord, LOOKALIKES))] = _DIGIT_OR_SIGN
+    table[list(map(ord, SEPARATORS))] = _SEPARATOR
     return table

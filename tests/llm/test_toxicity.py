@@ -2,11 +2,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from batchlens.llm import queries
-from batchlens.llm.character_model import N_SYMBOLS
+from batchlens.llm.character_model import N_GRAMS, N_SYMBOLS, CharacterModel, Characters
+from batchlens.llm.deobfuscation import Restorer
 from batchlens.llm.toxicity import (
     drop_toxic,
     fit_toxicity_model,
@@ -59,6 +61,35 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert [row.text for row in restored] == meant
 
 
+def restorer_of(corpus: str) -> Restorer:
+    counts = np.bincount(Characters.of(pa.array([corpus])).grams(), minlength=N_GRAMS)
+    return Restorer(CharacterModel.from_counts(counts))
+
+
+def test_one_doubled_letter_or_split_is_undone_even_if_the_corpus_has_such_spellings():
+    # Deliberately corrupted text, made up for the test.
+    written, meant = "sstupid, looser, c.lown, lo.ser", "stupid, loser, clown, loser"
+    restorer = restorer_of(f"{meant} " * 2000 + f"{written} " * 10 + prose(0, 2000))
+    assert restorer.restore(Characters.of(pa.array([written]))).string == meant + "\n"
+
+
+def test_restoring_gives_the_cheapest_reading_of_the_whole_text():
+    # Deliberately corrupted text, made up for the test.
+    draw, signs = random.Random(0), [*" .-_,\n\u200b!10$²", ". ", " " * 8]
+    restorer = restorer_of(" ".join([prose(0, 3000), *INSULTS * 500, *"ai" * 500]))
+
+    def corrupted(char: str) -> str:
+        return draw.choice([2 * char, 5 * char, draw.choice(signs), char + draw.choice(signs)])
+
+    texts = ["", " ", "aa", "1,1", "4 1"]
+    for seed in range(1500):
+        plain, rate = f"{prose(seed, 3)} {draw.choice(INSULTS)} {prose(-seed, 2)}", seed % 10 / 10
+        texts.append("".join(corrupted(char) if draw.random() < rate else char for char in plain))
+    restored = restorer.restore(Characters.of(pa.array(texts)))
+    for text, start, end in zip(texts, restored.offsets, restored.offsets[1:]):
+        assert restored.string[start : end - 1] == restorer.decode(text)
+
+
 def test_disguised_and_buried_insults_go_and_odd_rows_stay(spark, model):
     toxic = [*(f"{prose(1, 20)} {disguise}" for disguise in DISGUISES), f"{VERY_LONG} 1d10t"]
     docs = docs_frame(spark, [*ODD_DOCS, *enumerate(toxic, start=100)])
