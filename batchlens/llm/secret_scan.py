@@ -56,10 +56,11 @@ _HARMLESS = re.compile(
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
     r"|.*(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}).*"
 )
-# The words and numbers of snake_case, camelCase, paths and the like. Random strings change between
-# small letters, capitals and digits so often that they fall into much shorter parts.
+# The words and numbers of snake_case, camelCase, paths and the like. Random strings of mixed case
+# fall into much shorter parts. Those of one case have long parts, but of short tokens.
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 _MEAN_NAME_PART = 3.5
+_MEAN_NAME_TOKEN = 2.5
 
 # How the byte-level BPE rank files expect a text to be split.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -92,20 +93,36 @@ def scan_secrets(
 
 
 def chars_per_token(string: str, ranks: Vocabulary) -> float:
-    starts = range(0, len(string), _TOKENIZED_AT_ONCE)
-    parts = (string[start : start + _TOKENIZED_AT_ONCE] for start in starts)
-    return len(string) / sum(len(_encoding(ranks).encode_ordinary(part)) for part in parts)
+    return len(string) / _n_tokens(string, ranks)
+
+
+def is_digest_or_identifier(string: str, ranks: Vocabulary) -> bool:
+    return _HARMLESS.fullmatch(string) is not None or _is_name(string, ranks)
+
 
+def _is_name(string: str, ranks: Vocabulary) -> bool:
+    """Whether the parts are as long as words, and tokenize like words. A number is one token."""
+
+    def fewest_tokens(part: str) -> int:
+        # A vocabulary knows most words only as they stand in prose: small, and after a space.
+        spellings = part, f" {part.lower()}"
+        return 1 if part.isdigit() else min(_n_tokens(each, ranks) for each in spellings)
 
-def is_digest_or_identifier(string: str) -> bool:
     parts = _NAME_PARTS.findall(string)
-    is_name = sum(map(len, parts)) >= _MEAN_NAME_PART * len(parts)
-    return is_name or _HARMLESS.fullmatch(string) is not None
+    n_chars = sum(map(len, parts))
+    has_long_parts = n_chars >= _MEAN_NAME_PART * len(parts)
+    return has_long_parts and n_chars >= _MEAN_NAME_TOKEN * sum(map(fewest_tokens, parts))
+
+
+def _n_tokens(string: str, ranks: Vocabulary) -> int:
+    starts = range(0, len(string), _TOKENIZED_AT_ONCE)
+    parts = (string[start : start + _TOKENIZED_AT_ONCE] for start in starts)
+    return sum(len(_encoding(ranks).encode_ordinary(part)) for part in parts)
 
 
 def _scan(batches: Batches, ranks: Vocabulary, max_chars_per_token: float, redact: bool) -> Batches:
     def is_random(string: str) -> bool:
-        if is_digest_or_identifier(string):
+        if is_digest_or_identifier(string, ranks):
             return False
         return chars_per_token(string, ranks) <= max_chars_per_token
 

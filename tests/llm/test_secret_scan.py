@@ -6,7 +6,7 @@ import string
 import pytest
 
 from batchlens.llm import queries
-from batchlens.llm.secret_scan import scan_secrets
+from batchlens.llm.secret_scan import is_digest_or_identifier, scan_secrets
 from batchlens.llm.tokenizer import Vocabulary
 from tests.llm.corpora import ODD_DOCS, VERY_LONG, docs_frame, stored_docs
 
@@ -24,6 +24,16 @@ SHAPES = [
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
+ONE_CASE_ALPHABETS = [
+    letters + digits
+    for letters in (string.ascii_lowercase, string.ascii_uppercase)
+    for digits in ("", "234567", string.digits)
+]
+
+
+def random_keys(alphabet: str) -> list[str]:
+    draw = random.Random(0)
+    return ["".join(draw.choices(alphabet, k=draw.randint(24, 64))) for _ in range(300)]
 
 
 def shaped_spans(text: str | None) -> list[tuple]:
@@ -58,6 +68,28 @@ def test_random_strings_are_exposed_by_their_tokens(scan):
     assert exposed >= 0.97 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", ONE_CASE_ALPHABETS)
+def test_keys_in_one_case_are_not_taken_for_names(alphabet):
+    ranks = Vocabulary.read("byte_bpe_50k.tiktoken")
+    assert not any(is_digest_or_identifier(key, ranks) for key in random_keys(alphabet))
+
+
+@pytest.mark.parametrize("alphabet", ONE_CASE_ALPHABETS)
+def test_keys_in_one_case_are_exposed_by_their_tokens(scan, alphabet, request):
+    if alphabet == string.ascii_lowercase:
+        reason = "About 7% of these keys have more than 1.9 characters per token."
+        request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
+    keys = random_keys(alphabet)
+    found = scan((number, f"é uses {key}.") for number, key in enumerate(keys))
+    exposed = sum(row.spans == [("random", 7, 7 + len(key))] for row, key in zip(found, keys))
+    assert exposed >= 0.97 * len(keys)
+
+
+def test_names_in_capitals_and_numbers_are_not_taken_for_random(scan):
+    harmless = ["MAX_PARTITION_BYTES_PER_WORKER", "order_2024_0131_000123456", "9081726354" * 2]
+    assert not any(row.spans for row in scan(enumerate(harmless)))
+
+
 def test_digests_and_identifiers_are_not_taken_for_random(scan):
     harmless = [
         "550e8400-e29b-41d4-a716-446655440000",
