@@ -1,4 +1,4 @@
-"""Exact token counts by a two-tier lookup of pre-token lengths, without any shuffle.
+"""Exact token counts by a two-tier lookup of pre-token lengths, without shuffling any text.
 
 The first tier is a broadcast hash table of frequent pre-tokens, so no worker starts cold. What it
 lacks goes to the worker's own cache, and only what that lacks goes to the tokenizer.
@@ -6,16 +6,20 @@ lacks goes to the worker's own cache, and only what that lacks goes to the token
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.batches import Batches, binaries, bounds_of, chunks, map_batches, raw_bytes
 from batchlens.llm.byte_table import ByteTable
-from batchlens.llm.corpus import texts
+from batchlens.llm.corpus import text, texts
 from batchlens.llm.tokenizer import Encoder, Vocabulary, shared_encoder
 
-_LONGEST_SAMPLED_TEXT = 8192
+# This bounds the bytes of the first tier. A longer pre-token is answered by the second.
+_LONGEST_ENTRY = 256
+# A partition's summary has so many counters for each entry of the first tier.
+_COUNTERS_PER_ENTRY = 2
 
 
 class LengthTable:
@@ -35,20 +39,24 @@ class LengthTable:
 
 
 def frequent_lengths(
-    docs: DataFrame, vocabulary: Vocabulary, sample_docs: int = 2000, max_entries: int = 100_000
+    docs: DataFrame, vocabulary: Vocabulary, max_entries: int = 100_000
 ) -> LengthTable:
-    """The first tier, fitted on about ``sample_docs`` random documents of up to 8 KiB.
+    """The first tier: the most frequent repeated pre-tokens, by merged summaries of all documents.
 
     It decides only which tier answers, never a count, so one table can serve many corpora.
     """
-    sample = texts(docs).sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    short = sample.where(F.octet_length("text") <= _LONGEST_SAMPLED_TEXT).select("text")
-    encoder = Encoder(vocabulary)
-    distinct, occurrences, _ = encoder.split(short.toArrow()["text"].combine_chunks())
-    counts = np.bincount(occurrences)
-    most_frequent = np.argsort(-counts, kind="stable")[:max_entries]
-    frequent = distinct.take(most_frequent[counts[most_frequent] > 1])
-    return LengthTable(frequent, encoder.lengths(frequent))
+    options = {"vocabulary": vocabulary, "n_counters": _COUNTERS_PER_ENTRY * max_entries}
+    frequent = (
+        map_batches(docs.select(text()), _summarize, "pre_token binary, n bigint", **options)
+        .groupBy("pre_token")
+        .agg(F.sum("n").alias("n"))
+        .where("n > 1")
+        .orderBy(F.desc("n"), "pre_token")
+        .limit(max_entries)
+        .toArrow()["pre_token"]
+        .combine_chunks()
+    )
+    return LengthTable(frequent, Encoder(vocabulary).lengths(frequent))
 
 
 def count_tokens(
@@ -64,6 +72,28 @@ def count_tokens(
     return map_batches(texts(docs), _count, schema, vocabulary=vocabulary, table=table)
 
 
+def _summarize(batches: Batches, vocabulary: Vocabulary, n_counters: int) -> Batches:
+    encoder, tallies = shared_encoder(vocabulary), []
+    for chunk in chunks(batches):
+        distinct, occurrences, _ = encoder.split(chunk["text"])
+        tally = pa.table({"pre_token": distinct, "n": np.bincount(occurrences)})
+        tallies.append(tally.filter(pc.less_equal(pc.binary_length(distinct), _LONGEST_ENTRY)))
+        if sum(map(len, tallies)) > 2 * n_counters:
+            tallies = [_merged(tallies, n_counters)]
+    if tallies:
+        yield from _merged(tallies, n_counters).to_batches()
+
+
+def _merged(tallies: list[pa.Table], n_counters: int) -> pa.Table:
+    """A Misra-Gries summary: no count is too low by more than the total over ``n_counters``."""
+    sums = pa.concat_tables(tallies).group_by("pre_token", use_threads=False)
+    sums = sums.aggregate([("n", "sum")])
+    counts = sums["n_sum"].to_numpy()
+    if len(counts) > n_counters:
+        counts = counts - np.partition(counts, -n_counters - 1)[-n_counters - 1]
+    return pa.table({"pre_token": sums["pre_token"], "n": counts}).filter(counts > 0)
+
+
 def _count(batches: Batches, vocabulary: Vocabulary, table: Broadcast) -> Batches:
     encoder = shared_encoder(vocabulary)
     for chunk in chunks(batches):

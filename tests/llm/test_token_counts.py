@@ -86,6 +86,19 @@ def test_frequent_pre_tokens_are_in_the_first_tier(spark, word_bpe):
     assert table.get(pa.array([b" the", b" cat"])).tolist() == [1, -1]
 
 
+def test_the_first_tier_counts_long_texts_and_every_document(spark, word_bpe):
+    rare = {0: "a zebra", 19_999: "a zebra", 7: "so" + " long" * 5000}
+    docs = docs_frame(spark, [(n, rare.get(n, "filler")) for n in range(20_000)])
+    table = frequent_lengths(docs, word_bpe)
+    assert (table.get(pa.array([b" zebra", b" long", b"so"])) > 0).tolist() == [True, True, False]
+
+
+def test_a_small_first_tier_keeps_the_most_frequent_of_many_pre_tokens(spark, word_bpe):
+    corpus = [(n, "".join(f" the w{n}x{at} and" for at in range(5000))) for n in range(40)]
+    table = frequent_lengths(docs_frame(spark, corpus).coalesce(1), word_bpe, max_entries=2)
+    assert table.get(pa.array([b" the", b" and", b" w0x0"])).tolist() == [1, 1, -1]
+
+
 def test_an_empty_table_has_no_counts(spark, word_bpe):
     assert count_tokens(docs_frame(spark, []), word_bpe).isEmpty()
 
