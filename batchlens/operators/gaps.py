@@ -1,32 +1,40 @@
 """Filling the gaps in a station's daily TMAX record from the nearest stations of each day.
 
-Pairing every gap with all stations in range would cost the square of a dense network's size. The
-search starts with a radius that suits the densest region instead, and only the gaps that have not
-found enough donors go on to a wider one. Positions are points in space, so that the grid which
-joins gaps and donors needs no special case at the poles or at the date line.
+A station's month travels as one row, to its own cell of a grid and to the cells within reach. A
+task then searches one cell and month at a time, so pairs of stations are never shuffled or stored,
+however dense the network is. Positions are points in space, so that the grid needs no special case
+at the poles or at the date line.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlens.operators.aggregates import exact_mean
 from batchlens.operators.climate import daily_values
 from batchlens.operators.lineage import spill
-from batchlens.operators.ordering import first_rows
+from batchlens.operators.ordering import keep_greatest
 from batchlens.operators.skew import lookup
+from batchlens.session import ship_package
 
 EARTH_RADIUS_KM = 6371.0
 
 _AXES = ("x", "y", "z")
 _CELL = [f"cell_{axis}" for axis in _AXES]
-_DAY = ["station_id", "obs_date"]
+_MONTH = ["station_id", "month_start"]
 _POSITION = ["latitude", "longitude"]
-# The first radius leaves at most this many positions in a cell; each next one is that much wider.
-_POSITIONS_PER_CELL = 128
-_WIDENING = 4
+_FILLS = "station_id string, month_start date, day int, tmax double, n_donors int"
+_MONTH_DAYS = 31
+# A cell is this many times as wide as the reach, so a station lies within reach of at most eight.
+_CELL_REACHES = 4
+# A task halves its cell until at most this many stations with gaps share a list of candidates.
+_POSITIONS_PER_CELL = 24
+# Bounds on distances are widened by this much, so that rounding can't rule out a donor.
+_SLACK_KM = 1e-6
 
 
 def fill_tmax_gaps(
@@ -39,69 +47,67 @@ def fill_tmax_gaps(
     are the nearest stations within ``max_km`` that have a value that day; ties go to the lesser id.
     A gap without a normal or a donor stays, and stations without a valid position take no part.
     """
-    days = spill(daily_values(readings, "TMAX"))
-    is_placed = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    sites = stations.where(is_placed).select("station_id", *_POSITION, *_point())
-    month = F.month("obs_date").alias("month")
-    normals = days.groupBy("station_id", month).agg(exact_mean("tmax").alias("normal"))
-    normals = spill(normals.join(sites, "station_id"))
-
-    def located(rows: DataFrame) -> DataFrame:
-        return rows.select("*", month).join(normals, ["station_id", "month"])
-
-    # Of stations at one spot, only those with the least ids can ever be among the nearest.
-    donors = first_rows(located(days), ["obs_date", *_POSITION], [F.asc("station_id")], max_donors)
-    donors, gaps, fills = spill(donors), spill(located(_missing_days(days))), []
-    for radius in reversed(list(_radii(sites, max_km))):
-        found = _fill_within(gaps, donors, radius, max_donors)
-        if radius < max_km:
-            found = spill(found.where(F.col("n_donors") == max_donors))
-            gaps = gaps.join(found, _DAY, "left_anti")
-        fills.append(found)
-    observed = days.select(*_DAY, F.col("tmax").cast("double"), F.lit(0).alias("n_donors"))
-    return reduce(DataFrame.unionByName, fills, observed)
-
-
-def _missing_days(days: DataFrame) -> DataFrame:
+    ship_package(readings.sparkSession)
+    months = spill(_station_months(daily_values(readings, "TMAX")))
+    search = max_donors, max_km, _POSITIONS_PER_CELL
+    fills = (
+        months.where(F.isnotnull("normal"))
+        .join(_cells_in_reach(stations, max_km + _SLACK_KM), "station_id")
+        .withColumn("gaps", F.when(F.col("is_home"), F.col("gaps")).otherwise(0))
+        .where("gaps > 0 OR n_values > 0")
+        .select(*_MONTH, *_CELL, *_POSITION, "normal", "tmax", "gaps")
+        .groupBy("month_start", *_CELL)
+        .applyInArrow(lambda rows: _fill_cell(rows, *search), _FILLS)
+    )
+    observed = (
+        months.select(*_MONTH, F.posexplode("tmax").alias("day", "tmax"))
+        .where(F.isnotnull("tmax"))
+        .withColumns({"tmax": F.col("tmax").cast("double"), "n_donors": F.lit(0)})
+    )
+    obs_date = F.date_add("month_start", "day").alias("obs_date")
+    return observed.unionByName(fills).select("station_id", obs_date, "tmax", "n_donors")
+
+
+def _station_months(days: DataFrame) -> DataFrame:
+    """Each month of a station's record: ``tmax`` by day, ``gaps`` as bits, and its ``normal``."""
     following = F.lead("obs_date").over(Window.partitionBy("station_id").orderBy("obs_date"))
-    between = F.sequence(F.date_add("obs_date", 1), F.date_sub("following", 1))
-    return (
-        days.withColumn("following", following)
-        .where(F.datediff("following", "obs_date") > 1)
-        .select("station_id", F.explode(between).alias("obs_date"))
+    calendar = (
+        days.withColumn("until", F.coalesce(F.date_sub(following, 1), "obs_date"))
+        .withColumn("date", F.explode(F.sequence("obs_date", "until")))
+        .select(
+            "station_id",
+            F.trunc("date", "month").alias("month_start"),
+            (F.dayofmonth("date") - 1).alias("day"),
+            F.when(F.col("date") == F.col("obs_date"), F.col("tmax")).alias("tmax"),
+        )
     )
+    by_day = [F.max(F.when(F.col("day") == day, F.col("tmax"))) for day in range(_MONTH_DAYS)]
+    months = calendar.groupBy(_MONTH).agg(
+        F.array(*by_day).alias("tmax"),
+        F.bit_or(F.expr("shiftleft(int(tmax IS NULL), day)")).alias("gaps"),
+        F.sum("tmax").alias("total"),
+        F.count("tmax").alias("n_values"),
+    )
+    all_years = Window.partitionBy("station_id", F.month("month_start"))
+    normal = F.try_divide(F.sum("total").over(all_years), F.sum("n_values").over(all_years))
+    return months.withColumn("normal", normal).drop("total")
 
 
-def _radii(sites: DataFrame, radius: float) -> Iterator[float]:
-    """Ever smaller radii, down to the first that leaves no cell crowded, or to a few metres."""
-    positions = sites.select(*_AXES).distinct()
-    while True:
-        yield radius
-        cells = positions.withColumns(_cell(radius)).groupBy(_CELL).count()
-        if radius < 0.01 or cells.where(F.col("count") > _POSITIONS_PER_CELL).isEmpty():
-            return
-        radius /= _WIDENING
+def _cells_in_reach(stations: DataFrame, reach: float) -> DataFrame:
+    """Each placed station once per inhabited cell within ``reach``; ``is_home`` marks its own."""
 
+    def cell(shift: float) -> dict[str, Column]:
+        width = _CELL_REACHES * reach
+        return {name: F.floor((F.col(axis) + shift) / width) for name, axis in zip(_CELL, _AXES)}
 
-def _fill_within(gaps: DataFrame, donors: DataFrame, radius: float, max_donors: int) -> DataFrame:
-    """The fills from the donors within ``radius``, which lie in at most eight cells."""
-    low, high = _cell(radius, -radius), _cell(radius, radius)
+    is_placed = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    sites = keep_greatest(stations.where(is_placed), ["station_id"], _POSITION)
+    sites = sites.select("station_id", *_POSITION, *_point()).withColumns(cell(0))
+    reached, low, high = sites.withColumn("home", F.array(*_CELL)), cell(-reach), cell(reach)
     for name in _CELL:
-        gaps = gaps.withColumn(name, F.explode(F.sequence(low[name], high[name])))
-    anomaly = (F.col("tmax") - F.col("normal")).alias("anomaly")
-    offers = donors.withColumns(_cell(radius)).select(
-        "obs_date", *_CELL, F.struct("station_id", *_POSITION, anomaly).alias("donor")
-    )
-    pairs = lookup(gaps, offers, ["obs_date", *_CELL]).select(*_DAY, "normal", "donor", _distance())
-    nearest_first = [F.asc("km"), F.asc("donor.station_id")]
-    return (
-        first_rows(pairs.where(F.col("km") <= radius), _DAY, nearest_first, max_donors)
-        .groupBy(*_DAY)
-        .agg(
-            (F.max("normal") + F.avg("donor.anomaly")).alias("tmax"),
-            F.count("*").cast("int").alias("n_donors"),
-        )
-    )
+        reached = reached.withColumn(name, F.explode(F.sequence(low[name], high[name])))
+    reached = reached.withColumn("is_home", F.col("home") == F.array(*_CELL))
+    return lookup(reached, sites.select(_CELL).distinct(), _CELL)
 
 
 def _point() -> list[Column]:
@@ -110,16 +116,81 @@ def _point() -> list[Column]:
     return [(part * EARTH_RADIUS_KM).alias(axis) for axis, part in zip(_AXES, parts)]
 
 
-def _cell(radius: float, shift: float = 0.0) -> dict[str, Column]:
-    return {name: F.floor((F.col(axis) + shift) / (2 * radius)) for name, axis in zip(_CELL, _AXES)}
-
-
-def _distance() -> Column:
-    """Along the great circle to the ``donor``, by the haversine formula."""
-
-    def haversine(name: str) -> Column:
-        return F.sin(F.radians(F.col(f"donor.{name}") - F.col(name)) / 2) ** 2
-
-    cosines = F.cos(F.radians("latitude")) * F.cos(F.radians("donor.latitude"))
-    half_chord = F.sqrt(haversine("latitude") + cosines * haversine("longitude"))
-    return (2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))).alias("km")
+def _fill_cell(rows: pa.Table, max_donors: int, max_km: float, batch_size: int) -> pa.Table:
+    """The fills of one cell and month. The matrices have a row per station and a column per day."""
+    rows = rows.sort_by("station_id")
+    latitude, longitude, normal, gaps = (rows[n].to_numpy() for n in (*_POSITION, "normal", "gaps"))
+    anomaly = pc.list_flatten(rows["tmax"]).to_numpy().reshape(-1, _MONTH_DAYS) - normal[:, None]
+    lacks, gives = (gaps[:, None] >> np.arange(_MONTH_DAYS) & 1) == 1, ~np.isnan(anomaly)
+    _, spot, crowd = np.unique(latitude + 1j * longitude, return_inverse=True, return_counts=True)
+    if crowd.max() > max_donors:
+        # Of stations at one spot, only those with the least ids can ever be among the nearest.
+        gives &= pd.DataFrame(gives).groupby(spot).cumsum().to_numpy() <= max_donors
+
+    total, n_donors = np.zeros(lacks.shape), np.zeros(lacks.shape, np.int32)
+    points = _points(latitude, longitude)
+    for takers, donors in _neighbourhoods(points, lacks, gives, max_donors, max_km, batch_size):
+        km = _distances(latitude, longitude, takers[:, None], donors)
+        nearest = donors[km.argsort(kind="stable")]
+        chosen = gives[nearest] & lacks[takers, None] & (np.sort(km) <= max_km)[..., None]
+        chosen &= chosen.cumsum(axis=1, dtype=np.int32) <= max_donors
+        total[takers] = np.where(chosen, anomaly[nearest], 0).sum(axis=1)
+        n_donors[takers] = chosen.sum(axis=1)
+
+    station, day = filled = n_donors.nonzero()
+    tmax = normal[station] + total[filled] / n_donors[filled]
+    fills = {"day": day.astype(np.int32), "tmax": tmax, "n_donors": n_donors[filled]}
+    return pa.table({name: rows[name].take(station) for name in _MONTH} | fills)
+
+
+def _neighbourhoods(
+    points: np.ndarray,
+    lacks: np.ndarray,
+    gives: np.ndarray,
+    max_donors: int,
+    max_km: float,
+    batch_size: int,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of nearby stations with gaps, each with all that may be their donors, in id order.
+
+    If a batch lies within s of its centre, and a day has enough donors within r of that centre,
+    each member has enough within r + s of itself, so none uses one beyond r + 2s of the centre.
+    """
+    pending = [(np.flatnonzero(lacks.any(axis=1)), np.flatnonzero(gives.any(axis=1)))]
+    while pending:
+        takers, donors = pending.pop()
+        if not takers.size or not donors.size:
+            continue
+        centre = points[takers].mean(axis=0)
+        spread = np.linalg.norm(points[takers] - centre, axis=1).max() + _SLACK_KM
+        away = np.linalg.norm(points[donors] - centre, axis=1)
+        useful, order = gives[donors][:, lacks[takers].any(axis=0)], away.argsort()
+        too_few = (useful[order].cumsum(axis=0) < max_donors).sum(axis=0)
+        reach = np.minimum(np.append(away[order], np.inf)[too_few] + spread, max_km) + spread
+        donors = donors[(useful & (away[:, None] <= reach)).any(axis=1)]
+        # A few stations around a dense town would still be paired with all of it.
+        if takers.size == 1 or takers.size * max(donors.size, batch_size**2) <= batch_size**3:
+            yield takers, donors
+        else:
+            widest = np.ptp(points[takers], axis=0).argmax()
+            halves = np.array_split(takers[points[takers, widest].argsort()], 2)
+            pending += [(half, donors) for half in halves]
+
+
+def _points(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
+    north, east = np.radians(latitude), np.radians(longitude)
+    parts = np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)
+    return np.column_stack(parts) * EARTH_RADIUS_KM
+
+
+def _distances(
+    latitude: np.ndarray, longitude: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> np.ndarray:
+    """Along the great circle between the stations of those numbers, by the haversine formula."""
+
+    def haversine(degrees: np.ndarray) -> np.ndarray:
+        return np.sin(np.radians(degrees[end] - degrees[start]) / 2) ** 2
+
+    cosines = np.cos(np.radians(latitude[start])) * np.cos(np.radians(latitude[end]))
+    half_chord = np.sqrt(haversine(latitude) + cosines * haversine(longitude))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chord, 1.0))

@@ -7,6 +7,7 @@ from batchlens.operators import gaps
 from batchlens.plans import climate
 from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql
+from tests.traffic import with_shuffled_bytes
 
 
 def test_widening_the_search_finds_the_nearest_donors_everywhere(spark, tmp_path, monkeypatch):
@@ -28,3 +29,18 @@ def test_widening_the_search_finds_the_nearest_donors_everywhere(spark, tmp_path
     filled = climate.tmax_gap_fill(spark, data_dir)
     assert_matches_sql(filled, data_dir, climate.TMAX_GAP_FILL_SQL)
     assert {0, 3, 5} <= {row.n_donors for row in filled.collect()}
+
+
+def test_a_dense_network_is_filled_without_shuffling_pairs_of_stations(spark, tmp_path):
+    """A town with thin outskirts, and a day on which only three stations report."""
+    draw = random.Random(3)
+    positions = [(draw.gauss(48, spread), draw.gauss(11, spread)) for spread in [0.05, 4] * 300]
+    stations = [(f"S{n}", None, None, *position, None) for n, position in enumerate(positions)]
+    days = [date(2020, 1, day) for day in range(1, 32) if day != 15]
+    reports = [(station[0], day) for station in stations for day in draw.sample(days, 10)]
+    reports += [(station[0], date(2020, 1, 15)) for station in stations[:3]]
+    readings = [(*r, "TMAX", draw.randint(-99, 99), None, datetime(2020, 3, 1)) for r in reports]
+    data_dir = write_tables(tmp_path, {"weather_stations": stations, "station_readings": readings})
+    filled, shuffled = with_shuffled_bytes(spark, lambda: climate.tmax_gap_fill(spark, data_dir))
+    assert_matches_sql(filled, data_dir, climate.TMAX_GAP_FILL_SQL)
+    assert shuffled / filled.count() < 150
