related_pages: pair up short link lists in place

Symptom: related_pages shuffled 521 MB for 15 MB of links.
Evidence: Short lists took the path meant for hubs: 121 MB went into tiling and self-joining lists, and 142 MB into checking pairs against set-aside sources.
Fix: Lists of up to 256 links are gathered once and never set aside. Pairs whose source bits rule out enough common sources are dropped before the shuffle, and the number of counting tasks follows the number of pairs.
Effect: at 1 GB of input CPU 1052 -> 1095 s, shuffle 5.19 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.65 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 4363 -> 3300 s, shuffle 37.18 -> 22.79 GB, spill 0.00 -> 0.00 GB, read 8.76 -> 9.46 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 707 -> 772 MB; with hot keys, at 1 GB of input CPU 970 -> 872 s, shuffle 4.23 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.48 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -4,24 +4,32 @@ This is a prefix-filtered overlap join (Chaudhuri, Ganti and Kaushik, "A Primiti
 Similarity Joins in Data Cleaning", 2006):
 
 1. Sources are ordered by their number of links, and every page *sets aside* its ``min_common - 1``
-   largest ones.
+   largest ones, leaving out those with short lists, which are cheaper to pair up than to check.
 2. A related pair must still share a source that neither page has set aside. Only such sources
    *propose* pairs, so the longest lists propose none.
 3. Of the two pages, take the one whose set-aside sources begin lower in the order. Every common
    source below that point has proposed the pair, and every other is among those set aside, so
    checking whether these few link to the other page completes the count.
+
+A page that has set nothing aside gets its whole count from proposals, so its pairs need no check.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.graph.structure import number_vertices, with_ends
-from batchlens.operators.lineage import spill
+from batchlens.operators.lineage import measured, spill
 from batchlens.operators.ordering import top_k_per_group
 from batchlens.operators.skew import lookup
+from batchlens.session import in_session, session_with
 
 # A source proposes pairs between blocks of about this many targets, each tile as its own join key.
+# A list is short if it fits in one block.
 _BLOCK_TARGETS = 256
+# Pairs are made and counted in enough tasks that each gets at most about this many.
+_TASK_PAIRS = 1_000_000
 
 
 def related_pages(edges: DataFrame, min_common: int = 3) -> DataFrame:
@@ -41,20 +49,18 @@ def related_pages(edges: DataFrame, min_common: int = 3) -> DataFrame:
         .toDF("src", "dst", "size")
     )
     targets = _set_aside(links, min_common - 1)
-    candidates = (
-        _proposals(links, targets, min_common - 1)
-        .groupBy("low", "high", "most_aside")
-        .agg(F.sum("copies").alias("proposals"))
-        .where(F.col("proposals") + F.col("most_aside") >= min_common)
-    )
-    checks = lookup(candidates, targets.withColumnRenamed("dst", "low"), ["low"]).select(
+    candidates = _candidates(links, targets, min_common)
+    settled = candidates.where(F.col("most_aside") == 0).select("low", "high", "proposals")
+    unsettled = candidates.where(F.col("most_aside") > 0)
+    checks = lookup(unsettled, targets.withColumnRenamed("dst", "low"), ["low"]).select(
         "low", F.col("high").alias("dst"), "proposals", F.explode("aside").alias("src")
     )
     related = (
-        lookup(checks, links, ["src", "dst"], "left")
+        lookup(checks, links.where(_in_long_list()), ["src", "dst"], "left")
         .groupBy(F.col("low").alias("src"), "dst")
         .agg((F.max("proposals") + F.count("size")).alias("n_common"))
         .where(F.col("n_common") >= min_common)
+        .union(settled)
     )
     names = vertices.select(F.col("id").alias("page"), F.col("page").alias("name"), "in_degree")
     either = F.col("src_in_degree") + F.col("dst_in_degree") - F.col("n_common")
@@ -66,6 +72,10 @@ def related_pages(edges: DataFrame, min_common: int = 3) -> DataFrame:
     )
 
 
+def _in_long_list() -> Column:
+    return F.col("size") > _BLOCK_TARGETS
+
+
 def _source_order() -> Column:
     return F.struct("size", "src")
 
@@ -73,32 +83,88 @@ def _source_order() -> Column:
 def _set_aside(links: DataFrame, n_aside: int) -> DataFrame:
     """For each ``dst``, the sources it sets ``aside`` and the lowest of them, its ``bound``.
 
-    ``aside_bits`` and ``source_bits`` hash those, and all its sources, into the bits of a word.
+    ``aside_bits`` and ``source_bits`` hash those, and all ``n_sources``, into the bits of a word.
+    A page that sets nothing aside has a null bound, which sorts lowest.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("src"), F.lit(64)))
-    ordered = links.withColumn("order", _source_order())
+    ordered = links.where(_in_long_list()).withColumn("order", _source_order())
     largest = top_k_per_group(ordered, "dst", "order", "src", n_aside)
     aside = largest.groupBy("dst").agg(
         F.collect_list("src").alias("aside"),
         F.min("order").alias("bound"),
+        F.count("*").alias("n_aside"),
         F.bit_or(bit).alias("aside_bits"),
     )
-    return spill(aside.join(links.groupBy("dst").agg(F.bit_or(bit).alias("source_bits")), "dst"))
+    sources = links.groupBy("dst").agg(
+        F.count("*").alias("n_sources"), F.bit_or(bit).alias("source_bits")
+    )
+    return spill(sources.join(aside, "dst", "left"))
+
+
+def _candidates(links: DataFrame, targets: DataFrame, min_common: int) -> DataFrame:
+    """The pairs whose ``proposals`` and ``most_aside`` add up to ``min_common`` or more."""
+    target = F.struct("bound.*", "n_aside", "aside_bits", "dst", "n_sources", "source_bits")
+    proposing = spill(
+        lookup(links, targets.drop("aside"), ["dst"])
+        .where(~_in_long_list() | (_source_order() < F.col("bound")))
+        .select("src", _in_long_list().alias("is_long"), target.alias("target"))
+    )
+    n_pairs = F.sum(F.col("length") * (F.col("length") - 1) / 2)
+    lists, totals = measured(spill, _distinct_lists(proposing), n_pairs=n_pairs)
+    spark, partitions = links.sparkSession, "spark.sql.shuffle.partitions"
+    n_tasks = max(int(spark.conf.get(partitions)), math.ceil(totals["n_pairs"] / _TASK_PAIRS))
+    candidates = (
+        _proposals(proposing, lists, min_common, n_tasks)
+        .groupBy("low", "high", "most_aside")
+        .agg(F.sum("copies").alias("proposals"))
+        .where(F.col("proposals") + F.col("most_aside") >= min_common)
+    )
+    counting = session_with(spark, {partitions: n_tasks})
+    return in_session(spill(in_session(candidates, counting)), spark)
 
 
-def _proposals(links: DataFrame, targets: DataFrame, n_aside: int) -> DataFrame:
+def _proposals(proposing: DataFrame, lists: DataFrame, min_common: int, n_tasks: int) -> DataFrame:
     """The pairs that each list and its ``copies`` propose; ``low`` has the lower bound.
 
-    ``most_aside`` is how many of that page's set-aside sources can at most link to ``high``. A bit
-    that ``high`` lacks rules one out, which spares most pairs the check.
+    A bit that one page has and the other lacks rules out a common source. Pairs that are left with
+    too few are dropped here, before any shuffle. ``most_aside`` is how many of the sources that
+    ``low`` has set aside can at most link to ``high``.
     """
-    proposing = spill(
-        lookup(links, targets.drop("aside"), ["dst"])
-        .where(_source_order() < F.col("bound"))
-        .select("src", F.struct("bound.*", "dst", "aside_bits", "source_bits").alias("target"))
+    is_long = F.col("is_long")
+    short = _gathered_pairs(proposing.where(~is_long), lists.where(~is_long), n_tasks)
+    long = _tiled_pairs(proposing.where(is_long), lists.where(is_long))
+    most_aside = _most_shared("low.n_aside", "low.aside_bits", "high.source_bits")
+    return (
+        short.unionByName(long)
+        .where(_most_shared("low.n_sources", "low.source_bits", "high.source_bits") >= min_common)
+        .where(_most_shared("high.n_sources", "high.source_bits", "low.source_bits") >= min_common)
+        .where(F.col("low") < F.col("high"))
+        .select("low.dst", "high.dst", "copies", F.zeroifnull(most_aside))
+        .toDF("low", "high", "copies", "most_aside")
     )
+
+
+def _most_shared(n_sources: str, bits: str, other_bits: str) -> Column:
+    return F.col(n_sources) - F.bit_count(F.col(bits).bitwiseAND(F.bitwise_not(other_bits)))
+
+
+def _gathered_pairs(proposing: DataFrame, lists: DataFrame, n_tasks: int) -> DataFrame:
+    """Any two targets of a short list. One shuffle puts them in a row with its ``copies``."""
+    return (
+        proposing.unionByName(lists, allowMissingColumns=True)
+        .repartition(n_tasks, "src")
+        .groupBy("src")
+        .agg(F.collect_list("target").alias("targets"), F.max("copies").alias("copies"))
+        .where(F.isnotnull("copies"))
+        .select(F.explode("targets").alias("low"), "targets", "copies")
+        .select("low", F.explode("targets").alias("high"), "copies")
+    )
+
+
+def _tiled_pairs(proposing: DataFrame, lists: DataFrame) -> DataFrame:
+    """Any two targets of a long list, which is cut into tiles so that many tasks share it."""
     n_blocks = F.ceil(F.col("length") / _BLOCK_TARGETS)
-    tiled = lookup(proposing, _distinct_lists(proposing), ["src"]).select(
+    tiled = lookup(proposing, lists, ["src"]).select(
         "src",
         "copies",
         "target",
@@ -107,13 +173,8 @@ def _proposals(links: DataFrame, targets: DataFrame, n_aside: int) -> DataFrame:
     )
     lower = tiled.toDF("src", "copies", "low", "low_block", "high_block")
     higher = tiled.drop("copies").toDF("src", "high", "high_block", "low_block")
-    ruled_out = F.bit_count(F.col("low.aside_bits").bitwiseAND(F.bitwise_not("high.source_bits")))
-    return (
-        lower.join(higher.hint("merge"), ["src", "low_block", "high_block"])
-        .where(F.col("low") < F.col("high"))
-        .select("low.dst", "high.dst", "copies", n_aside - ruled_out)
-        .toDF("low", "high", "copies", "most_aside")
-    )
+    pairs = lower.join(higher.hint("merge"), ["src", "low_block", "high_block"])
+    return pairs.select("low", "high", "copies")
 
 
 def _distinct_lists(proposing: DataFrame) -> DataFrame:
@@ -122,10 +183,10 @@ def _distinct_lists(proposing: DataFrame) -> DataFrame:
     Lists are told apart by their ``length`` and a 128-bit hash that ignores their order.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "target.dst")) for seed in (1, 2)]
-    return spill(
-        proposing.groupBy("src")
+    return (
+        proposing.groupBy("src", "is_long")
         .agg(F.count("*").alias("length"), F.array(*halves).alias("hash"))
-        .groupBy("length", "hash")
+        .groupBy("is_long", "length", "hash")
         .agg(F.min("src").alias("src"), F.count("*").alias("copies"))
         .drop("hash")
     )

@@ -6,8 +6,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from batchlens.graph import related
 from batchlens.graph.communities import link_communities
 from batchlens.graph.components import connected_components, strong_components
+from batchlens.graph.crawls import page_edges
 from batchlens.graph.depth import click_depth
 from batchlens.graph.related import related_pages
 from batchlens.graph.triangles import page_triangles
@@ -15,6 +17,7 @@ from batchlens.models.links import suggest_links
 from batchlens.plans import graph
 from tests import brute_force
 from tests.support import assert_rows, edges_frame, rows, sql_rows
+from tests.traffic import with_shuffled_bytes
 
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
@@ -105,6 +108,41 @@ def test_related_pages_count_long_lists_too(spark, min_common):
     assert_rows(related_pages(edges, min_common), expected)
 
 
+def related_by_counting(lists: dict[str, list[str]]) -> list[tuple]:
+    common = Counter(pair for dsts in lists.values() for pair in combinations(sorted(dsts), 2))
+    degree = Counter(dst for dsts in lists.values() for dst in dsts)
+    return [(a, b, n, n / (degree[a] + degree[b] - n)) for (a, b), n in common.items() if n >= 3]
+
+
+def test_short_lists_are_paired_up_with_little_shuffling(spark):
+    draw, targets = random.Random(5), [f"T{number}" for number in range(3000)]
+    lists = {f"S{number}": [*draw.sample(targets, 8), "hub"] for number in range(2000)}
+    links = [(src, dst) for src, dsts in lists.items() for dst in dsts]
+    found, shuffled = with_shuffled_bytes(spark, lambda: related_pages(edges_frame(spark, links)))
+    assert_rows(found, related_by_counting(lists))
+    assert shuffled < 500 * len(links)
+
+
+def test_short_and_long_lists_and_their_copies_add_up(spark, monkeypatch):
+    monkeypatch.setattr(related, "_BLOCK_TARGETS", 8)
+    monkeypatch.setattr(related, "_TASK_PAIRS", 200)
+    draw, targets = random.Random(6), [f"T{number}" for number in range(80)]
+    drawn = [draw.sample(targets, size) for size in [30, 20, 9, 9, 9, 9, *[8, 5, 2, 1] * 30]]
+    lists = {f"S{number}": dsts for number, dsts in enumerate(drawn + drawn[1:12])}
+    edges = edges_frame(spark, [(src, dst) for src, dsts in lists.items() for dst in dsts])
+    settings = spark.conf.getAll
+    found = related_pages(edges)
+    assert_rows(found, related_by_counting(lists))
+    assert found.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_null_repeated_and_self_links_relate_no_pages(spark):
+    """A null source counts among the sources of each page, but is never a common one."""
+    links = [(src, dst) for src in ("A", "B", "C", None) for dst in ("A", "X", "Y", "Y", None)]
+    assert rows(related_pages(page_edges(edges_frame(spark, links)))) == [("X", "Y", 3, 0.6)]
+    assert rows(related_pages(edges_frame(spark, []))) == []
+
+
 def test_the_targets_of_a_giant_list_are_not_paired_up(spark):
     """Pairing up the list's 100,000 targets would take five billion rows."""
     listed = [("list", f"T{number}") for number in range(100_000)]
