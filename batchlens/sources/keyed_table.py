readings_upsert: keep untouched stored rows out of the joins

Symptom: readings_upsert shuffled 690 MB for 73 MB of input.
Evidence: Fewer than 90,000 feed keys fall in stored months, yet all stored rows were shuffled to compare them with the feed (151 MB) and again to read the table (125 MB).
Fix: A keyed table tests stored rows against Spark's Bloom filter of the incoming or changed keys, 8 MiB at most, and joins only possible matches. Parts without changes skip the join. Beyond 16 million keys the filter is left out.
Effect: at 1 GB of input CPU 1816 -> 1358 s, shuffle 6.64 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.53 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7390 -> 5759 s, shuffle 51.08 -> 29.81 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 22.61 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1480 -> 1167 s, shuffle 5.76 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 2.29 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -5,11 +5,12 @@ from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchlens.operators.lineage import spill
+from batchlens.operators.membership import might_be_among
 from batchlens.operators.ordering import keep_greatest
 from batchlens.sources import files
 from batchlens.sources.versions import VersionedFolder
@@ -67,9 +68,13 @@ class KeyedTable:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys in ``rows``, which are read twice. The table must exist."""
-        parts = {str(part) for (part,) in rows.select(F.expr(self._part)).distinct().collect()}
-        layers = {part: names for part, names in self._notes()["layers"].items() if part in parts}
-        return self._overlay(layers).join(rows.select(self.keys), self.keys, "left_semi")
+        parts = rows.select(F.expr(self._part).alias("part")).groupBy("part").count()
+        sizes = {str(part): n_rows for part, n_rows in parts.collect()}
+        layers = {part: names for part, names in self._notes()["layers"].items() if part in sizes}
+        stored, wanted = self._overlay(layers), rows.where(self._is_in(layers)).select(self.keys)
+        typed = wanted.select([F.col(k).try_cast(stored.schema[k].dataType) for k in self.keys])
+        likely = stored.where(might_be_among(typed, sum(sizes[part] for part in layers)))
+        return likely.join(wanted, self.keys, "left_semi")
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch has already changed the table, as it may after a restart."""
@@ -129,19 +134,28 @@ class KeyedTable:
         return names[:1] if 2 * sum(changes) < base else []
 
     def _overlay(self, layers: Layers) -> DataFrame:
-        """Let later layers win. Only the changes are sorted, never the bases under them."""
+        """Let later layers win. Of the bases, only rows that may have changed are shuffled."""
         schema = StructType.fromJson(self._notes()["schema"])
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add("_version", "long"))
-        bases = [self._path(part, names[0]) for part, names in layers.items()]
-        changes = [self._path(part, name) for part, names in layers.items() for name in names[1:]]
-        rows = reader.parquet(*bases)
-        if changes:
+        stacks = [[self._path(part, name) for name in names] for part, names in layers.items()]
+        rows = reader.parquet(*(base for base, *later in stacks if not later))
+        if changes := [path for _, *later in stacks for path in later]:
+            bases = reader.parquet(*(base for base, *later in stacks if later))
             changed = reader.parquet(*changes)
-            newest = keep_greatest(changed, self.keys, ["_version"])
-            rows = rows.join(changed.select(self.keys), self.keys, "left_anti").unionByName(newest)
+            keys = changed.select(self.keys)
+            in_doubt = might_be_among(keys, keys.count())
+            rows = (
+                rows.unionByName(bases.where(~in_doubt))
+                .unionByName(bases.where(in_doubt).join(keys, self.keys, "left_anti"))
+                .unionByName(keep_greatest(changed, self.keys, ["_version"]))
+            )
         return rows.select(columns)
 
+    def _is_in(self, layers: Layers) -> Column:
+        """Whether a row belongs to one of these parts."""
+        return F.expr(self._part).cast("string").isin(list(layers)).eqNullSafe(True)
+
     def _path(self, part: str, name: str) -> str:
         return f"{self._folder.path}/{name}/table_part={part}"
 

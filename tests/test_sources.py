@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from batchlens.jobs.ranking import merge_crawls
+from batchlens.operators import membership
 from batchlens.sources.keyed_table import KeyedTable, read_current
 from batchlens.sources.tables import SCHEMAS
 from batchlens.sources.text import read_lines, read_lines_by_file, read_pages, read_readings
 from batchlens.sources.tuples import read_tuples, write_tuples
 from batchlens.sources.versions import VersionedFolder
 from tests.support import rows, write_files, written_lines
+from tests.traffic import with_shuffled_bytes
 
 
 def pairs(spark, *values):
@@ -136,6 +138,37 @@ def test_a_merge_keeps_the_row_with_most_precedence(spark, tmp_path):
         assert rows(table.read()) == [("a", 5), ("b", 2), ("c", 0)]
 
 
+def test_stored_rows_that_nothing_touches_are_not_shuffled(spark, tmp_path):
+    table, n = KeyedTable(spark, str(tmp_path), ["key"], "0"), 50_000
+    table.upsert(spark.range(n).selectExpr("string(id) key", "int(id) value"))
+    table.upsert(pairs(spark, ("7", -7), ("new", 0)))
+    current, shuffled = with_shuffled_bytes(spark, table.read)
+    assert dict(rows(current)) == {str(key): key for key in range(n)} | {"7": -7, "new": 0}
+    assert current.count() == n + 1 and shuffled < n
+    wanted = pairs(spark, ("7", 0), ("8", 0), ("8", 0), ("absent", 0), (None, 0))
+    found, shuffled = with_shuffled_bytes(spark, lambda: table.matching(wanted))
+    assert rows(found) == [("7", -7), ("8", 8)] and shuffled < n
+
+
+@pytest.mark.parametrize("limit", ["_MAX_BITS", "_MAX_KEYS"])
+def test_a_table_stays_exact_with_more_changes_than_a_filter_holds(
+    spark, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr(membership, limit, 64)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "0")
+    table.upsert(spark.range(300).selectExpr("id key", "0 value"))
+    table.merge(spark.range(0, 300, 3).selectExpr("id key", "1 value"), ["value"])
+    assert sorted(rows(table.read())) == [(key, int(key % 3 == 0)) for key in range(300)]
+
+
+def test_null_keys_match_nothing_and_narrower_keys_still_match(spark, tmp_path):
+    table, schema = KeyedTable(spark, str(tmp_path), ["key"], "key % 2"), "key long, value int"
+    for values in [(None, 1), (1, 1), (2, None)], [(None, 2), (1, 2), (1, 2)], []:
+        table.merge(spark.createDataFrame(values, schema), ["value"])
+    assert rows(table.read()) == [(1, 2), (2, None), (None, 1), (None, 2)] and table.version() == 1
+    assert rows(table.matching(spark.createDataFrame([(1,), (None,)], "key int"))) == [(1, 2)]
+
+
 def test_a_crawl_record_may_arrive_in_pieces(spark, tmp_path):
     def deliver(record_id: int, day: int, **positions: int) -> list[tuple]:
         time = datetime(2024, 1, day)
